@@ -19,9 +19,11 @@ from millrace.jobs import (
     anagrams,
     cohorts,
     compression,
+    embeddings,
     indexing,
     ingest,
     outliers,
+    palettes,
     pictures,
     postings,
     posts,
@@ -47,7 +49,9 @@ BATCH_JOBS = {
     "rank-terms-any-case": (term_ranking.rank_dump_in_any_case, "article_lines"),
     "build-index": (indexing.build_index, "article_lines"),
     "merge-into-index": (indexing.merge_into_index, "article_lines"),
+    "group-anagrams": (anagrams.group_vocabulary, "article_lines", "word_list"),
     "title-anagrams": (anagrams.title_anagrams, "article_lines", "word_list"),
+    "fit-language-codes": (compression.fit_language_codes, "documents"),
     "compress-dump": (compression.compress_dump, "article_lines"),
     "list-activities": (cohorts.list_activities, "survey_lines"),
     "summarize-respondents": (cohorts.summarize_respondents, "survey_lines"),
@@ -61,15 +65,20 @@ BATCH_JOBS = {
     "cluster-thread-sample": (thread_clusters.cluster_thread_sample, "posting_lines"),
     "train-question-model": (thread_clusters.train_model, "postings"),
     "score-export": (thread_clusters.score_export, "posting_lines"),
+    "cluster-embeddings": (embeddings.cluster_embeddings, "embeddings"),
     "rank-trending": (posts.rank_trending, "feed_pages"),
     "merge-feeds": (posts.store_merged_feeds, "feed_pages"),
     "export-posts": (posts.export_posts, "feed_pages"),
     "blur-images": (pictures.blur_files, "image_files"),
     "quantize-images": (pictures.quantize_files, "image_files"),
     "assemble-images": (pictures.assemble_images, "pixels"),
+    "cluster-colours": (palettes.cluster_colours, "pixels"),
+    "apply-shared-palette": (palettes.apply_shared_palette, "pixels"),
+    "learn-palettes": (palettes.learn_image_palettes, "pixels"),
     "remove-outliers": (outliers.remove_outliers, "bodies"),
     "solve-terrains": (routes.solve_terrains, "terrains"),
     "search-graph": (routes.search_graph, "edges"),
+    "route-to-end-states": (routes.route_to_end_states, "edges"),
 }
 STREAM_JOBS = {
     "stream-latest-messages": (forms.latest_messages, "field_edits"),

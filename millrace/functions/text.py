@@ -83,16 +83,6 @@ def occurrences(signature: ColumnOrName) -> Column:
     )
 
 
-def subtract_characters(signature: ColumnOrName, taken: ColumnOrName) -> Column:
-    """The signature less an array of characters, or null if it does not hold them all."""
-
-    def without(rest: Column, character: Column) -> Column:
-        place = F.position(character, rest)
-        return F.when(place > 0, F.overlay(rest, F.lit(""), place, 1))
-
-    return F.aggregate(taken, column(signature), without)
-
-
 def remaining_length(text: ColumnOrName, limit: int = LENGTH_LIMIT) -> Column:
     """How many more code points fit under the limit; a null text is as long as an empty one."""
     return limit - F.zeroifnull(F.length(text))

@@ -1,12 +1,21 @@
-"""Anagrams of article titles."""
+"""Anagrams among the words and titles of a dump."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from millrace.operators.anagrams import phrase_anagrams
+from millrace.functions.text import tokens
+from millrace.operators.anagrams import anagram_groups, phrase_anagrams
 from millrace.plans.storage import store
-from millrace.sources.articles import distinct_titles
+from millrace.sources.articles import distinct_titles, parse_articles
+from millrace.sources.quarantine import accepted
+
+
+def group_vocabulary(lines: DataFrame, dictionary: DataFrame, output: str) -> DataFrame:
+    """Store the words of the dictionary and of all articles in groups of anagrams."""
+    used = accepted(parse_articles(lines)).select(F.explode(tokens("text")).alias("word"))
+    return store(anagram_groups(used.union(dictionary.select("word"))), f"{output}/groups")
 
 
 def title_anagrams(

@@ -1,4 +1,4 @@
-"""Compressing the texts of a dump with one optimal prefix code."""
+"""Fitting optimal prefix codes to a corpus, and compressing it with them."""
 
 from __future__ import annotations
 
@@ -15,6 +15,13 @@ from millrace.sources.quarantine import accepted
 _DIGEST = "unhex(sha2(text, 256))"
 
 
+def fit_language_codes(documents: DataFrame, output: str) -> DataFrame:
+    """Store an optimal prefix code for the characters of each language's documents."""
+    histograms = prefix_codes.text_histograms(documents.select("lang", "text"))
+    weights = prefix_codes.symbol_weights(histograms, ["lang"])
+    return store(prefix_codes.fit_codes(weights, ["lang"]), f"{output}/codes")
+
+
 def compress_dump(lines: DataFrame, output: str) -> DataFrame:
     """Store the code table and the encoded texts, and prove that the stored texts decode."""
     texts = accepted(parse_articles(lines)).select("line_no", "text")
@@ -30,5 +37,7 @@ def compress_dump(lines: DataFrame, output: str) -> DataFrame:
 
 def verify(encoded: DataFrame, code: Mapping[str, str]) -> None:
     """Decode every text and compare it with its stored digest, which needs no join to the dump."""
-    for row in prefix_codes.decode_texts(encoded, code).where(f"{_DIGEST} != text_sha256").take(1):
-        raise VerificationError(f"the text of line {row.line_no} does not decode")
+    wrong = prefix_codes.decode_texts(encoded, code).where(f"{_DIGEST} != text_sha256")
+    count, first = wrong.selectExpr("count(*)", "min(line_no)").first()
+    if count:
+        raise VerificationError(f"{count} texts do not decode, first that of line {first}")

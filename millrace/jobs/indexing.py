@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.defaults import TERMS
 from millrace.operators.terms import index_entries, with_mentions
+from millrace.plans.lineage import checkpoint
 from millrace.plans.storage import store
 from millrace.sinks.keyed_table import DELETED, KeyedTable
 from millrace.sources.articles import parse_articles
@@ -16,9 +17,10 @@ from millrace.sources.quarantine import accepted
 
 
 def build_index(lines: DataFrame, output: str, *, terms: Sequence[str] = TERMS) -> DataFrame:
-    """Store the articles of each term in a folder of their own. Nothing is shuffled."""
+    """Store the articles of each term in a folder of their own."""
     entries = index_entries(with_mentions(accepted(parse_articles(lines)), terms))
-    return store(entries, f"{output}/index", "term")
+    # Unlike a repartition, this splits a common term over tasks while it gathers a rare one.
+    return store(entries.hint("rebalance", "term"), f"{output}/index", "term")
 
 
 def merge_into_index(lines: DataFrame, output: str, *, terms: Sequence[str] = TERMS) -> DataFrame:
@@ -31,7 +33,8 @@ def merge_into_index(lines: DataFrame, output: str, *, terms: Sequence[str] = TE
     index = KeyedTable(lines.sparkSession, f"{output}/current-index", schema, ["term", "title"])
     mentions = with_mentions(accepted(parse_articles(lines)), terms)
     delivered = mentions.groupBy("title").agg(F.expr("max(struct(line_no, terms)) AS new"))
-    stored = index.read().groupBy("title")
+    delivered = checkpoint(delivered)
+    stored = index.read(matching=delivered.select("title")).groupBy("title")
     stored = stored.agg(F.expr("struct(max(line_no) AS line_no, collect_list(term) AS terms) AS old"))
     changes = (
         delivered.join(stored, "title", "left")

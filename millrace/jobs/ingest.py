@@ -80,5 +80,5 @@ def _column_figures(table: DataFrame) -> dict[int, Row]:
     first, *numbers = map(wide_csv.quoted, table.columns)
     values = ", ".join([f"double(length({first}))", *numbers])
     figures = ("count(*) AS size", "count(v) AS filled", "sum(v)", "min(v)", "max(v)")
-    cells = table.selectExpr(f"posexplode(array({values})) AS (place, v)")
+    cells = table.selectExpr(f"array({values}) AS vs").selectExpr("posexplode_outer(vs) AS (place, v)")
     return {row.place: row for row in cells.groupBy("place").agg(*map(F.expr, figures)).collect()}

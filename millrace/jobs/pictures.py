@@ -10,7 +10,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from millrace.functions.colours import RGBA, unpack
 from millrace.operators.lloyd import StopRule
@@ -33,12 +34,14 @@ def blur_files(
     """Store a box-blurred PNG for every readable file."""
     if radius < 0:
         raise ValueError("a radius cannot be negative")
-    edited = _edit(
+    blurred = _edit(
         files,
+        output,
+        png_folder,
         in_task=lambda rgba: (blur_picture(rgba, radius), None),
         spread=lambda pixels: encode_images(stage(box_blur(pixels, radius), "blurred")),
     )
-    return _save(edited.drop("rounds"), output, png_folder)
+    return blurred.drop("rounds")
 
 
 def quantize_files(
@@ -60,7 +63,7 @@ def quantize_files(
         encoded = encode_images(stage(repaint_each(pixels, palettes), "repainted"))
         return encoded.join(palettes.select("image_id", "rounds"), "image_id")
 
-    return _save(_edit(files, lambda rgba: quantize_picture(rgba, spec), spread), output, png_folder)
+    return _edit(files, output, png_folder, lambda rgba: quantize_picture(rgba, spec), spread)
 
 
 def assemble_images(pixels: DataFrame, output: str, *, png_folder: str | None = None) -> DataFrame:
@@ -80,6 +83,8 @@ def picture_pixels(pictures: DataFrame) -> DataFrame:
 
 def _edit(
     files: DataFrame,
+    output: str,
+    png_folder: str | None,
     in_task: Callable[[np.ndarray], tuple[np.ndarray, int | None]],
     spread: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
@@ -93,18 +98,17 @@ def _edit(
 
     files = files.select("file_id", "file_bytes")
     is_large = declared_pixels() > limits.PICTURE_PIXELS.of(files)
-    edited = map_rows(files.where(~is_large), edit_small, _EDITED)
-    if files.where(is_large).isEmpty():
-        return edited
-    parsed = stage(parse_images(files.where(is_large)), "large-pictures")
-    pixels = accepted(parsed).selectExpr("file_id AS image_id", "x", "y", "argb")
-    for more in spread(pixels).withColumnRenamed("image_id", "file_id"), rejected(parsed):
-        edited = edited.unionByName(more, allowMissingColumns=True).select(*edited.columns)
-    return edited
-
-
-def _save(edited: DataFrame, output: str, png_folder: str | None) -> DataFrame:
+    sizes = Observation()
+    small = files.observe(sizes, F.count_if(is_large).alias("large")).where(~is_large)
+    edited = map_rows(small, edit_small, _EDITED)
     pictures = screen(edited, f"{output}/pictures")
+    if sizes.get["large"]:
+        parsed = stage(parse_images(files.where(is_large)), "large-pictures")
+        pixels = accepted(parsed).selectExpr("file_id AS image_id", "x", "y", "argb")
+        large = edited.limit(0)
+        for part in spread(pixels).withColumnRenamed("image_id", "file_id"), rejected(parsed):
+            large = large.unionByName(part, allowMissingColumns=True).select(*edited.columns)
+        pictures = screen(large, f"{output}/pictures", mode="append")
     if png_folder:
         export_files(pictures, "file_id", png_folder)
     return pictures

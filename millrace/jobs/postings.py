@@ -11,7 +11,7 @@ from millrace.defaults import TERMS
 from millrace.jobs.ingest import load_postings
 from millrace.operators import threads
 from millrace.operators.ordering import first_per_key, rank_rows
-from millrace.operators.question_clusters import profile_terms
+from millrace.operators.question_clusters import profile_terms, score_histogram
 from millrace.plans.storage import store
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sinks.report import with_report_line, write_report
@@ -41,13 +41,14 @@ def merge_export(
     says whether this merge ``inserted``, ``updated`` or ``kept`` it or found it ``unchanged``.
     """
     target = posting_target(postings.sparkSession, output)
-    incoming = first_per_key(load_postings(lines, output, strict=strict), ["id"], ["line_no"])
+    exported = load_postings(lines, output, strict=strict)
     if target.version() < 0:
         target.replace(postings.distinct().selectExpr("*", "0L AS merge_no", "'kept' AS outcome"))
     merge_no, values = target.version() + 1, f"struct({', '.join(_VALUES)})"
     outcome = f"""CASE WHEN stored IS NULL THEN 'inserted'
                        WHEN stored = {values} THEN 'unchanged' ELSE 'updated' END AS outcome"""
-    compared = incoming.join(target.read().selectExpr("id", f"{values} AS stored"), "id", "left")
+    stored = target.read(matching=exported.select("id")).selectExpr("id", f"{values} AS stored")
+    compared = first_per_key(exported, ["id"], ["line_no"]).join(stored, "id", "left")
     target.upsert(compared.selectExpr("*", f"{merge_no}L AS merge_no", outcome), merge_no)
     return target.read().selectExpr(
         "id", *_VALUES, f"if(merge_no = {merge_no}, outcome, 'kept') AS outcome"
@@ -63,14 +64,14 @@ def audit_threads(postings: DataFrame, output: str) -> DataFrame:
 
 def export_sorted(postings: DataFrame, output: str) -> DataFrame:
     """Store the distinct postings by descending score, tag and id, in files ordered by name."""
-    distinct = postings.select("id", "posting_type", "score", "tag").distinct()
+    rows = postings.select("id", "posting_type", "score", "tag")
     order = [F.desc("score"), F.asc_nulls_last("tag"), "id"]
-    return store(rank_rows(distinct, order), f"{output}/sorted")
+    return store(rank_rows(rows, order, distinct=True), f"{output}/sorted")
 
 
 def subject_report(postings: DataFrame, output: str, *, terms: Sequence[str] = TERMS) -> DataFrame:
     """Write a text report of the median best answer score, share and size of each subject."""
     scored = threads.scored_questions(threads.question_features(postings, terms))
-    profile = store(profile_terms(scored, terms), f"{output}/subjects")
+    profile = store(profile_terms(score_histogram(scored), terms), f"{output}/subjects")
     write_report(profile, f"{output}/report.txt")
     return with_report_line(profile).select("term", "rank", "line")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from millrace.errors import InputError
-from millrace.operators.graph import reachable_nodes, smallest_source
+from millrace.operators.graph import end_states, reachable_nodes, shortest_paths, smallest_source
 from millrace.operators.routes import HAS_START_AND_GOAL, terrain_routes
 from millrace.plans.storage import store
 
@@ -19,6 +19,13 @@ def solve_terrains(terrains: DataFrame, output: str, *, strict: bool = False) ->
 
 
 def search_graph(edges: DataFrame, output: str, *, start: int | None = None) -> DataFrame:
-    """Find every node reachable from ``start``, by default the smallest source; resumable."""
+    """Store a shortest path to every node that ``start`` or the smallest source reaches."""
     start = smallest_source(edges) if start is None else start
-    return reachable_nodes(edges, start, f"{output}/depths")
+    return store(reachable_nodes(edges, start, f"{output}/depths"), f"{output}/paths")
+
+
+def route_to_end_states(edges: DataFrame, output: str, *, start: int | None = None) -> DataFrame:
+    """Store a shortest path from ``start`` or the smallest source to each node without a move."""
+    start = smallest_source(edges) if start is None else start
+    paths = shortest_paths(edges, start, end_states(edges), f"{output}/depths")
+    return store(paths, f"{output}/paths")

@@ -9,18 +9,16 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import constant
-from millrace.functions.text import (
-    character_runs,
-    characters,
-    phrase_signature,
-    subtract_characters,
-    word_signature,
-)
+from millrace.functions.text import character_runs, characters, phrase_signature, word_signature
+from millrace.plans.batches import code_points, spread
 from millrace.plans.lineage import checkpoint, evaluate_once
 from millrace.plans.skew import broadcast_if_small, join_lookup
 
@@ -61,7 +59,7 @@ def look_up_anagrams(probes: DataFrame, words: DataFrame) -> DataFrame:
 def contained_words(phrases: DataFrame, phrase: str, words: DataFrame) -> DataFrame:
     """Join each row to every ``word`` that its phrase can spell, with the ``remainder``."""
     index = _WordIndex.build(words)
-    offers = phrases.withColumn("rest", phrase_signature(phrase))
+    offers = spread(phrases).withColumn("rest", phrase_signature(phrase))
     return index.take_word(offers).select(*phrases.columns, "word", "remainder")
 
 
@@ -76,15 +74,16 @@ def phrase_anagrams(
     if max_words < 1:
         raise ValueError("an anagram needs room for at least one word")
     index = _WordIndex.build(words)
-    partial = phrases.withColumns(
+    partial = spread(phrases).withColumns(
         {"rest": phrase_signature(phrase), "words": F.expr("CAST(array() AS array<string>)")}
     )
     with_word = "sort_array(array_compact(array_append(words, word))) AS words"
     for step in range(max_words - 1):
         taken = index.take_word(partial, with_rarest_letter=True)
         partial = taken.selectExpr(*phrases.columns, "remainder AS rest", with_word)
-        if step > 0:
-            partial = partial.distinct()
+        # Words that share the rarest letter are found in several orders; extend only one of them.
+        if 0 < step < max_words - 2:
+            partial = spread(partial.distinct())
     finished = partial.join(index.entries, F.expr("rest = signature"))
     word_sets = finished.selectExpr(*phrases.columns, with_word).distinct()
     return word_sets.selectExpr(*phrases.columns, f"explode({_ORDERS}) AS words")
@@ -92,7 +91,7 @@ def phrase_anagrams(
 
 @dataclass(frozen=True)
 class _WordIndex:
-    """A dictionary as ``word, signature, key, needed, spelling``, and its letters, rarest first.
+    """A dictionary as ``word, signature, key, needed``, and its letters, rarest first.
 
     It also has an entry without letters and without a word. A phrase that is already used up
     matches only that, and so passes unchanged through the remaining steps of a search.
@@ -114,9 +113,9 @@ class _WordIndex:
             key_length -= 1
 
         nothing = words.sparkSession.sql("SELECT string(NULL) AS word, '' AS signature")
-        spelled = signed.unionByName(nothing).withColumn("spelling", characters("signature"))
-        rarest = F.slice(F.array_intersect(alphabet, "spelling"), 1, key_length)
-        entries = spelled.withColumns({"key": F.array_join(rarest, ""), "needed": _mask("signature")})
+        rarest = F.slice(F.array_intersect(alphabet, characters("signature")), 1, key_length)
+        filing = {"key": F.array_join(rarest, ""), "needed": _mask("signature")}
+        entries = signed.unionByName(nothing).withColumns(filing)
         return cls(broadcast_if_small(entries), alphabet, key_length)
 
     def take_word(self, offers: DataFrame, with_rarest_letter: bool = False) -> DataFrame:
@@ -134,8 +133,8 @@ class _WordIndex:
             probes = probes.withColumn("last", F.expr(f"explode({later})"))
             probes = probes.withColumn("probe", F.expr("concat_ws('', probe, get(letters, last))"))
         candidates = probes.join(self.entries, F.expr(_MIGHT_FIT))
-        remainders = evaluate_once(candidates, remainder=subtract_characters("rest", "spelling"))
-        return remainders.where("remainder IS NOT NULL")
+        remainder = F.arrow_udf(_subtract, "string")("rest", "signature")
+        return evaluate_once(candidates, remainder=remainder).where("remainder IS NOT NULL")
 
 
 def _mask(signature: str) -> Column:
@@ -146,3 +145,21 @@ def _mask(signature: str) -> Column:
         return mask.bitwiseOR(F.call_function("shiftleft", bits, F.ascii(run).bitwiseAND(31)))
 
     return F.aggregate(character_runs(signature), F.expr("0L"), with_run)
+
+
+def _subtract(offers: pa.Array, needs: pa.Array) -> pa.Array:
+    """Each signature less another one, or null where the other does not fit into it.
+
+    Tagged with their row, the characters of a whole batch of signatures are one sorted array, so a
+    single search finds them all. Spark's array functions take several times longer for this.
+    """
+    (offer_rows, offered), (need_rows, needed) = code_points(offers), code_points(needs)
+    have, want = np.append(offer_rows << 21 | offered, -1), need_rows << 21 | needed
+    earlier_copies = np.arange(len(want)) - want.searchsorted(want)
+    taken = np.minimum(have[:-1].searchsorted(want) + earlier_copies, len(offered))
+    found = have[taken] == want
+    misfits = np.bincount(need_rows[~found], minlength=len(offers)) > 0
+    unused = np.bincount(taken[found], minlength=len(offered)) == 0
+    text = offered[unused].tobytes().decode("utf-32-le")
+    ends = offer_rows[unused].searchsorted(np.arange(len(offers) + 1)).tolist()
+    return pa.array([text[start:end] for start, end in pairwise(ends)], pa.string(), mask=misfits)

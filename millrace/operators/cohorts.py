@@ -13,7 +13,7 @@ from millrace.errors import InputError
 from millrace.functions.columns import constant
 from millrace.functions.numbers import recode
 from millrace.operators.ordering import top_ranked
-from millrace.sources.wide_csv import Header, quoted
+from millrace.sources.wide_csv import Header, cell_range, quoted, sum_of_cells
 
 Families = Mapping[str, tuple[str, ...]]
 
@@ -64,7 +64,8 @@ def activities(rows: DataFrame, header: Header, families: Families = FAMILIES) -
     header.require_distinct()
     place = F.col("place")
     return (
-        rows.selectExpr("line_no", "cells[0] AS case_id", "posexplode(cells) AS (place, cell)")
+        rows.selectExpr("*", f"{cell_range(0, 1)} AS case_id")
+        .selectExpr("line_no", "case_id", "posexplode(split(cells, ',')) AS (place, cell)")
         .where("cell != '0'")
         .select(
             "line_no",
@@ -79,18 +80,13 @@ def activities(rows: DataFrame, header: Header, families: Families = FAMILIES) -
 
 def family_hours(header: Header, families: Families = FAMILIES) -> dict[str, Column]:
     """Each family's total in hours, from a row's ``cells``; 0 for a family without columns."""
-    slices: dict[str | None, list[str]] = {family: [] for family in (None, *families)}
-    start = 1
+    ranges: dict[str | None, list[tuple[int, int]]] = {family: [] for family in (None, *families)}
+    start = 0
     for family, run in groupby(classify_columns(header, families)):
         length = len(list(run))
-        slices[family].append(f"slice(cells, {start}, {length})")
+        ranges[family].append((start, length))
         start += length
-    # Nearly all cells are "0"; dropping them first saves parsing them.
-    total = "aggregate(array_remove(concat({}), '0'), 0D, (total, cell) -> total + double(cell)) / 60"
-    return {
-        family: F.expr(total.format(", ".join(slices[family])) if slices[family] else "0D")
-        for family in families
-    }
+    return {family: sum_of_cells(ranges[family]) / 60 for family in families}
 
 
 def cohort_labels(header: Header) -> dict[str, Column]:
@@ -104,7 +100,7 @@ def cohort_labels(header: Header) -> dict[str, Column]:
 def describe_respondents(rows: DataFrame, header: Header) -> DataFrame:
     """Replace ``cells`` by ``case_id``, the cohort labels, the family hours and ``employable``."""
     columns = {
-        "case_id": F.expr("cells[0]"),
+        "case_id": F.expr(cell_range(0, 1)),
         **cohort_labels(header),
         **family_hours(header),
         "employable": header.number("telfs") <= LAST_EMPLOYABLE_STATUS,

@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.text import characters, term_array, term_index
 from millrace.operators.sets import difference
+from millrace.plans import limits
 from millrace.plans.lineage import checkpoint, fingerprint
-from millrace.plans.skew import find_hot_keys
+from millrace.plans.skew import broadcast_if_small, find_hot_keys
 from millrace.plans.storage import commit, committed
 
 # Moves in the order in which they win ties.
@@ -26,6 +27,9 @@ MOVES = ("Left", "Right", "Up", "Down")
 _LEVEL = "node bigint, path string"
 _FIRST_STEP = ord("0")
 
+# A frontier is narrow once this many times more nodes have been visited.
+_NARROW_FRONTIER = 50
+
 log = logging.getLogger(__name__)
 
 
@@ -110,14 +114,19 @@ def _search(steps: DataFrame, start: int | None, folder: str) -> Iterator[tuple[
         origin = spark.sql("SELECT bigint(?) AS node, '' AS path", [start])
         finished, found = 1, save(origin.where("node IS NOT NULL"), 0)
 
+    total = 0
     with closing(_Adjacency(steps)) as adjacency:
         for depth in count(finished):
-            visited = levels(range(depth))
+            visited, total = levels(range(depth)), total + found
             yield visited, found
             if not found:
                 return
             reached = adjacency.follow(levels(range(depth - 1, depth)))
             best = reached.groupBy("node").agg(F.min("path").alias("path"))
+            if total > max(_NARROW_FRONTIER * found, limits.HOT_KEY_ROWS.of(steps)):
+                # Look the few candidates up among the visited nodes instead of shuffling those.
+                best = broadcast_if_small(best)
+                visited = visited.join(best, "node", "semi")
             found = save(best.join(visited, "node", "anti"), depth)
 
 

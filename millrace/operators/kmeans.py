@@ -1,17 +1,18 @@
 """k-means from given centres on a table of points.
 
 Spark ML's version takes no starting centres, has no integer mode and does not define its ties.
-Here an iteration is one pass: tasks tally their cached points against the centres, Spark adds the
-tallies up, and only those sums are collected.
+Here an iteration is one pass: tasks tally their cached points against the centres, and only sums
+per centre are collected.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,7 @@ from millrace.plans.batches import map_rows, small_table
 from millrace.plans.lineage import fingerprint
 from millrace.plans.storage import matching_paths, read_text, write_text
 
-_TALLY = "size bigint, squared_error double, signal double, noise double"
+_FIGURES = "model bigint, slot bigint, whole bigint, real double"
 
 log = logging.getLogger(__name__)
 
@@ -78,7 +79,7 @@ def fit_histogram(
     Billions of integer points often make a few thousand bins. Up to a checked number of bins, the
     iterations need no Spark job each.
     """
-    most = limits.COLLECTED_BINS.of(bins)
+    most = limits.COLLECTED_ROWS.of(bins)
     rows = bins.select("vector", "weight").take(most + 1)
     if len(rows) > most:
         return fit(bins, start, rule, folder)
@@ -92,7 +93,7 @@ def fit_each(
 ) -> dict[int, Model]:
     """Fit a model per value of the ``model`` column, all in the same passes over the points."""
     with _cached_blocks(points, next(iter(starts.values()))) as measure:
-        return lloyd.iterate({name: Model(start) for name, start in starts.items()}, measure, rule)
+        return lloyd.iterate({name: Model.at(start) for name, start in starts.items()}, measure, rule)
 
 
 def model_table(spark: SparkSession, model: Model) -> DataFrame:
@@ -125,7 +126,7 @@ class Journal:
         path = f"{self.folder}/iteration-{model.iterations:06d}.json"
         write_text(self.spark, path, json.dumps(entry) + "\n")
 
-    def latest(self, start: np.ndarray) -> Model:
+    def latest(self, start: Model) -> Model:
         """The last completely written iteration, or the start."""
         for path in reversed(matching_paths(self.spark, f"{self.folder}/iteration-*.json")):
             try:
@@ -133,21 +134,21 @@ class Journal:
             except json.JSONDecodeError:
                 continue
             centres, previous = (
-                np.array(entry[name], start.dtype).reshape(start.shape)
+                np.array(entry[name], start.centres.dtype).reshape(start.centres.shape)
                 for name in ("centres", "previous")
             )
             return Model(centres, previous, entry["iteration"])
-        return Model(start)
+        return start
 
 
 def _resume(
     points: DataFrame, measure: Measure, start: np.ndarray, rule: StopRule, folder: str | None
 ) -> Model:
     if folder is None:
-        return lloyd.iterate({0: Model(start)}, measure, rule)[0]
+        return lloyd.iterate({0: Model.at(start)}, measure, rule)[0]
     run = fingerprint(points, start.tolist(), rule)
     journal = Journal(points.sparkSession, f"{folder}/run-{run}")
-    return lloyd.iterate({0: journal.latest(start)}, measure, rule, journal.record)[0]
+    return lloyd.iterate({0: journal.latest(Model.at(start))}, measure, rule, journal.record)[0]
 
 
 @contextmanager
@@ -156,62 +157,62 @@ def _cached_blocks(points: DataFrame, like: np.ndarray) -> Iterator[Measure]:
 
     The cache keeps its lineage, so blocks that are lost with an executor are rebuilt.
     """
-    number, dimensions = _sql_type(like), like.shape[1]
-    weight = "weight" if "weight" in points.columns else "1"
-    typed = points.selectExpr("bigint(model)", f"CAST(vector AS array<{number}>)", f"bigint({weight})")
+    typed = points.selectExpr(
+        "bigint(model)",
+        f"CAST(vector AS array<{_sql_type(like)}>)",
+        "bigint(weight)" if "weight" in points.columns else "1L",
+    )
     blocks = typed.mapInArrow(_pack, "model bigint, vectors binary, weights binary").persist()
-
-    def measure(models: Mapping[int, np.ndarray]) -> dict[int, Tally]:
-        unfinished = blocks.where(f"model IN ({', '.join(map(str, models))})")
-        schema = f"model bigint, cluster_id int, sums array<{number}>, {_TALLY}"
-        sums = f"array({', '.join(f'sum(sums[{axis}])' for axis in range(dimensions))}) AS sums"
-        totals = (
-            map_rows(unfinished, lambda rows: _tally_blocks(rows, models), schema)
-            .groupBy("model", "cluster_id")
-            .agg(F.sum("size"), F.expr(sums), *map(F.sum, ("squared_error", "signal", "noise")))
-        )
-        per_model: dict[int, list[tuple]] = {name: [] for name in models}
-        for name, _, *figures in sorted(totals.collect()):
-            per_model[name].append(figures)
-        no_points = np.empty((0, dimensions), like.dtype), np.empty(0, np.int64)
-        return {
-            name: Tally(*map(np.array, zip(*rows))) if rows else lloyd.tally(*no_points, models[name])
-            for name, rows in per_model.items()
-        }
-
     try:
-        yield measure
+        yield partial(_measure, blocks, blocks.rdd.getNumPartitions())
     finally:
         blocks.unpersist()
 
 
+def _measure(blocks: DataFrame, tasks: int, models: Mapping[int, np.ndarray]) -> dict[int, Tally]:
+    """One pass. Unless the tasks' tallies are provably few, Spark adds them up first."""
+    totals = {name: Tally.zero(centres) for name, centres in models.items()}
+    unfinished = blocks.where(f"model IN ({', '.join(map(str, models))})")
+    figures = unfinished.mapInArrow(partial(_tally_blocks, models), _FIGURES)
+    per_task = sum(part.size for tally in totals.values() for part in tally)
+    if tasks * per_task > limits.COLLECTED_ROWS.of(blocks):
+        figures = figures.groupBy("model", "slot").sum("whole", "real")
+
+    names, slots, whole, real = (column.to_numpy() for column in figures.toArrow().columns)
+    for name, rows in _rows_of_each(names):
+        totals[name] = totals[name].plus_figures(slots[rows], whole[rows], real[rows])
+    return totals
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        models, weights = batch[0].to_numpy(), batch[2].to_numpy()
-        vectors = batch[1].flatten().to_numpy().reshape(len(batch), -1)
-        order = np.argsort(models, kind="stable")
-        names, firsts = np.unique(models[order], return_index=True)
-        members = np.split(order, firsts[1:])
-        yield pa.record_batch(
-            {
-                "model": names,
-                "vectors": [vectors[rows].tobytes() for rows in members],
-                "weights": [weights[rows].tobytes() for rows in members],
-            }
-        )
-
-
-def _tally_blocks(blocks: Iterable[tuple], models: Mapping[int, np.ndarray]) -> Iterator[tuple]:
+        vectors, weights = batch[1].flatten().to_numpy().reshape(len(batch), -1), batch[2].to_numpy()
+        blocks = [
+            {"model": name, "vectors": vectors[rows].tobytes(), "weights": weights[rows].tobytes()}
+            for name, rows in _rows_of_each(batch[0].to_numpy())
+        ]
+        yield pa.RecordBatch.from_pylist(blocks)
+
+
+def _tally_blocks(
+    models: Mapping[int, np.ndarray], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     totals: dict[int, Tally] = {}
-    for name, vectors, weights in blocks:
-        centres = models[name]
-        dtype = np.int64 if _sql_type(centres) == "bigint" else np.float64
-        points = np.frombuffer(vectors, dtype).reshape(-1, centres.shape[1])
-        part = lloyd.tally(points, np.frombuffer(weights, np.int64), centres)
+    for block in (block for batch in batches for block in batch.to_pylist()):
+        name, centres = block["model"], models[block["model"]]
+        points = np.frombuffer(block["vectors"], centres.dtype).reshape(-1, centres.shape[1])
+        part = lloyd.tally(points, np.frombuffer(block["weights"], np.int64), centres)
         totals[name] = Tally(*map(np.add, totals[name], part)) if name in totals else part
     for name, total in totals.items():
-        for cluster_id, (size, sums, *errors) in enumerate(zip(*total)):
-            yield name, cluster_id, sums, size, *errors
+        slots, whole, real = total.figures()
+        names = np.full(len(slots), name)
+        yield pa.record_batch({"model": names, "slot": slots, "whole": whole, "real": real})
+
+
+def _rows_of_each(names: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(names, kind="stable")
+    distinct, firsts = np.unique(names[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, firsts[1:]))
 
 
 def _sql_type(centres: np.ndarray) -> str:

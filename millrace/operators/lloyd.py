@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 
 # Distances computed at a time; few enough to stay in the processor's cache.
-_DISTANCES_PER_STEP = 1 << 16
+_DISTANCES_PER_STEP = 1 << 15
 
 
 class Tally(NamedTuple):
@@ -26,6 +26,30 @@ class Tally(NamedTuple):
     signal: np.ndarray
     noise: np.ndarray
 
+    @classmethod
+    def zero(cls, centres: np.ndarray) -> Tally:
+        """The tally of no points."""
+        k = len(centres)
+        return cls(np.zeros(k, np.int64), np.zeros_like(centres), *np.zeros((3, k)))
+
+    def figures(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All sums as numbered slots. Integers have their own column, in which they stay exact."""
+        whole, real = (
+            np.concatenate([(part.ravel() * (part.dtype == kind)).astype(kind) for part in self])
+            for kind in (np.int64, np.float64)
+        )
+        return np.arange(len(whole)), whole, real
+
+    def plus_figures(self, slots: np.ndarray, whole: np.ndarray, real: np.ndarray) -> Tally:
+        """This tally plus the :meth:`figures` of any number of others."""
+        parts, start = [part.copy() for part in self], 0
+        for part in parts:
+            own = (slots >= start) & (slots < start + part.size)
+            values = whole if part.dtype == np.int64 else real
+            np.add.at(part.reshape(-1), slots[own] - start, values[own])
+            start += part.size
+        return Tally(*parts)
+
     @property
     def snr(self) -> float:
         """The summed lengths of the points over their summed distances to their centres."""
@@ -42,6 +66,11 @@ class Model:
     iterations: int = 0
     tally: Tally | None = None
 
+    @classmethod
+    def at(cls, start: np.ndarray) -> Model:
+        """A model that has not moved yet, widened to 64-bit integers or doubles."""
+        return cls(start.astype(np.int64 if np.issubdtype(start.dtype, np.integer) else np.float64))
+
     @property
     def shift(self) -> float:
         """The sum of the centres' squared moves in the last iteration."""
@@ -53,7 +82,7 @@ class Model:
         """Move each non-empty centre to its mean, truncated toward zero if it is an integer."""
         centres, filled = self.centres.copy(), tally.sizes > 0
         sums, sizes = tally.sums[filled], tally.sizes[filled, None]
-        is_integer = np.issubdtype(centres.dtype, np.integer)
+        is_integer = centres.dtype == np.int64
         centres[filled] = np.sign(sums) * (abs(sums) // sizes) if is_integer else sums / sizes
         return Model(centres, self.centres, self.iterations + 1)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName
 from millrace.plans.lineage import checkpoint
-from millrace.plans.skew import find_hot_keys
+from millrace.plans.skew import find_hot_keys, join_lookup, without_hot_copies
 
 
 @dataclass(frozen=True)
@@ -52,24 +52,32 @@ def scan(
     by: Sequence[str] = (),
     position: str | None = None,
     running: Mapping[str, Running] | None = None,
+    *,
+    distinct: bool = False,
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Walk each series of ``by`` (or the whole table) in ``order`` and add columns.
 
     ``position`` names a column that counts from 0. Each ``running`` column may refer to the
     position and to the running columns before it. Without a position, ``order`` must have no
-    ties. Long series are found by sampling ``rows``, or ``sized_by`` if that is given: a table
-    that is cheaper to read and has at least as many rows in each series.
+    ties. ``distinct`` drops repeated rows without a shuffle of its own; ``order`` must then
+    consist of plain columns, in either direction.
+
+    Long series are found by sampling ``rows``, or ``sized_by`` if that is given: a table that is
+    cheaper to read and has about as many rows in each series, or more.
     """
     running = running or {}
     if not by:
-        return scan_in_blocks(rows, order, by, position, running, few_series=True)
+        return scan_in_blocks(rows, order, by, position, running, distinct=distinct, few_series=True)
     hot = find_hot_keys(rows if sized_by is None else sized_by, by)
+    short, long = hot.split(rows) if hot else (rows, None)
+    if distinct:
+        short = short.repartition(*by).distinct()
+    scanned = _scan_in_windows(short, order, by, position, running)
     if hot is None:
-        return _scan_in_windows(rows, order, by, position, running)
-    short, long = hot.split(rows)
-    return _scan_in_windows(short, order, by, position, running).unionByName(
-        scan_in_blocks(long, order, by, position, running, hot.few)
+        return scanned
+    return scanned.unionByName(
+        scan_in_blocks(long, order, by, position, running, distinct=distinct, few_series=hot.few)
     )
 
 
@@ -79,6 +87,8 @@ def scan_in_blocks(
     by: Sequence[str] = (),
     position: str | None = None,
     running: Mapping[str, Running] | None = None,
+    *,
+    distinct: bool = False,
     few_series: bool = False,
 ) -> DataFrame:
     """:func:`scan` for series that are known to be long.
@@ -86,13 +96,14 @@ def scan_in_blocks(
     The table of carries has at most one row per block plus one per series. It is broadcast when
     the caller has bounded the number of series and says so with ``few_series``.
     """
+    if distinct:
+        ranges = without_hot_copies(rows).repartitionByRange(*by, *order).distinct()
+    else:
+        ranges = rows.repartitionByRange(*by, *order)
+    ids = {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
     # The checkpoint pins the sampled range bounds and the row ids, so that every later pass and
     # every retried task sees the same blocks.
-    blocks = checkpoint(
-        rows.repartitionByRange(*by, *order)
-        .sortWithinPartitions(*by, *order)
-        .withColumns({"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()})
-    )
+    blocks = checkpoint(ranges.sortWithinPartitions(*by, *order).withColumns(ids))
     # A struct joins null series keys like any others.
     scanned = blocks.withColumn("_piece", F.struct(*by, "_block") if by else F.col("_block"))
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -116,12 +127,14 @@ def scan_in_blocks(
     return scanned.drop("_piece", "_block", "_row")
 
 
-def rank_rows(rows: DataFrame, order: Sequence[ColumnOrName], name: str = "rank") -> DataFrame:
+def rank_rows(
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str = "rank", *, distinct: bool = False
+) -> DataFrame:
     """Sort a table of any size and number it from 1.
 
     The partitions of the result are in order, and so are the files written from it.
     """
-    return scan(rows, order, position=name).withColumn(name, F.col(name) + 1)
+    return scan(rows, order, position=name, distinct=distinct).withColumn(name, F.col(name) + 1)
 
 
 def top_ranked(
@@ -139,6 +152,26 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     return rows.groupBy(*keys).agg(first).select(*keys, "_first.*").select(*rows.columns)
 
 
+def weighted_medians(bins: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Each group's exact ``median`` of a ``value`` that occurs ``weight`` times in each row.
+
+    Spark's percentile holds a group's values in memory, so groups with many rows are scanned.
+    """
+    hot = find_hot_keys(bins, by)
+    small, large = hot.split(bins) if hot else (bins, None)
+    medians = small.groupBy(*by).agg(F.percentile(value, 0.5, F.col("weight")).alias("median"))
+    if hot is None:
+        return medians
+    totals = large.groupBy(*by).agg(F.sum("weight").alias("_total"))
+    running = {"_through": running_sum("weight")}
+    scanned = scan_in_blocks(large, [value], by, running=running, few_series=hot.few)
+    # One row holds the middle of an odd total; the middle of an even one may fall between two.
+    middles = join_lookup(scanned, totals, by).where(
+        "2 * (_through - weight) <= _total AND _total <= 2 * _through"
+    )
+    return medians.unionByName(middles.groupBy(*by).agg(F.avg(value).alias("median")))
+
+
 def _scan_in_windows(
     rows: DataFrame,
     order: Sequence[ColumnOrName],

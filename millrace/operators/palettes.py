@@ -28,6 +28,7 @@ from millrace.plans.skew import find_hot_keys, join_lookup
 from millrace.plans.storage import scratch_path
 from millrace.sources.images import to_argb, to_rgba
 
+COLOURS = 32
 SEEDINGS = ("stride", "density", "lattice")
 
 # Density seeding divides each channel into cells of 32/255 and shares out this many candidates
@@ -44,7 +45,7 @@ _PALETTES = "image_id bigint, centres array<double>, rounds int, snr double"
 class PaletteSpec:
     """How many colours to learn, where to start and when to stop."""
 
-    colours: int = 32
+    colours: int = COLOURS
     seeding: str = "density"
     rule: StopRule = StopRule(shift_below=0.001)
 
@@ -53,7 +54,7 @@ class PaletteSpec:
             raise ValueError(f"a palette needs a colour and one of the seedings {SEEDINGS}")
 
 
-def seed_colours(pixels: DataFrame, colours: int = 32) -> DataFrame:
+def seed_colours(pixels: DataFrame, colours: int = COLOURS) -> DataFrame:
     """``image_id, strategy, cluster_id, argb``: every image's starting colours by every rule.
 
     ``stride`` takes evenly spaced pixels in x-then-y order, ``density`` favours crowded regions
@@ -106,7 +107,7 @@ def quantize_picture(rgba: np.ndarray, spec: PaletteSpec) -> tuple[np.ndarray, i
     return _repainted(to_argb(rgba), model.centres).reshape(rgba.shape), model.iterations
 
 
-def lattice_centres(colours: int = 32) -> np.ndarray:
+def lattice_centres(colours: int = COLOURS) -> np.ndarray:
     """Points spread evenly through the colour cube."""
     return _points(_lattice(colours))
 
@@ -229,14 +230,18 @@ def _cell_quotas(pixels: DataFrame, colours: int) -> DataFrame:
 
 def _spread_palettes(pixels: DataFrame, spec: PaletteSpec) -> DataFrame:
     """Fit large images a bounded number at a time, adding their palettes to a scratch table."""
-    spark = pixels.sparkSession
+    spark, per_pass = pixels.sparkSession, limits.MODELS_PER_PASS.of(pixels)
     path = scratch_path(spark, "palettes")
-    seeds = checkpoint(_spread_seeds(pixels, spec.seeding, spec.colours)).toLocalIterator()
-    while wave := list(islice(seeds, limits.MODELS_PER_PASS.of(pixels))):
+    seeds = checkpoint(_spread_seeds(pixels, spec.seeding, spec.colours).orderBy("image_id"))
+    bins = _colour_histogram(pixels.withColumnRenamed("image_id", "model"), "model")
+    if seeds.count() > per_pass:
+        # Sorted, the table lets each range of images skip the row groups of all others.
+        bins = stage(bins.orderBy("model", "rgb"), "colours")
+    remaining = seeds.toLocalIterator()
+    while wave := list(islice(remaining, per_pass)):
         starts = {row.image_id: _points(np.array(row.seeds)) for row in wave}
-        own = pixels.where(f"image_id IN ({', '.join(map(str, starts))})")
-        bins = _colour_histogram(own.withColumnRenamed("image_id", "model"), "model")
-        models = kmeans.fit_each(bins, starts, spec.rule)
+        own = bins.where(F.col("model").between(min(starts), max(starts)))
+        models = kmeans.fit_each(own, starts, spec.rule)
         rows = (_palette_row(image_id, model) for image_id, model in models.items())
         small_table(spark, rows, _PALETTES).write.parquet(path, mode="append")
     return spark.read.schema(_PALETTES).parquet(path)
@@ -244,7 +249,7 @@ def _spread_palettes(pixels: DataFrame, spec: PaletteSpec) -> DataFrame:
 
 def _colour_histogram(pixels: DataFrame, *by: str) -> DataFrame:
     bins = pixels.groupBy(*by, F.expr("argb & 16777215 AS rgb")).agg(F.count("*").alias("weight"))
-    return bins.select(*by, unit_vector("rgb").alias("vector"), "weight")
+    return bins.withColumn("vector", unit_vector("rgb"))
 
 
 def _fit(argb: np.ndarray, spec: PaletteSpec) -> Model:

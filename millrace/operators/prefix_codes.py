@@ -8,12 +8,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.plans.batches import map_rows
+from millrace.plans.batches import code_points, map_rows
 from millrace.plans.lineage import stage
 from millrace.plans.skew import join_lookup
 
@@ -32,7 +31,7 @@ def text_histograms(texts: DataFrame) -> DataFrame:
         for batch in batches:
             for start in range(0, len(batch), _TEXTS_PER_STEP):
                 part = batch.slice(start, _TEXTS_PER_STEP)
-                histograms = _histograms(part["text"].fill_null(""))
+                histograms = _histograms(part["text"])
                 yield part.append_column("histogram", histograms).drop_columns("text")
 
     histogram = T.DataType.fromDDL("array<struct<symbol: string, n: bigint>>")
@@ -131,13 +130,12 @@ def decode_texts(encoded: DataFrame, code: Mapping[str, str]) -> DataFrame:
 
 
 def _histograms(texts: pa.Array) -> pa.ListArray:
-    code_points = np.frombuffer("".join(texts.to_pylist()).encode("utf-32-le"), "<u4")
-    alphabet = np.flatnonzero(np.bincount(code_points))
-    letter_of = np.zeros(code_points.max(initial=0) + 1, np.int32)
+    rows, characters = code_points(texts)
+    alphabet = np.flatnonzero(np.bincount(characters))
+    letter_of = np.zeros(characters.max(initial=0) + 1, np.int32)
     letter_of[alphabet] = np.arange(len(alphabet))
-    row_starts = np.arange(len(texts) + 1, dtype=np.int32) * len(alphabet)
-    cells = np.repeat(row_starts[:-1], pc.utf8_length(texts)) + letter_of[code_points]
-    counts = np.bincount(cells)
+    counts = np.bincount(rows * len(alphabet) + letter_of[characters])
+    row_starts = np.arange(len(texts) + 1) * len(alphabet)
     filled = np.flatnonzero(counts)
     symbols = pa.array(map(chr, alphabet), pa.string()).take(filled % max(1, len(alphabet)))
     entries = pa.StructArray.from_arrays([symbols, pa.array(counts[filled])], ["symbol", "n"])

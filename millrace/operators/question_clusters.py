@@ -18,7 +18,7 @@ from millrace.defaults import TERMS
 from millrace.functions.text import term_array
 from millrace.operators import kmeans
 from millrace.operators.lloyd import StopRule
-from millrace.operators.ordering import top_ranked
+from millrace.operators.ordering import top_ranked, weighted_medians
 from millrace.operators.sampling import sample_exact, sample_per_group
 from millrace.plans.lineage import checkpoint
 from millrace.plans.storage import read_text, write_text
@@ -31,8 +31,6 @@ CLUSTERS = 45
 STOP_RULE = StopRule(shift_below=20.0, max_iterations=120)
 START_SCORES = (0, 10, 100)
 
-_MEDIAN = "bigint(percentile(best_score, 0.5, weight)) AS median_score"
-
 
 @dataclass(frozen=True)
 class QuestionModel:
@@ -104,9 +102,9 @@ def profile_clusters(bins: DataFrame, model: QuestionModel) -> DataFrame:
 
     ``rank`` orders the clusters by ascending median.
     """
+    assigned = checkpoint(model.assign(bins))
     per_term = (f"sum(if(term_index = {i}, weight, 0))" for i in range(len(model.terms)))
-    figures = ("sum(weight) AS questions", _MEDIAN, f"array({', '.join(per_term)}) AS per_term")
-    clusters = model.assign(bins).groupBy("cluster_id").agg(*map(F.expr, figures))
+    clusters = _describe(assigned, "cluster_id", f"array({', '.join(per_term)}) AS per_term")
     dominant = F.expr("int(array_position(per_term, array_max(per_term))) - 1")
     profile = clusters.withColumn("term_index", dominant).select(
         "cluster_id",
@@ -118,11 +116,9 @@ def profile_clusters(bins: DataFrame, model: QuestionModel) -> DataFrame:
     return top_ranked(profile, ["median_score", "cluster_id"], len(model.centres))
 
 
-def profile_terms(scored: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
+def profile_terms(bins: DataFrame, terms: Sequence[str] = TERMS) -> DataFrame:
     """Each term's ``percent`` of all questions, their number and exact median score, ranked."""
-    bins = scored.groupBy("term_index", "best_score").agg(F.count("*").alias("weight"))
-    subjects = bins.groupBy("term_index").agg(F.expr("sum(weight) AS questions"), F.expr(_MEDIAN))
-    ranked = top_ranked(subjects, ["median_score", "term_index"], len(terms))
+    ranked = top_ranked(_describe(bins, "term_index"), ["median_score", "term_index"], len(terms))
     percent = F.expr("100D * questions") / F.sum("questions").over(Window.partitionBy())
     return ranked.select(
         term_name(terms), percent.alias("percent"), "questions", "median_score", "rank"
@@ -136,3 +132,9 @@ def approximate_medians(
     median = F.percentile_approx("best_score", 0.5, round(1 / rank_error)).alias("median_score")
     subjects = scored.groupBy("term_index").agg(F.count("*").alias("questions"), median)
     return subjects.select(term_name(terms), "questions", "median_score")
+
+
+def _describe(bins: DataFrame, group: str, *figures: str) -> DataFrame:
+    sizes = bins.groupBy(group).agg(F.expr("sum(weight) AS questions"), *map(F.expr, figures))
+    medians = weighted_medians(bins, [group], "best_score")
+    return sizes.join(medians.selectExpr(group, "bigint(median) AS median_score"), group)

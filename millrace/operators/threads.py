@@ -228,7 +228,9 @@ def _pages_of_short_threads(replies: DataFrame, heads: DataFrame, page_size: int
 def _pages_of_long_threads(
     replies: DataFrame, heads: DataFrame, page_size: int, few: bool
 ) -> DataFrame:
-    numbered = scan_in_blocks(replies.distinct(), ["id"], ["question_id"], "place", few_series=few)
+    numbered = scan_in_blocks(
+        replies, ["id"], ["question_id"], "place", distinct=True, few_series=few
+    )
     sizes = numbered.groupBy("question_id").agg(F.count("*").alias("n_answers"))
     pages = numbered.groupBy("question_id", F.expr(f"int(place DIV {page_size}) AS page_no")).agg(
         F.expr("sort_array(collect_list(struct(id, score))) AS answers")

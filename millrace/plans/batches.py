@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -13,6 +14,14 @@ from pyspark.sql.types import StructType
 _BATCH_BYTES = 4 << 20
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition evenly, or by ``keys``, for work that is heavy for its size.
+
+    Adaptive execution merges partitions by their bytes, and would leave such work to few cores.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def map_rows(
     rows: DataFrame, function: Callable[[Iterator[tuple]], Iterable[tuple]], schema: str
 ) -> DataFrame:
@@ -51,7 +60,7 @@ def map_groups(
         result = function(group[key][0].as_py(), *arrays)
         return pa.Table.from_batches([_to_batch(result, arrow_schema)])
 
-    return rows.groupBy(key).applyInArrow(run, schema)
+    return spread(rows, key).groupBy(key).applyInArrow(run, schema)
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
@@ -61,6 +70,13 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Data
     return spark.createDataFrame(pa.Table.from_batches([batch]), struct).coalesce(1)
 
 
+def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the code point of every character of some texts. A null text has none."""
+    texts = texts.fill_null("")
+    joined = np.frombuffer("".join(texts.to_numpy(zero_copy_only=False)).encode("utf-32-le"), "<u4")
+    return np.repeat(np.arange(len(texts)), pc.utf8_length(texts)), joined
+
+
 def _values(column: pa.Array) -> Sequence:
     if pa.types.is_list(column.type):
         values, offsets = column.values.to_numpy(), column.offsets.to_pylist()

@@ -28,8 +28,9 @@ LISTED_HOT_KEYS = Limit("spark.millrace.listedHotKeys", 10_000)
 # A join side is broadcast only if its measured size is at most this.
 BROADCAST_BYTES = Limit("spark.millrace.broadcastBytes", 32 << 20)
 
-# A histogram with at most this many bins is clustered without a Spark job per iteration.
-COLLECTED_BINS = Limit("spark.millrace.collectedBins", 20_000)
+# Aggregates that k-means collects as they are, up to this many rows: a histogram of points, or the
+# tasks' partial sums.
+COLLECTED_ROWS = Limit("spark.millrace.collectedRows", 20_000)
 
 # How many separate k-means models share each pass over the data.
 MODELS_PER_PASS = Limit("spark.millrace.modelsPerPass", 4_096)

@@ -66,6 +66,15 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(keys, listed if len(listed) <= most_listed else stage(hashes, "hot-keys"))
 
 
+def without_hot_copies(rows: DataFrame) -> DataFrame:
+    """Keep one copy of each row that is repeated so often that its copies would swamp a task."""
+    hot = find_hot_keys(rows, rows.columns)
+    if hot is None:
+        return rows
+    ordinary, copies = hot.split(rows)
+    return ordinary.unionByName(copies.distinct())
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and mark them for broadcast if their measured size allows it."""
     saved, small = _save_and_weigh(rows)

@@ -35,9 +35,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark)}/millrace-{application}/{name}-{uuid.uuid4().hex}"
 
 
-def store(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
+def store(rows: DataFrame, path: str, *partition_by: str, mode: str = "overwrite") -> DataFrame:
     """Write ``rows`` as a Parquet table in place of an earlier one, and return the stored table."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    rows.write.parquet(path, mode=mode, partitionBy=list(partition_by) or None)
     stored = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return stored.select(*rows.columns) if partition_by else stored
 

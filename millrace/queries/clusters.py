@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.functions.numbers import is_complete_vector, squared_distance
+from millrace.functions.numbers import squared_distance
+from millrace.jobs import embeddings
 from millrace.jobs import thread_clusters as jobs
 from millrace.operators import kmeans, question_clusters
 from millrace.operators.lloyd import StopRule
@@ -14,14 +15,10 @@ from millrace.operators.question_clusters import QuestionModel
 from millrace.operators.threads import question_features, scored_questions
 from millrace.plans.lineage import checkpoint
 from millrace.plans.skew import join_lookup
-from millrace.plans.storage import scratch_path, store
+from millrace.plans.storage import scratch_path
 from millrace.queries.threads import export_lines, stored_postings
 from millrace.sources.tables import read_table
 
-EMBEDDING_SIZE = 64
-EMBEDDING_CLUSTERS = 32
-STILL_CENTRES = StopRule(shift_below=0.01)
-
 # The middles of the three runs of five terms by which questions are profiled.
 PROFILE_PLACES = (2, 7, 12)
 
@@ -108,17 +105,13 @@ def centre_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far that move takes the centres in all, and whether they count as still."""
     shift = F.zeroifnull(F.sum(squared_distance("centre", "previous_centre"))).alias("shift")
     moved = _one_iteration(spark, data_dir).agg(shift)
-    return moved.withColumn("converged", F.col("shift") < STILL_CENTRES.shift_below)
+    return moved.withColumn("converged", F.col("shift") < embeddings.STILL_BELOW)
 
 
 def kmeans_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's cluster once the centres are still."""
-    points, start = _embeddings_and_start(spark, data_dir)
-    model = kmeans.fit(points, start, STILL_CENTRES)
-    store(kmeans.model_table(spark, model), scratch_path(spark, "centres"))
-    return kmeans.with_nearest(points, model.centres).selectExpr(
-        "vec_id", "cluster_id", "squared_distance", f"{model.iterations} AS rounds"
-    )
+    vectors = read_table(spark, data_dir, "embeddings")
+    return embeddings.cluster_embeddings(vectors, scratch_path(spark, "clusters"))
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,14 +119,13 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    embeddings = read_table(spark, data_dir, "embeddings")
-    complete = embeddings.where(is_complete_vector("embedding", EMBEDDING_SIZE))
-    return complete.selectExpr("vec_id", "label", "CAST(embedding AS array<double>) AS vector")
+    return embeddings.complete_vectors(read_table(spark, data_dir, "embeddings"))
 
 
 def _embeddings_and_start(spark: SparkSession, data_dir: str) -> tuple[DataFrame, np.ndarray]:
     points = _embeddings(spark, data_dir)
-    return points, kmeans.stride_centres(points, "vec_id", EMBEDDING_CLUSTERS, EMBEDDING_SIZE)
+    start = kmeans.stride_centres(points, "vec_id", embeddings.CLUSTERS, embeddings.DIMENSIONS)
+    return points, start
 
 
 def _one_iteration(spark: SparkSession, data_dir: str) -> DataFrame:

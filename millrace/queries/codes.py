@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.jobs.compression import compress_dump
+from millrace.jobs.compression import compress_dump, fit_language_codes
 from millrace.operators import prefix_codes
-from millrace.plans.storage import scratch_path, store
+from millrace.plans.storage import scratch_path
 from millrace.queries.articles import dump_lines, parsed_articles
 from millrace.sources.tables import read_table
 
@@ -19,9 +19,8 @@ def symbol_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prefix_code_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored optimal prefix code of each language's documents."""
-    texts = read_table(spark, data_dir, "documents").select("lang", "text")
-    weights = prefix_codes.symbol_weights(prefix_codes.text_histograms(texts), ["lang"])
-    return store(prefix_codes.fit_codes(weights, ["lang"]), scratch_path(spark, "codes"))
+    documents = read_table(spark, data_dir, "documents")
+    return fit_language_codes(documents, scratch_path(spark, "codes"))
 
 
 def encoded_size(spark: SparkSession, data_dir: str) -> DataFrame:

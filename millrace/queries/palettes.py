@@ -4,20 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.functions.colours import RGB, RGBA, unit_vector, unpack
+from millrace.functions.colours import RGB, RGBA, unpack
+from millrace.jobs import palettes as jobs
 from millrace.jobs import pictures
-from millrace.operators import kmeans, palettes
-from millrace.operators.lloyd import StopRule
-from millrace.operators.palettes import PaletteSpec
-from millrace.plans.lineage import stage
-from millrace.plans.storage import scratch_path, store
-from millrace.queries.clusters import STILL_CENTRES
-from millrace.queries.samples import sample_with_replacement
+from millrace.operators import palettes
+from millrace.plans.storage import scratch_path
 from millrace.sources.tables import read_table
 
-FIVE_ITERATIONS = StopRule(max_iterations=5)
-QUALITY_TARGET = StopRule(snr_at_least=40, max_iterations=50)
-
 
 def seed_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each image's starting colours by the stride, density and lattice rules."""
@@ -32,28 +25,21 @@ def cluster_snr(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_real(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored centres of all pixel colours, learned from random pixels until they are still."""
-    draws = sample_with_replacement(spark, data_dir).withColumn("vector", unit_vector("argb"))
-    start = kmeans.collect_centres(draws, "draw_no", len(RGB))
-    model = palettes.learn_shared_palette(_pixels(spark, data_dir).distinct(), start, STILL_CENTRES)
-    return store(kmeans.model_table(spark, model), scratch_path(spark, "centres")).select(
+    centres = jobs.cluster_colours(_pixels(spark, data_dir), scratch_path(spark, "colours"))
+    return centres.select(
         "cluster_id", "centre", "previous_centre", "rounds", "n_points", "squared_error"
     )
 
 
 def shared_palette(spark: SparkSession, data_dir: str) -> DataFrame:
     """All images repainted with one stored palette, learned in five iterations."""
-    pixels = stage(_pixels(spark, data_dir).distinct(), "pixels")
-    model = palettes.learn_shared_palette(pixels, palettes.lattice_centres(), FIVE_ITERATIONS)
-    store(kmeans.model_table(spark, model), scratch_path(spark, "palette"))
-    repainted = palettes.repaint_all(pixels, model.centres).withColumns(unpack("argb"))
-    return repainted.select("image_id", "x", "y", "cluster_id", *RGBA)
+    repainted = jobs.apply_shared_palette(_pixels(spark, data_dir), scratch_path(spark, "palette"))
+    return repainted.withColumns(unpack("argb")).select("image_id", "x", "y", "cluster_id", *RGBA)
 
 
 def palette_to_target_snr(spark: SparkSession, data_dir: str) -> DataFrame:
     """A stored palette for each image, refined until it reaches the quality target."""
-    spec = PaletteSpec(seeding="stride", rule=QUALITY_TARGET)
-    learned = palettes.learn_palettes(_pixels(spark, data_dir), spec)
-    return store(palettes.palette_colours(learned), scratch_path(spark, "palettes"))
+    return jobs.learn_image_palettes(_pixels(spark, data_dir), scratch_path(spark, "palettes"))
 
 
 def quantize_pixels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.jobs.routes import search_graph, solve_terrains
-from millrace.operators import graph
+from millrace.jobs.routes import route_to_end_states, search_graph, solve_terrains
 from millrace.plans.storage import scratch_path
 from millrace.sources.grids import grid_cells
 from millrace.sources.tables import read_table
@@ -28,5 +27,4 @@ def reachable_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shortest_path(spark: SparkSession, data_dir: str) -> DataFrame:
     """A shortest path from the smallest source to each state that no edge leaves."""
-    edges, folder = read_table(spark, data_dir, "edges"), scratch_path(spark, "search")
-    return graph.shortest_paths(edges, graph.smallest_source(edges), graph.end_states(edges), folder)
+    return route_to_end_states(read_table(spark, data_dir, "edges"), scratch_path(spark, "search"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.defaults import TERMS
 from millrace.operators import sampling
-from millrace.operators.palettes import PaletteSpec
+from millrace.operators.palettes import COLOURS
 from millrace.operators.question_clusters import CLUSTERS
 from millrace.operators.threads import IS_QUESTION
 from millrace.queries.threads import export_lines, stored_postings
@@ -27,7 +27,7 @@ def sample_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_with_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """An independent draw of a pixel for each colour of a palette."""
     pixels, keys = read_table(spark, data_dir, "pixels"), ["image_id", "x", "y"]
-    return sampling.sample_with_replacement(pixels, keys, PaletteSpec.colours, seed=7)
+    return sampling.sample_with_replacement(pixels, keys, COLOURS, seed=7)
 
 
 def sample_per_group(spark: SparkSession, data_dir: str) -> DataFrame:

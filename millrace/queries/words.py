@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.text import occurrences, phrase_signature, tokens
-from millrace.jobs.anagrams import title_anagrams
+from millrace.jobs.anagrams import group_vocabulary, title_anagrams
 from millrace.operators import anagrams
 from millrace.plans.storage import scratch_path
 from millrace.queries.articles import dump_lines, parsed_articles
@@ -23,8 +23,8 @@ def char_signature(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anagram_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of the dictionary and of all articles, grouped by signature."""
-    used = parsed_articles(spark, data_dir).select(F.explode(tokens("text")).alias("word"))
-    return anagrams.anagram_groups(used.union(_dictionary(spark, data_dir)))
+    lines, output = dump_lines(spark, data_dir), scratch_path(spark, "groups")
+    return group_vocabulary(lines, _dictionary(spark, data_dir), output)
 
 
 def anagram_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,8 +15,12 @@ def local_session(
     cores = cores or os.cpu_count() or 1
     defaults = {
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": str(cores),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        # Each stream would otherwise get its own class loader and compile its code again.
+        "spark.sql.artifact.isolation.enabled": "false",
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording Python call sites makes building a column expression several times slower.

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from millrace.functions.columns import empty_table
 from millrace.plans.lineage import checkpoint
+from millrace.plans.skew import broadcast_if_small
 from millrace.plans.storage import commit, committed
 
 DELETED = "_deleted"
@@ -38,19 +39,25 @@ class KeyedTable:
         names = committed(self.spark, self.path)
         return int(names[-1].split("-")[0]) if names else -1
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not affect the returned DataFrame."""
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows. Later writes do not affect the returned DataFrame.
+
+        ``matching`` holds some or all key columns and selects the rows that agree with it. If it
+        is small, the table is only scanned and not shuffled.
+        """
         live = self._live()
         if not live:
             return empty_table(self.spark, self.schema)
-        snapshot = self._load(live[:1], _SNAPSHOT)
+        wanted = None if matching is None else broadcast_if_small(matching.distinct())
+        snapshot = self._load(live[:1], _SNAPSHOT, wanted)
         if len(live) == 1:
             return snapshot
-        changes = self._load(live[1:], _CHANGES)
+        changes = self._load(live[1:], _CHANGES, wanted)
+        latest = changes
         if len(live) > 2:
             newest = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-            changes = changes.withColumn("_age", F.row_number().over(newest)).where("_age = 1")
-        return self._apply(snapshot, changes)
+            latest = changes.withColumn("_age", F.row_number().over(newest)).where("_age = 1")
+        return self._apply(snapshot, changes, latest)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -64,7 +71,8 @@ class KeyedTable:
         if not live:
             self.replace(rows.where(f"NOT {DELETED}"), version)
         elif len(live) > self.compact_after:
-            self.replace(self._apply(self.read(), checkpoint(rows)), version)
+            rows = checkpoint(rows)
+            self.replace(self._apply(self.read(), rows, rows), version)
         else:
             self._commit(rows.withColumn("_version", F.lit(version)), version, _CHANGES)
 
@@ -83,13 +91,14 @@ class KeyedTable:
             raise ValueError(f"{self.path} is at version {current}; cannot write {version}")
         return current + 1 if version is None else version
 
-    def _load(self, names: Sequence[str], kind: str) -> DataFrame:
+    def _load(self, names: Sequence[str], kind: str, wanted: DataFrame | None) -> DataFrame:
         reader = self.spark.read.schema(self._stored_schema(kind))
-        return reader.parquet(*(f"{self.path}/{name}" for name in names))
+        rows = reader.parquet(*(f"{self.path}/{name}" for name in names))
+        return rows if wanted is None else rows.join(wanted, wanted.columns, "semi")[rows.columns]
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        kept = rows.join(changes, list(self.keys), "anti").select(*rows.columns)
-        return kept.unionByName(changes.where(f"NOT {DELETED}").select(*rows.columns))
+    def _apply(self, rows: DataFrame, touched: DataFrame, latest: DataFrame) -> DataFrame:
+        kept = rows.join(touched, list(self.keys), "anti").select(*rows.columns)
+        return kept.unionByName(latest.where(f"NOT {DELETED}").select(*rows.columns))
 
     def _commit(self, rows: DataFrame, version: int, kind: str) -> None:
         schema = StructType.fromDDL(self._stored_schema(kind))

@@ -13,10 +13,18 @@ _ELEMENT_SCHEMA = "struct<text: variant, retweets: variant, retweet_count: varia
 
 # Spark's parser stops after the first JSON value. Wrapping the body in an array that must end
 # with the body's own hash makes it read to the end, so trailing junk is noticed.
-_WRAPPED = "try_parse_json(concat('[', body, ',', xxhash64(body), ']'))"
-_ELEMENTS = """
+_WRAPPED = "concat('[', body, ',', xxhash64(body), ']')"
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+
+# A variant cannot hold an object that repeats a member's name. The second branch reads the rare
+# page that has one, element by element.
+_ELEMENTS = f"""
     CASE WHEN try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(body)
-         THEN try_variant_get(wrapped, '$[0]', 'array<variant>') END
+         THEN try_variant_get(wrapped, '$[0]', 'array<variant>')
+         WHEN get(from_json({_WRAPPED}, 'array<string>', {_STRICT}), 1) = string(xxhash64(body))
+         THEN transform(from_json(body, 'array<string>'),
+                        element -> to_variant_object(from_json(element, '{_ELEMENT_SCHEMA}')))
+    END
 """
 _GIVEN_COUNT = """
     if(member.retweets IS NULL OR is_variant_null(member.retweets),
@@ -44,7 +52,7 @@ def parse_posts(pages: DataFrame) -> DataFrame:
     number or a decimal string and truncated toward zero. Its author is the page's feed, whatever
     the JSON says.
     """
-    wrapped = evaluate_once(pages, wrapped=F.expr(_WRAPPED))
+    wrapped = evaluate_once(pages, wrapped=F.expr(f"try_parse_json({_WRAPPED})"))
     elements = (
         evaluate_once(wrapped, elements=F.expr(_ELEMENTS))
         .selectExpr("page_id", "feed", "elements", "if(elements IS NULL, body, NULL) AS bad_body")

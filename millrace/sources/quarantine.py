@@ -38,7 +38,7 @@ def require_clean(parsed: DataFrame) -> None:
         raise InputError(f"{known.pop('problem')}: {known!r:.{_SHOWN_CHARACTERS}}")
 
 
-def screen(parsed: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+def screen(parsed: DataFrame, folder: str, strict: bool = False, mode: str = "overwrite") -> DataFrame:
     """Store good and unusable rows apart in one pass, and return the stored good ones.
 
     They go to ``verdict=accepted`` and ``verdict=quarantined`` in ``folder``. In strict mode an
@@ -47,5 +47,5 @@ def screen(parsed: DataFrame, folder: str, strict: bool = False) -> DataFrame:
     if strict:
         require_clean(parsed)
     judged = parsed.selectExpr("*", "if(problem IS NULL, 'accepted', 'quarantined') AS verdict")
-    stored = store(judged, folder, "verdict")
+    stored = store(judged, folder, "verdict", mode=mode)
     return stored.where("verdict = 'accepted'").drop("verdict", "problem", "raw")

@@ -39,7 +39,7 @@ SCHEMAS = {
 # are costly to parse.
 _BYTES_WORTH_A_TASK = {
     "article_lines": 256 << 10,
-    "posting_lines": 512 << 10,
+    "posting_lines": 128 << 10,
     "survey_lines": 64 << 10,
     "feed_pages": 128 << 10,
     "image_files": 64 << 10,
@@ -66,4 +66,4 @@ def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
         return rows
     files, size = files_and_bytes(spark, path)
     tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK[name])
-    return rows.repartition(tasks) if tasks > max(files, size // _BYTES_PER_SPLIT) else rows
+    return rows.repartition(tasks) if tasks >= 2 * max(1, files, size // _BYTES_PER_SPLIT) else rows

@@ -1,12 +1,13 @@
 """Unquoted CSV with a header, one identifying column and any number of numeric ones.
 
-Rows keep their values in one ``cells`` array. Plans then stay small however wide the file is,
-and only the cells that a job uses are converted to numbers.
+A checked row stays one ``cells`` string. Plans then stay small however wide the file is, and only
+the cells that a job uses are cut out and converted to numbers.
 """
 
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from millrace.plans.lineage import evaluate_once
 from millrace.sources.quarantine import problem_columns
 
 # Possessive throughout, so that matching neither backtracks nor recurses on very wide lines.
-_DECIMAL_CELL = r"(?:,[+-]?+[0-9]++(?:\.[0-9]++)?+)"
+_ROW = r"\A[^,]*+(?:,[+-]?+[0-9]++(?:\.[0-9]++)?+)*+\z"
 
 
 @dataclass(frozen=True)
@@ -43,7 +44,8 @@ class Header:
         """The value of a numeric column in a row's ``cells``."""
         if name not in self.names[1:]:
             raise InputError(f"the header lacks the column {name}")
-        return F.expr(f"double(cells[{self.names.index(name, 1)}])")
+        # Spark may test a condition on this value before it has dropped the malformed rows.
+        return F.expr(f"try_cast({cell_range(self.names.index(name, 1), 1)} AS double)")
 
     def require_distinct(self) -> None:
         """Raise :class:`InputError` if a column is named twice."""
@@ -63,29 +65,54 @@ def read_header(lines: DataFrame) -> Header:
 
 def parse_rows(lines: DataFrame, header: Header) -> DataFrame:
     """The lines other than the header as ``line_no, cells, problem, raw``."""
-    pattern = rf"\A[^,]*+{_DECIMAL_CELL}{{{len(header.names) - 1}}}+\z"
-    cells = F.when(F.col("line").rlike(pattern), F.split("line", ","))
-    problem = F.expr("if(cells IS NULL, 'malformed row', NULL)")
-    rows = evaluate_once(lines.where(f"line_no != {header.line_no}"), cells=cells)
-    return rows.select("line_no", "cells", *problem_columns(problem, "line"))
+    commas = "octet_length(line) - octet_length(replace(line, ','))"
+    valid = f"{commas} = {len(header.names) - 1} AND {_fewer_zeros('line')} RLIKE r'{_ROW}'"
+    rows = evaluate_once(lines.where(f"line_no != {header.line_no}"), valid=F.expr(valid))
+    problem = F.expr("if(valid, NULL, 'malformed row')")
+    cells = F.expr("if(valid, line, NULL) AS cells")
+    return rows.select("line_no", cells, *problem_columns(problem, "line"))
+
+
+def cell_range(start: int, length: int) -> str:
+    """SQL for ``length`` of a row's ``cells`` from the zero-based place ``start``, as text."""
+    return f"substring_index(substring_index(cells, ',', {start + length}), ',', -{length})"
+
+
+def sum_of_cells(ranges: Sequence[tuple[int, int]]) -> Column:
+    """The sum of a row's ``cells`` in any number of ranges, each a start and a length."""
+    chosen = ", ".join(["'0'", *(cell_range(*each) for each in ranges)])
+    cells = _fewer_zeros(f"concat_ws(',', {chosen})")
+    numbers = f"try_cast(split({cells}, ',') AS array<double>)"
+    return F.expr(f"aggregate({numbers}, 0D, (total, number) -> total + number)")
 
 
 def widen(rows: DataFrame, header: Header) -> DataFrame:
     """Rows of ``cells`` as a table with the header's schema."""
-    return rows.selectExpr(
-        *(
-            f"CAST(cells[{place}] AS {field.dataType.simpleString()}) AS {quoted(field.name)}"
-            for place, field in enumerate(header.schema)
-        )
+    first, *others = map(quoted, header.schema.names)
+    numbers = f"try_cast(split(substring_index(cells, ',', -{len(others)}), ',') AS array<double>)"
+    return evaluate_once(rows, numbers=F.expr(numbers)).selectExpr(
+        f"{cell_range(0, 1)} AS {first}",
+        *(f"numbers[{place}] AS {name}" for place, name in enumerate(others)),
     )
 
 
 def narrow(wide: DataFrame) -> tuple[DataFrame, Header]:
-    """The reverse of :func:`widen`, for wide tables that did not come from CSV lines."""
-    cells = ", ".join(f"string({quoted(name)})" for name in wide.columns)
-    return wide.selectExpr(f"array({cells}) AS cells"), Header(tuple(wide.columns))
+    """The reverse of :func:`widen`, for wide tables that did not come from CSV lines.
+
+    The query fails on a null, and on a comma in the first column.
+    """
+    texts = [f"string({quoted(name)})" for name in wide.columns]
+    rows = evaluate_once(wide, _cells=F.expr(f"array_compact(array({', '.join(texts)}))"))
+    fits = f"size(_cells) = {len(texts)} AND NOT contains(_cells[0], ',')"
+    cells = f"if({fits}, array_join(_cells, ','), raise_error('not a row of plain cells')) AS cells"
+    return rows.selectExpr(cells), Header(tuple(wide.columns))
 
 
 def quoted(name: str) -> str:
     """A column name as an SQL identifier, whatever characters it holds."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def _fewer_zeros(cells: str) -> str:
+    """SQL that drops most zeros in runs of them, which is far cheaper than reading each."""
+    return f"replace(replace({cells}, ',0,0,0,0,0,0,0,0,', ','), ',0,0,', ',')"

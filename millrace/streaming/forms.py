@@ -7,14 +7,12 @@ stateful function would pass all of a session's events through one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.numbers import typed_number
 from millrace.functions.text import remaining_length, warning_band
-from millrace.operators.ordering import running_max, scan
+from millrace.operators.ordering import Running, running_max, scan
 from millrace.plans.skew import join_lookup
 from millrace.sinks.batch_log import BatchLog
 from millrace.sinks.keyed_table import DELETED, KeyedTable
@@ -74,7 +72,8 @@ def corrected_changes(edits: DataFrame, output: str) -> StreamJob:
             .agg(F.expr(f"max({_EDIT}) AS edit"), F.expr("bool_and(is_new) AS is_new"))
             .select(*_FIELD, "edit.*", "is_new")
         )
-        compared = _with_previous(tails, ["seq"], "struct(seq, field_value, is_new)", known)
+        previous = _previous("struct(seq, field_value, is_new)")
+        compared = scan(tails, ["seq"], _FIELD, running=previous, sized_by=known)
         touched = compared.where(f"if(is_new, {_IS_CHANGE}, previous.is_new)")
         changes.upsert(touched.selectExpr(*_EVENT, f"NOT {_IS_CHANGE} AS {DELETED}"), batch_id)
 
@@ -93,9 +92,10 @@ def changes_as_they_arrive(edits: DataFrame, output: str) -> StreamJob:
 
     def emit(batch: DataFrame, batch_id: int) -> None:
         # Carried events have no arrival time, which sorts them first.
-        carried = newest.read().join(batch.select(*_FIELD).distinct(), list(_FIELD), "semi")
-        arrivals = batch.distinct().unionByName(carried, allowMissingColumns=True)
-        compared = _with_previous(arrivals, ["received_at", "seq"], _EDIT, batch)
+        carried = newest.read(matching=batch.select(*_FIELD))
+        arrivals = batch.unionByName(carried, allowMissingColumns=True)
+        order, previous = ["received_at", "seq"], _previous(_EDIT)
+        compared = scan(arrivals, order, _FIELD, running=previous, distinct=True, sized_by=batch)
         fresh = compared.where("received_at IS NOT NULL AND (previous IS NULL OR seq > previous.seq)")
         changes.append(fresh.where(_IS_CHANGE).select(*_EVENT), batch_id)
         latest = arrivals.groupBy(*_FIELD).agg(F.expr(f"max({_EDIT}) AS edit"))
@@ -104,8 +104,5 @@ def changes_as_they_arrive(edits: DataFrame, output: str) -> StreamJob:
     return StreamJob([each_batch(edits, "append", output, newest, emit)], changes.read)
 
 
-def _with_previous(
-    events: DataFrame, order: Sequence[str], edit: str, sized_by: DataFrame
-) -> DataFrame:
-    previous = running_max(F.expr(edit), include_current=False)
-    return scan(events, order, _FIELD, running={"previous": previous}, sized_by=sized_by)
+def _previous(edit: str) -> dict[str, Running]:
+    return {"previous": running_max(F.expr(edit), include_current=False)}

@@ -182,6 +182,8 @@ def feed_pages(dice):
     post = '{"text": "raw iPad", "retweets": 1e2}'
     bodies = [None, "", "[]", " [] ", "null", post, f"[{post}", f"[{post}] x", f"[{post}]]"]
     bodies += [f"[{post}],[{post}]", f"\n[{post}]\n", "[{'text': 'a', 'retweets': 1}]"]
+    twice = '{"text": "id twice, iOS", "retweet_count": "4", "id": 1, "id": 2}'
+    bodies += [f'[7, {twice}, null, {{"text": 1, "retweets": 1}}, {post}]', f"[{twice}] x"]
     pages = [("odd", body) for body in [json.dumps(odd), *bodies]]
     texts = ["radios", "radios ", "IPAD", "Galaxy", "android é", "plain", "same iOS", "same iOS"]
     for _ in range(25):

@@ -4,30 +4,21 @@ import os
 
 import pytest
 
-from millrace.plans import limits
 from millrace.session import local_session
 from tests import awkward_tables
-from tests.support import Tables, settings
-
-# Limits so low that a few rows take the plans meant for hot keys and large tables.
-TINY_LIMITS = {
-    limits.HOT_KEY_ROWS.setting: 12,
-    limits.COLLECTED_BINS.setting: 0,
-    limits.MODELS_PER_PASS.setting: 3,
-    limits.PICTURE_PIXELS.setting: 60,
-}
-NO_BROADCASTS = {
-    limits.LISTED_HOT_KEYS.setting: 0,
-    limits.BROADCAST_BYTES.setting: 0,
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-}
-PLANS = {"usual": {}, "hot": TINY_LIMITS, "hot-unlisted": {**TINY_LIMITS, **NO_BROADCASTS}}
+from tests.support import CASES, PLANS, Tables, settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    checkpoints = str(tmp_path_factory.mktemp("checkpoints"))
-    session = local_session(4, settings={"spark.checkpoint.dir": checkpoints})
+    for_small_tables = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
+        "spark.sql.shuffle.partitions": "3",
+        # Without checksum files, Hadoop starts half as many processes to set permissions.
+        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    }
+    session = local_session(memory="6g", settings=for_small_tables)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -41,9 +32,7 @@ def output(tmp_path):
 @pytest.fixture(params=PLANS)
 def any_plan(request, spark):
     """Run a test with the usual limits and with those that force each other plan."""
-    # Spark would otherwise merge the few rows of a test into one partition.
-    apart = {"spark.sql.adaptive.coalescePartitions.enabled": request.param == "usual"}
-    with settings(spark, {**PLANS[request.param], **apart}):
+    with settings(spark, PLANS[request.param]):
         yield
 
 
@@ -69,3 +58,11 @@ def empty(spark, tmp_path_factory):
 @pytest.fixture(params=["sample", "awkward", "empty"])
 def tables(request):
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(params=CASES, ids="-".join)
+def case(request, spark):
+    """Each folder of tables with the usual plans, and the awkward one with the others too."""
+    folder, plan = request.param
+    with settings(spark, PLANS[plan]):
+        yield request.getfixturevalue(folder)

@@ -9,9 +9,26 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from millrace.plans import limits
 from millrace.plans.batches import small_table
 from millrace.sources.tables import SCHEMAS, read_table
 
+# Limits so low that a few rows take the plans meant for hot keys and large tables.
+_HOT = {
+    limits.HOT_KEY_ROWS.setting: 12,
+    limits.COLLECTED_ROWS.setting: 0,
+    limits.MODELS_PER_PASS.setting: 3,
+    limits.PICTURE_PIXELS.setting: 60,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+_NO_BROADCASTS = {
+    limits.LISTED_HOT_KEYS.setting: 0,
+    limits.BROADCAST_BYTES.setting: 0,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+}
+PLANS = {"usual": {}, "hot": _HOT, "huge": {**_HOT, **_NO_BROADCASTS}}
+CASES = [("sample", "usual"), ("empty", "usual"), *(("awkward", plan) for plan in PLANS)]
+
 
 class Tables:
     """A folder of tables, open to both Spark and DuckDB."""
@@ -39,7 +56,7 @@ class Tables:
         return self.duck.execute(text).fetchall()
 
     def assert_matches(self, result, sql):
-        expected = self.duck.execute(sql)
+        expected = self.duck.cursor().execute(sql)
         assert result.columns == [column[0] for column in expected.description]
         assert_same_rows(result.collect(), expected.fetchall())
 

@@ -1,6 +1,7 @@
 """Scans, skewed joins, set operations, keyed tables and the shared folder."""
 
 import random
+from statistics import median
 from types import SimpleNamespace
 
 import pytest
@@ -10,7 +11,13 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import distance
 from millrace.functions.text import has_token, mentioned_terms
 from millrace.operators import sets, threads
-from millrace.operators.ordering import running_max, running_min, running_sum, scan
+from millrace.operators.ordering import (
+    running_max,
+    running_min,
+    running_sum,
+    scan,
+    weighted_medians,
+)
 from millrace.plans.lineage import fingerprint
 from millrace.plans.skew import join_lookup, join_skewed, join_skewed_both
 from millrace.plans.storage import scratch_path, shared_folder
@@ -42,6 +49,17 @@ def test_scans_equal_plain_windows(spark, any_plan, by):
     assert_same_rows(scanned.collect(), plain.collect())
 
 
+def test_weighted_medians_equal_those_of_the_repeated_values(spark, any_plan):
+    dice = random.Random(4)
+    bins = [(g, dice.randint(-9, 30), dice.randint(1, 2)) for g in range(1, 40) for _ in range(g)]
+    expected = [
+        (group, float(median(v for g, v, weight in bins for _ in range(weight) if g == group)))
+        for group in range(1, 40)
+    ]
+    medians = weighted_medians(table(spark, "g int, v int, weight bigint", bins), ["g"], "v")
+    assert_same_rows(medians.collect(), expected)
+
+
 def skewed_sides(spark):
     left = [(1, n) for n in range(30)] + [(None, 0)] * 20 + [(9, 0)] * 20 + [(2, 0), (3, 0), (4, 0)]
     right = [(1, "x"), (1, "y"), (2, "z"), (None, "n"), (2**40 + 1, "wide")] + [(3, "copy")] * 30

@@ -87,9 +87,9 @@ def test_embeddings_get_the_clusters_of_plain_kmeans(tables):
     assert_same_rows(tables.run(clusters.kmeans_vectors).collect(), expected)
 
 
-def test_thread_clusters_have_converged_and_are_described(tables, any_plan):
-    vectors = list(brute_force.export_vectors(tables, 50_000).values())
-    rows = sorted(tables.run(clusters.thread_clusters_job).collect())
+def test_thread_clusters_have_converged_and_are_described(case):
+    vectors = list(brute_force.export_vectors(case, 50_000).values())
+    rows = sorted(case.run(clusters.thread_clusters_job).collect())
     places = [x for x, _ in vectors]
     assert [row.cluster_id for row in rows] == [*range(sum(min(3, places.count(x)) for x in set(places)))]
 

@@ -71,9 +71,9 @@ def test_bands_keep_their_place(awkward):
     assert_same_rows(channels(pixels), pixel_rows(brute_force.pictures(awkward)))
 
 
-def test_blurred_files_decode_to_the_neighbourhood_means(tables, any_plan):
-    blurred = {i: brute_force.blur(image, 3) for i, image in brute_force.pictures(tables).items()}
-    assert_same_rows(tables.run(images.blur_images_job).collect(), pixel_rows(blurred))
+def test_blurred_files_decode_to_the_neighbourhood_means(case):
+    blurred = {i: brute_force.blur(image, 3) for i, image in brute_force.pictures(case).items()}
+    assert_same_rows(case.run(images.blur_images_job).collect(), pixel_rows(blurred))
 
 
 def test_blur_job_quarantines_unreadable_files_and_exports_the_rest(awkward, any_plan, tmp_path):

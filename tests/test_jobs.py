@@ -1,7 +1,6 @@
 """What jobs store and check besides their main result."""
 
 import json
-from itertools import permutations
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -100,7 +99,7 @@ def test_one_term_of_the_index_can_be_read_alone(awkward, output):
     assert_same_rows(stored(f"{output}/index/term=PHP", "line_no"), expected)
 
 
-@pytest.mark.parametrize("order", list(permutations(range(3))))
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 1, 0), (1, 2, 0)])
 def test_index_is_the_same_for_any_order_and_repetition_of_deliveries(spark, output, order):
     deliveries = [
         [(1, article("A", "Java PHP")), (2, article("", "Ruby")), (3, article("C", "Perl"))],

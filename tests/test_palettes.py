@@ -9,24 +9,24 @@ from tests import brute_force
 from tests.support import assert_same_rows
 
 
-def test_quantized_files_match_plain_kmeans(tables, any_plan):
+def test_quantized_files_match_plain_kmeans(case):
     expected = []
-    for file_id, image in brute_force.pictures(tables).items():
+    for file_id, image in brute_force.pictures(case).items():
         repainted, iterations = brute_force.quantize(image)
         expected += [(file_id, *place, *rgba, iterations) for place, rgba in repainted.items()]
-    assert_same_rows(tables.run(palettes.quantize_images_job).collect(), expected)
+    assert_same_rows(case.run(palettes.quantize_images_job).collect(), expected)
 
 
-def test_quantized_rasters_match_plain_kmeans(tables, any_plan):
+def test_quantized_rasters_match_plain_kmeans(case):
     expected = [
         (image_id, *place, *rgba)
-        for image_id, image in brute_force.rasters(tables).items()
+        for image_id, image in brute_force.rasters(case).items()
         for place, rgba in brute_force.quantize(image)[0].items()
     ]
-    assert_same_rows(tables.run(palettes.quantize_pixels).collect(), expected)
+    assert_same_rows(case.run(palettes.quantize_pixels).collect(), expected)
 
 
-def test_each_image_stops_at_its_own_quality_target(tables, any_plan):
+def test_each_image_stops_at_its_own_quality_target(case):
     def palette(points):
         def is_done(centres, shift, iterations):
             return brute_force.snr(points, centres) >= 40 or shift == 0 or iterations == 50
@@ -38,10 +38,10 @@ def test_each_image_stops_at_its_own_quality_target(tables, any_plan):
 
     expected = [
         (image_id, *colour)
-        for image_id, image in brute_force.rasters(tables).items()
+        for image_id, image in brute_force.rasters(case).items()
         for colour in palette(brute_force.unit_points(image))
     ]
-    assert_same_rows(tables.run(palettes.palette_to_target_snr).collect(), expected)
+    assert_same_rows(case.run(palettes.palette_to_target_snr).collect(), expected)
 
 
 def test_shared_palette_matches_five_plain_iterations(tables):

@@ -1,22 +1,28 @@
 """Queries give the rows that their SQL states, on any data and whichever plan they take."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.stated_results import STATED_RESULTS
-
-each_query = pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
+from tests.support import CASES, PLANS, settings
 
 
-@each_query
-def test_on_sample_tables(sample, query):
-    sample.assert_matches(sample.run(query), STATED_RESULTS[query])
+@pytest.fixture(scope="module", params=CASES, ids="-".join)
+def comparisons(request, spark):
+    """Compare all selected queries side by side; on small tables one alone leaves cores idle."""
+    folder, plan = request.param
+    tables = request.getfixturevalue(folder)
+    selected = (item for item in request.session.items if item.module is request.module)
 
+    def compare(query):
+        tables.assert_matches(tables.run(query), STATED_RESULTS[query])
 
-@each_query
-def test_on_awkward_tables(awkward, any_plan, query):
-    awkward.assert_matches(awkward.run(query), STATED_RESULTS[query])
+    with settings(spark, PLANS[plan]), ThreadPoolExecutor(6) as pool:
+        queries = dict.fromkeys(item.callspec.params["query"] for item in selected)
+        return {query: pool.submit(compare, query) for query in reversed(queries)}
 
 
-@each_query
-def test_on_empty_tables(empty, query):
-    empty.assert_matches(empty.run(query), STATED_RESULTS[query])
+@pytest.mark.parametrize("query", STATED_RESULTS, ids=lambda query: query.__name__)
+def test_result_is_as_stated(comparisons, query):
+    comparisons[query].result()
