@@ -35,7 +35,7 @@ def term_index(value: ColumnOrName, terms: Sequence[str]) -> Column:
 
 
 def mentioned_terms(text: ColumnOrName, terms: Sequence[str], ignore_case: bool = False) -> Column:
-    """The terms that the text holds as whole tokens, each once; in lower case if case is ignored."""
+    """The terms that the text holds as whole tokens, each once; lowered if case is ignored."""
     if ignore_case:
         lowered = F.transform(term_array(terms), lambda term: F.lower(term))
         return F.array_intersect(tokens(F.lower(text)), lowered)

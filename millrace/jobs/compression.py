@@ -29,7 +29,9 @@ def compress_dump(lines: DataFrame, output: str) -> DataFrame:
     codes = store(prefix_codes.fit_codes(weights), f"{output}/codes")
     code = prefix_codes.collect_code(codes)
 
-    described = texts.selectExpr("*", "bigint(length(text)) AS n_chars", f"{_DIGEST} AS text_sha256")
+    described = texts.selectExpr(
+        "*", "bigint(length(text)) AS n_chars", f"{_DIGEST} AS text_sha256"
+    )
     encoded = store(prefix_codes.encode_texts(described, code), f"{output}/texts")
     verify(encoded, code)
     return encoded.drop("text_sha256")

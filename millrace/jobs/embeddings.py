@@ -15,7 +15,7 @@ STILL_BELOW = 0.01
 
 
 def complete_vectors(embeddings: DataFrame, dimensions: int = DIMENSIONS) -> DataFrame:
-    """The rows whose ``embedding`` is all there and finite, with that as a ``vector`` of doubles."""
+    """The rows whose ``embedding`` is whole and finite, with that as a ``vector`` of doubles."""
     complete = embeddings.where(is_complete_vector("embedding", dimensions))
     return complete.selectExpr("* EXCEPT (embedding)", "CAST(embedding AS array<double>) AS vector")
 

@@ -35,7 +35,8 @@ def merge_into_index(lines: DataFrame, output: str, *, terms: Sequence[str] = TE
     delivered = mentions.groupBy("title").agg(F.expr("max(struct(line_no, terms)) AS new"))
     delivered = checkpoint(delivered)
     stored = index.read(matching=delivered.select("title")).groupBy("title")
-    stored = stored.agg(F.expr("struct(max(line_no) AS line_no, collect_list(term) AS terms) AS old"))
+    old = "struct(max(line_no) AS line_no, collect_list(term) AS terms) AS old"
+    stored = stored.agg(F.expr(old))
     changes = (
         delivered.join(stored, "title", "left")
         .where("old IS NULL OR new.line_no > old.line_no")

@@ -56,7 +56,7 @@ def load_wide_csv(lines: DataFrame, output: str, *, strict: bool = False) -> Dat
     parsed = wide_csv.parse_rows(lines, header)
     if strict:
         require_clean(parsed)
-    # The header may use any name, so the table cannot share its files with the quarantine's columns.
+    # The header may use any name, so the table cannot share its columns with the quarantine.
     store(rejected(parsed).drop("cells"), f"{output}/quarantine")
     table = store(wide_csv.widen(accepted(parsed), header), f"{output}/table")
 
@@ -67,7 +67,8 @@ def load_wide_csv(lines: DataFrame, output: str, *, strict: bool = False) -> Dat
     size = figures[0].size if figures else 0
     profile = [(0, header.names[0], "string", size, None, None, None)]
     for place, name in enumerate(header.names[1:], start=1):
-        profile.append((place, name, "double", size, *(figures[place][-3:] if size else [None] * 3)))
+        total, smallest, largest = figures[place][-3:] if size else (None, None, None)
+        profile.append((place, name, "double", size, total, smallest, largest))
     schema = (
         "column_no int, column_name string, data_type string, respondents bigint, "
         "total double, smallest double, largest double"
@@ -80,5 +81,6 @@ def _column_figures(table: DataFrame) -> dict[int, Row]:
     first, *numbers = map(wide_csv.quoted, table.columns)
     values = ", ".join([f"double(length({first}))", *numbers])
     figures = ("count(*) AS size", "count(v) AS filled", "sum(v)", "min(v)", "max(v)")
-    cells = table.selectExpr(f"array({values}) AS vs").selectExpr("posexplode_outer(vs) AS (place, v)")
+    arrays = table.selectExpr(f"array({values}) AS row")
+    cells = arrays.selectExpr("posexplode_outer(row) AS (place, v)")
     return {row.place: row for row in cells.groupBy("place").agg(*map(F.expr, figures)).collect()}

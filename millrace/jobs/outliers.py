@@ -17,7 +17,7 @@ def remove_outliers(
     distance: float = EscapeRule.distance,
     speed: float = EscapeRule.speed,
 ) -> DataFrame:
-    """Store the remaining bodies under ``bodies/outlier=false`` and the removed ones beside them."""
+    """Store the remaining bodies in ``bodies/outlier=false``, and the removed ones beside them."""
     checked = check_bodies(bodies)
     store(rejected(checked), f"{output}/quarantine")
     flagged = flag_outliers(accepted(checked), grid_side, EscapeRule(distance, speed))

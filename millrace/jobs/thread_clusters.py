@@ -46,7 +46,8 @@ def cluster_threads(
 
     Run again on the same input and output, it goes on from the last finished iteration.
     """
-    features = checkpoint(question_features(load_postings(lines, output, strict=strict), terms, "line_no"))
+    postings = load_postings(lines, output, strict=strict)
+    features = checkpoint(question_features(postings, terms, first_by="line_no"))
     if strict:
         for row in features.where("term_index IS NULL AND top_score IS NOT NULL").take(1):
             raise InputError(f"question {row.question_id} has an unknown tag")
@@ -118,7 +119,8 @@ def train_model(
 def score_export(lines: DataFrame, output: str, *, model: str, strict: bool = False) -> DataFrame:
     """Place the questions of a raw export in the clusters of a saved ``model.json``."""
     saved = QuestionModel.load(lines.sparkSession, model)
-    features = question_features(load_postings(lines, output, strict=strict), saved.terms, "line_no")
+    postings = load_postings(lines, output, strict=strict)
+    features = question_features(postings, saved.terms, first_by="line_no")
     assigned = saved.assign(scored_questions(features)).select(
         "question_id", term_name(saved.terms), "best_score", "cluster_id", "squared_distance"
     )

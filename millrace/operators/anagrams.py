@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import constant
 from millrace.functions.text import character_runs, characters, phrase_signature, word_signature
-from millrace.plans.batches import code_points, spread
+from millrace.plans.batches import code_points
 from millrace.plans.lineage import checkpoint, evaluate_once
+from millrace.plans.partitions import spread
 from millrace.plans.skew import broadcast_if_small, join_lookup
 
 # Keys have up to this many letters, and fewer if the alphabet would allow too many combinations.

@@ -24,8 +24,8 @@ from millrace.operators import lloyd
 from millrace.operators.lloyd import Measure, Model, StopRule, Tally
 from millrace.operators.ordering import scan
 from millrace.plans import limits
-from millrace.plans.batches import map_rows, small_table
-from millrace.plans.lineage import fingerprint
+from millrace.plans.batches import small_table
+from millrace.plans.lineage import checkpoint, fingerprint
 from millrace.plans.storage import matching_paths, read_text, write_text
 
 _FIGURES = "model bigint, slot bigint, whole bigint, real double"
@@ -33,7 +33,9 @@ _FIGURES = "model bigint, slot bigint, whole bigint, real double"
 log = logging.getLogger(__name__)
 
 
-def with_nearest(rows: DataFrame, centres: np.ndarray, vector: ColumnOrName = "vector") -> DataFrame:
+def with_nearest(
+    rows: DataFrame, centres: np.ndarray, vector: ColumnOrName = "vector"
+) -> DataFrame:
     """Add the nearest centre's ``cluster_id``, the lowest on a tie, and ``squared_distance``."""
 
     @F.arrow_udf("cluster_id int, squared_distance double")
@@ -93,7 +95,8 @@ def fit_each(
 ) -> dict[int, Model]:
     """Fit a model per value of the ``model`` column, all in the same passes over the points."""
     with _cached_blocks(points, next(iter(starts.values()))) as measure:
-        return lloyd.iterate({name: Model.at(start) for name, start in starts.items()}, measure, rule)
+        models = {name: Model.at(start) for name, start in starts.items()}
+        return lloyd.iterate(models, measure, rule)
 
 
 def model_table(spark: SparkSession, model: Model) -> DataFrame:
@@ -155,16 +158,17 @@ def _resume(
 def _cached_blocks(points: DataFrame, like: np.ndarray) -> Iterator[Measure]:
     """Cache the points as packed matrices, which reach NumPy without conversion in every pass.
 
-    The cache keeps its lineage, so blocks that are lost with an executor are rebuilt.
+    Blocks that are lost with an executor are read again from the checkpoint.
     """
     typed = points.selectExpr(
         "bigint(model)",
         f"CAST(vector AS array<{_sql_type(like)}>)",
         "bigint(weight)" if "weight" in points.columns else "1L",
     )
-    blocks = typed.mapInArrow(_pack, "model bigint, vectors binary, weights binary").persist()
+    blocks = checkpoint(typed.mapInArrow(_pack, "model bigint, vectors binary, weights binary"))
+    tasks = blocks.rdd.getNumPartitions()
     try:
-        yield partial(_measure, blocks, blocks.rdd.getNumPartitions())
+        yield partial(_measure, blocks.persist(), tasks)
     finally:
         blocks.unpersist()
 
@@ -186,7 +190,8 @@ def _measure(blocks: DataFrame, tasks: int, models: Mapping[int, np.ndarray]) ->
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in filter(len, batches):
-        vectors, weights = batch[1].flatten().to_numpy().reshape(len(batch), -1), batch[2].to_numpy()
+        vectors = batch[1].flatten().to_numpy().reshape(len(batch), -1)
+        weights = batch[2].to_numpy()
         blocks = [
             {"model": name, "vectors": vectors[rows].tobytes(), "weights": weights[rows].tobytes()}
             for name, rows in _rows_of_each(batch[0].to_numpy())

@@ -99,6 +99,8 @@ class StopRule:
         if model.iterations == 0:
             return False
         shift = model.shift
+        if math.isnan(shift):
+            raise ValueError("k-means cannot converge on points that are not finite")
         return (
             shift == 0
             or shift < self.shift_below
@@ -181,7 +183,11 @@ def iterate(
 
 def measure_block(points: np.ndarray, weights: np.ndarray) -> Measure:
     """A ``measure`` for points that fit in memory."""
-    return lambda models: {group: tally(points, weights, centres) for group, centres in models.items()}
+
+    def measure(models: Mapping[int, np.ndarray]) -> dict[int, Tally]:
+        return {name: tally(points, weights, centres) for name, centres in models.items()}
+
+    return measure
 
 
 def _squared_distances(first: np.ndarray, second: np.ndarray) -> np.ndarray:

@@ -68,7 +68,9 @@ def scan(
     """
     running = running or {}
     if not by:
-        return scan_in_blocks(rows, order, by, position, running, distinct=distinct, few_series=True)
+        return scan_in_blocks(
+            rows, order, by, position, running, distinct=distinct, few_series=True
+        )
     hot = find_hot_keys(rows if sized_by is None else sized_by, by)
     short, long = hot.split(rows) if hot else (rows, None)
     if distinct:
@@ -96,14 +98,7 @@ def scan_in_blocks(
     The table of carries has at most one row per block plus one per series. It is broadcast when
     the caller has bounded the number of series and says so with ``few_series``.
     """
-    if distinct:
-        ranges = without_hot_copies(rows).repartitionByRange(*by, *order).distinct()
-    else:
-        ranges = rows.repartitionByRange(*by, *order)
-    ids = {"_block": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    # The checkpoint pins the sampled range bounds and the row ids, so that every later pass and
-    # every retried task sees the same blocks.
-    blocks = checkpoint(ranges.sortWithinPartitions(*by, *order).withColumns(ids))
+    blocks = _sorted_blocks(rows, [*by, *order], distinct)
     # A struct joins null series keys like any others.
     scanned = blocks.withColumn("_piece", F.struct(*by, "_block") if by else F.col("_block"))
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -123,7 +118,8 @@ def scan_in_blocks(
             scanned = scanned.repartitionById(max(1, blocks.rdd.getNumPartitions()), "_block")
         inside = total.over(Window.partitionBy("_block", *by).orderBy(*order))
         scanned = scanned.withColumn(name, inside).join(carries, "_piece")
-        scanned = scanned.withColumn(name, total.combine(F.col("_carry"), F.col(name))).drop("_carry")
+        combined = total.combine(F.col("_carry"), F.col(name))
+        scanned = scanned.withColumn(name, combined).drop("_carry")
     return scanned.drop("_piece", "_block", "_row")
 
 
@@ -172,6 +168,21 @@ def weighted_medians(bins: DataFrame, by: Sequence[str], value: str) -> DataFram
     return medians.unionByName(middles.groupBy(*by).agg(F.avg(value).alias("median")))
 
 
+def _sorted_blocks(rows: DataFrame, order: Sequence[ColumnOrName], distinct: bool) -> DataFrame:
+    """Sorted ranges of the rows, numbered by ``_block``; ``_row`` counts on inside each.
+
+    The checkpoint pins the sampled range bounds and the row ids, so that every later pass and
+    every retried task sees the same blocks.
+    """
+    ranges = (without_hot_copies(rows) if distinct else rows).repartitionByRange(*order)
+    ranges = ranges.withColumn("_block", F.spark_partition_id())
+    ordered = (ranges.distinct() if distinct else ranges).sortWithinPartitions(*order)
+    # Copies share a range, so Spark has no need to shuffle again; it would undo the order.
+    row = """if(_block = spark_partition_id(), monotonically_increasing_id(),
+                raise_error('a distinct scan must be ordered by plain columns')) AS _row"""
+    return checkpoint(ordered.selectExpr("*", row))
+
+
 def _scan_in_windows(
     rows: DataFrame,
     order: Sequence[ColumnOrName],

@@ -84,7 +84,8 @@ def learn_palettes(pixels: DataFrame, spec: PaletteSpec = PaletteSpec()) -> Data
 
 def palette_colours(palettes: DataFrame) -> DataFrame:
     """Palettes as one row per colour, with ``cluster_id, red, green, blue`` for ``centres``."""
-    numbered = palettes.selectExpr("*", "explode(sequence(0, int(size(centres) / 3) - 1)) AS cluster_id")
+    cluster_id = "explode(sequence(0, int(size(centres) / 3) - 1)) AS cluster_id"
+    numbered = palettes.selectExpr("*", cluster_id)
     channels = (f"centres[3 * cluster_id + {axis}] AS {name}" for axis, name in enumerate(RGB))
     return numbered.selectExpr("image_id", "cluster_id", *channels, "rounds", "snr")
 
@@ -153,7 +154,8 @@ def _per_image(
     def apply(image_id: int, places: np.ndarray, argb: np.ndarray) -> list[tuple]:
         return function(image_id, argb[np.unique(places, return_index=True)[1]])
 
-    placed = pixels.selectExpr("image_id", "shiftleft(bigint(x), 32) + (y + 2147483648) AS place", "argb")
+    place = "shiftleft(bigint(x), 32) + (y + 2147483648) AS place"
+    placed = pixels.selectExpr("image_id", place, "argb")
     return map_groups(placed, "image_id", apply, schema)
 
 

@@ -32,7 +32,9 @@ def winners(posts: DataFrame) -> DataFrame:
 def merge_feeds(posts: DataFrame) -> DataFrame:
     """:func:`winners` with ``n_feeds``, the number of feeds that carry the text."""
     per_feed = posts.groupBy("text", "feed").agg(F.expr(f"max({_CLAIM}) AS claim"))
-    claims = per_feed.groupBy("text").agg(F.expr("max(claim) AS claim"), F.expr("count(*) AS n_feeds"))
+    claims = per_feed.groupBy("text").agg(
+        F.max("claim").alias("claim"), F.count("*").alias("n_feeds")
+    )
     return claims.select("text", "claim.feed", "claim.retweets", "n_feeds")
 
 

@@ -76,7 +76,10 @@ def encoded_sizes(texts: DataFrame, key: str, by: str) -> DataFrame:
     return (
         join_lookup(counts, lengths, ["_group", "symbol"], "left")
         .groupBy(key, by)
-        .agg(F.expr("coalesce(sum(n), 0) AS n_symbols"), F.expr("coalesce(sum(n * bits), 0) AS n_bits"))
+        .agg(
+            F.expr("coalesce(sum(n), 0) AS n_symbols"),
+            F.expr("coalesce(sum(n * bits), 0) AS n_bits"),
+        )
         .withColumn("bits_per_symbol", F.try_divide("n_bits", "n_symbols"))
     )
 

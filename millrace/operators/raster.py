@@ -40,8 +40,9 @@ class Tiling:
         """One row per tile. Repeated pixels collapse before the shuffle."""
         reach = 2 * self.halo
         for axis in "xy":
-            tiles = f"sequence(floor({axis} / {self.side}), floor(({axis} + {reach}L) / {self.side}))"
-            pixels = pixels.selectExpr("*", f"explode({tiles}) AS tile_{axis}")
+            first = f"floor({axis} / {self.side})"
+            last = f"floor(({axis} + {reach}L) / {self.side})"
+            pixels = pixels.selectExpr("*", f"explode(sequence({first}, {last})) AS tile_{axis}")
         column, row = (f"({axis} - tile_{axis} * {self.side} + {reach})" for axis in "xy")
         cell = f"shiftleft({row} * {self.window} + {column}, 32) | (argb & 4294967295)"
         return pixels.groupBy("image_id", "tile_x", "tile_y").agg(

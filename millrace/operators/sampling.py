@@ -15,6 +15,7 @@ from millrace.errors import InputError
 from millrace.functions.columns import ColumnOrName
 from millrace.operators.ordering import top_ranked
 from millrace.plans.lineage import checkpoint
+from millrace.plans.partitions import partitions_for
 
 # Rows to shortlist per wanted row, in case some are copies.
 _SHORTLIST_FACTOR = 4
@@ -81,8 +82,8 @@ def sample_per_group(
     members = rows.where(F.col(group).isin(*groups)).distinct()
     # Spark applies only small rank limits early; a large one is first applied to parts of a group.
     if share >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        members = _first(members, luckiest.partitionBy(group, F.pmod(F.hash(*keys), parts)), share)
+        part = F.pmod(F.hash(*keys), partitions_for(rows))
+        members = _first(members, luckiest.partitionBy(group, part), share)
     drawn = _first(members, luckiest, share)
     if strict:
         drawn = checkpoint(drawn)
@@ -94,7 +95,8 @@ def sample_per_group(
 
 
 def _first(rows: DataFrame, window: WindowSpec, n: int) -> DataFrame:
-    return rows.withColumn("_draw", F.row_number().over(window)).where(f"_draw <= {n}").drop("_draw")
+    numbered = rows.withColumn("_draw", F.row_number().over(window))
+    return numbered.where(f"_draw <= {n}").drop("_draw")
 
 
 def _luck(keys: Sequence[ColumnOrName], seed: int) -> Column:

@@ -51,11 +51,13 @@ def union_by_key(
 ) -> DataFrame:
     """One row per key: from the last table that has the key, its first row in ``order``."""
     ranked = (table.withColumn("_rank", F.lit(-place)) for place, table in enumerate(tables))
-    return first_per_key(reduce(DataFrame.unionByName, ranked), keys, ["_rank", *order]).drop("_rank")
+    together = reduce(DataFrame.unionByName, ranked)
+    return first_per_key(together, keys, ["_rank", *order]).drop("_rank")
 
 
 def _membership(first: DataFrame, second: DataFrame) -> DataFrame:
-    both = first.selectExpr("*", "true AS _side").unionByName(second.selectExpr("*", "false AS _side"))
+    both = first.withColumn("_side", F.lit(True))
+    both = both.unionByName(second.withColumn("_side", F.lit(False)))
     return both.groupBy(*first.columns).agg(
         F.expr("bool_or(_side) AS _first"), F.expr("bool_or(NOT _side) AS _second")
     )

@@ -100,7 +100,8 @@ def quad_rollup(bodies: DataFrame, full_depth: int = 3, max_depth: int = 8) -> D
     quadrants = (
         leaves.unionByName(empty, allowMissingColumns=True)
         .selectExpr("*", f"explode(sequence(0, {max_depth})) AS depth")
-        .withColumns({a: F.expr(f"shiftright({a}, {max_depth} - depth)") for a in ("cell_x", "cell_y")})
+        .withColumn("cell_x", F.expr(f"shiftright(cell_x, {max_depth} - depth)"))
+        .withColumn("cell_y", F.expr(f"shiftright(cell_y, {max_depth} - depth)"))
     )
 
     def child(right: int, down: int) -> str:
@@ -155,14 +156,11 @@ def _with_cells(bodies: DataFrame, side: int, *figures: str) -> DataFrame:
     if side < 1:
         raise ValueError("a grid has at least one cell per side")
     frames = snapshot_summaries(bodies).select("snapshot_id", "min_x", "min_y", "size", *figures)
-    return join_lookup(bodies, frames, ["snapshot_id"]).selectExpr(
-        "*",
-        *(
-            f"""if(size = 0, 0, int(least(floor({side} * ({axis} - min_{axis}) / size), {side - 1})))
-                AS cell_{axis}"""
-            for axis in "xy"
-        ),
-    )
+    located = join_lookup(bodies, frames, ["snapshot_id"])
+    for axis in "xy":
+        cell = f"int(least(floor({side} * ({axis} - min_{axis}) / size), {side - 1}))"
+        located = located.selectExpr("*", f"if(size = 0, 0, {cell}) AS cell_{axis}")
+    return located
 
 
 def _every_cell(snapshots: DataFrame, side: int, step: int = 1) -> DataFrame:

@@ -114,8 +114,8 @@ def outscored_acceptances(postings: DataFrame) -> DataFrame:
 def audit_links(postings: DataFrame) -> DataFrame:
     """``id, problem`` for the postings that a question-answer join would lose or mislink."""
     bad_accepted = "accepts_one AND accepted_score IS NULL"
-    suspects = _thread_links(postings).where(f"NOT is_question OR top_score IS NULL OR {bad_accepted}")
-    suspects = checkpoint(suspects)
+    is_suspect = f"NOT is_question OR top_score IS NULL OR ({bad_accepted})"
+    suspects = checkpoint(_thread_links(postings).where(is_suspect))
     of_questions = suspects.where("is_question").selectExpr(
         "question_id AS id",
         f"""explode(array_compact(array(if(top_score IS NULL, 'unanswered', NULL),
@@ -137,7 +137,7 @@ def audit_links(postings: DataFrame) -> DataFrame:
 
 def thread_pages(postings: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Each answered question's answers by ascending id, nested in pages; repeats count once."""
-    replies = answers(postings).selectExpr("question_id", "answer_id AS id", "answer_score AS score")
+    replies = answers(postings).withColumnsRenamed({"answer_id": "id", "answer_score": "score"})
     heads = _distinct_questions(postings)
     hot = find_hot_keys(replies, ["question_id"])
     if hot is None:

@@ -11,15 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-_BATCH_BYTES = 4 << 20
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition evenly, or by ``keys``, for work that is heavy for its size.
+from millrace.plans.partitions import spread
 
-    Adaptive execution merges partitions by their bytes, and would leave such work to few cores.
-    """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+_BATCH_BYTES = 4 << 20
 
 
 def map_rows(

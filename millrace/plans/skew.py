@@ -92,7 +92,8 @@ def join_skewed(
     hot = find_hot_keys(left, keys)
     if hot is None:
         return left.join(right, list(keys), how)
-    (left, hot_left), (right, partners) = hot.split(left), hot.split(_typed_like(right, left, keys))
+    right, partners = hot.split(_typed_like(right, left, keys))
+    left, hot_left = hot.split(left)
     spread = hot_left.join(broadcast_if_small(partners), list(keys), how)
     return left.join(right, list(keys), how).unionByName(spread)
 
@@ -102,7 +103,8 @@ def join_skewed_both(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
     hot = find_hot_keys(right, keys)
     if hot is None:
         return join_skewed(left, right, keys)
-    (right, hot_right), (left, partners) = hot.split(right), hot.split(_typed_like(left, right, keys))
+    left, partners = hot.split(_typed_like(left, right, keys))
+    right, hot_right = hot.split(right)
     spread = hot_right.join(broadcast_if_small(partners), list(keys))
     return join_skewed(left, right, keys).unionByName(spread)
 

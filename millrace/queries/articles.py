@@ -38,7 +38,8 @@ def read_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_by_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """The articles that hold the searched term in any case, and whether they spell it exactly."""
-    found = parsed_articles(spark, data_dir).where(has_token("text", SEARCHED_TERM, ignore_case=True))
+    in_any_case = has_token("text", SEARCHED_TERM, ignore_case=True)
+    found = parsed_articles(spark, data_dir).where(in_any_case)
     return found.select("line_no", "title", has_token("text", SEARCHED_TERM).alias("exact_case"))
 
 

@@ -17,7 +17,8 @@ articles AS (
 
 _MENTIONS = f"""{TERM_LIST}, {ARTICLES},
 pieces AS (
-    SELECT DISTINCT * FROM (SELECT line_no, unnest(string_split(text, ' ')) AS piece FROM articles)),
+    SELECT DISTINCT *
+    FROM (SELECT line_no, unnest(string_split(text, ' ')) AS piece FROM articles)),
 mentions AS (SELECT term, line_no FROM pieces JOIN terms ON piece = term),
 counts AS (
     SELECT term, term_index, count(line_no) AS articles

@@ -57,7 +57,8 @@ def cluster_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def thread_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of the clusters that the stored questions form from random starts."""
     scored = checkpoint(_scored(spark, data_dir))
-    bins, start = question_clusters.score_histogram(scored), question_clusters.random_centres(scored)
+    bins = question_clusters.score_histogram(scored)
+    start = question_clusters.random_centres(scored)
     model = kmeans.fit_histogram(bins, start, question_clusters.STOP_RULE)
     return question_clusters.profile_clusters(bins, QuestionModel(model.centres))
 
@@ -76,7 +77,8 @@ def thread_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def thread_clusters_sampled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole job on a tenth of the threads, with clusters that mix subjects."""
-    return jobs.cluster_thread_sample(export_lines(spark, data_dir), scratch_path(spark, "clusters"))
+    output = scratch_path(spark, "clusters")
+    return jobs.cluster_thread_sample(export_lines(spark, data_dir), output)
 
 
 def vector_distance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,9 @@ _GAP = "pow(x - centre_x, 2) + pow(y - centre_y, 2)"
 
 # Each step of the recursion holds all centres after one more iteration.
 _TRAINED = f"""{SCORED},
-points AS (SELECT 50000 * term_index AS x, best_score::BIGINT AS y, count(*) AS n FROM scored GROUP BY ALL),
+points AS (
+    SELECT 50000 * term_index AS x, best_score::BIGINT AS y, count(*) AS n
+    FROM scored GROUP BY ALL),
 steps AS (
     SELECT (3 * term_index + unnest([0, 1, 2]))::INT AS cluster_id, 50000 * term_index AS centre_x,
            unnest([0, 10, 100])::BIGINT AS centre_y, 0 AS rounds, 'inf'::DOUBLE AS last_shift
@@ -69,7 +71,7 @@ SELECT cluster_id, term, 100 * n / questions AS percent, questions, median_score
 FROM clusters JOIN dominant USING (cluster_id)
 """
 
-_SQUARED_DISTANCE = "list_sum(list_transform(list_zip(vector, centre), lambda p: pow(p[1] - p[2], 2)))"
+_SQUARED_DISTANCE = "list_sum([pow(pair[1] - pair[2], 2) FOR pair IN list_zip(vector, centre)])"
 
 _VECTORS = """
 vectors AS (
@@ -81,7 +83,8 @@ vectors AS (
 
 _ASSIGNED = f"""{_VECTORS},
 centres AS (
-    SELECT i::INT AS cluster_id, vector AS centre FROM range(32) t(i) JOIN vectors ON place = i * (n // 32)),
+    SELECT i::INT AS cluster_id, vector AS centre
+    FROM range(32) t(i) JOIN vectors ON place = i * (n // 32)),
 assigned AS (
     SELECT vec_id, vector, cluster_id, {_SQUARED_DISTANCE} AS squared_distance
     FROM vectors JOIN centres ON true
@@ -103,7 +106,8 @@ moved AS (
 DISTANCES_TO_FIRST_OF_LABEL = f"""
 WITH {_VECTORS}
 SELECT vec_id, label, {_SQUARED_DISTANCE} AS squared_distance, sqrt(squared_distance) AS distance
-FROM vectors JOIN (SELECT label, arg_min(vector, vec_id) AS centre FROM vectors GROUP BY 1) USING (label)
+FROM vectors
+JOIN (SELECT label, arg_min(vector, vec_id) AS centre FROM vectors GROUP BY 1) USING (label)
 """
 
 NEAREST_CENTRES = f"""

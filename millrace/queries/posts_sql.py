@@ -5,7 +5,8 @@ from millrace.defaults import FIRST_KEYWORDS, KEYWORDS, SECOND_KEYWORDS
 _POSTS = r"""
 elements AS (
     SELECT page_id, feed, unnest(items) AS item, unnest(range(len(items)))::INT AS pos
-    FROM (SELECT *, json_extract(if(json_valid(body), body, '[]'), '$[*]') AS items FROM feed_pages)),
+    FROM (SELECT *, json_extract(if(json_valid(body), body, '[]'), '$[*]') AS items
+          FROM feed_pages)),
 counted AS (
     SELECT *, if(coalesce(json_type(item, '$.retweets'), 'NULL') = 'NULL',
                  json_extract(item, '$.retweet_count'), json_extract(item, '$.retweets')) AS given
@@ -13,7 +14,7 @@ counted AS (
 posts AS (
     SELECT * FROM (
         SELECT page_id, pos, feed, json_extract_string(item, '$.text') AS text,
-               try_cast(trunc(try_cast(json_extract_string(given, '$') AS DOUBLE)) AS INT) AS retweets
+               try_cast(trunc(try_cast(given ->> '$' AS DOUBLE)) AS INT) AS retweets
         FROM counted
         WHERE json_type(given) IN ('BIGINT', 'UBIGINT', 'DOUBLE')
            OR regexp_full_match(json_extract_string(given, '$'), '[+-]?[0-9]+(\.[0-9]+)?'))
@@ -53,7 +54,8 @@ SELECT * FROM posts WHERE text NOT IN (SELECT text FROM posts JOIN busiest USING
 
 TOP_POST_PER_FEED = f"""
 WITH {_POSTS},
-placed AS (SELECT *, row_number() OVER (ORDER BY retweets DESC, text, page_id, pos) AS place FROM posts)
+placed AS (
+    SELECT *, row_number() OVER (ORDER BY retweets DESC, text, page_id, pos) AS place FROM posts)
 SELECT feed, page_id, pos, text, retweets, place = 1 AS overall
 FROM placed QUALIFY place = min(place) OVER (PARTITION BY feed)
 """

@@ -46,19 +46,23 @@ cells AS (
     FROM (SELECT *, unnest(range(1 << (2 * depth))) AS i
           FROM (SELECT snapshot_id, unnest(range(4)) AS depth FROM boxes))
     UNION ALL
-    SELECT snapshot_id, depth + 1, 2 * cell_x + unnest([0, 0, 1, 1]), 2 * cell_y + unnest([0, 1, 0, 1])
+    SELECT snapshot_id, depth + 1, 2 * cell_x + unnest([0, 0, 1, 1]),
+           2 * cell_y + unnest([0, 1, 0, 1])
     FROM filled WHERE depth BETWEEN 3 AND 7 AND n >= 2)
 SELECT snapshot_id, depth, cell_x, cell_y, coalesce(n, 0) AS n_bodies, coalesce(m, 0) AS mass,
        if(m > 0, mx / m, min_x + (cell_x + 0.5) * size / (1 << depth)) AS mass_x,
        if(m > 0, my / m, min_y + (cell_y + 0.5) * size / (1 << depth)) AS mass_y
-FROM cells JOIN boxes USING (snapshot_id) LEFT JOIN filled USING (snapshot_id, depth, cell_x, cell_y)
+FROM cells JOIN boxes USING (snapshot_id)
+LEFT JOIN filled USING (snapshot_id, depth, cell_x, cell_y)
 """
 
 GRID_CELLS = f"""
 SELECT snapshot_id, cell_x, cell_y, n_bodies, mass FROM ({QUADTREE_CELLS}) WHERE depth = 3
 """
 
-OUTLIER_VERDICTS = f"WITH {_JUDGED} SELECT body_id, snapshot_id, cell_x, cell_y, outlier FROM judged"
+OUTLIER_VERDICTS = f"""
+WITH {_JUDGED} SELECT body_id, snapshot_id, cell_x, cell_y, outlier FROM judged
+"""
 
 REMAINING_BODIES = f"""
 WITH {_JUDGED} SELECT body_id, snapshot_id, mass, x, y, xspeed, yspeed FROM judged WHERE NOT outlier

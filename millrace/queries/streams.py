@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.plans.partitions import partitions_for
 from millrace.plans.storage import scratch_path
 from millrace.sources.tables import read_table
 from millrace.sources.wide_csv import read_header
@@ -60,4 +62,5 @@ def stream_cohort_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfill(rows: DataFrame, make_job: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
     output = scratch_path(rows.sparkSession, "stream")
-    return make_job(replay(rows, f"{output}/inbox"), output).catch_up()
+    job = make_job(replay(rows, f"{output}/inbox"), output)
+    return replace(job, partitions=job.partitions or partitions_for(rows)).catch_up()

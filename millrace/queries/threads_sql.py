@@ -38,20 +38,21 @@ FROM postings WHERE posting_type = 1
 """
 
 QUESTIONS_AND_ANSWERS = """
-SELECT if(posting_type = 1, 'question', 'answer') AS kind, id, accepted_answer, parent_id, score, tag
+SELECT if(posting_type = 1, 'question', 'answer') AS kind, * EXCLUDE (posting_type)
 FROM postings WHERE posting_type = 1 OR (posting_type = 2 AND parent_id IS NOT NULL)
 """
 
 QUESTION_ANSWER_PAIRS = """
 SELECT q.id AS question_id, a.id AS answer_id, q.score AS question_score, a.score AS answer_score,
        q.tag, q.accepted_answer
-FROM postings q JOIN postings a ON a.parent_id = q.id WHERE q.posting_type = 1 AND a.posting_type = 2
+FROM postings q JOIN postings a ON a.parent_id = q.id
+WHERE q.posting_type = 1 AND a.posting_type = 2
 """
 
 THREAD_PAGES = f"""
 WITH {_THREADS},
 paged AS (
-    SELECT *, ((row_number() OVER (PARTITION BY parent_id ORDER BY id) - 1) // 1000)::INT AS page_no,
+    SELECT *, (row_number() OVER (PARTITION BY parent_id ORDER BY id) - 1)::INT // 1000 AS page_no,
            count(*) OVER (PARTITION BY parent_id) AS n_answers
     FROM a)
 SELECT q.id AS question_id, page_no, q.score AS question_score, q.tag, n_answers,

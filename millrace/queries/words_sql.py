@@ -43,7 +43,8 @@ FROM (SELECT line_no, {_TITLE_SIGNATURE} AS signature FROM articles)
 
 ANAGRAM_GROUPS = f"""
 WITH {ARTICLES},
-vocabulary AS (SELECT word FROM word_list UNION SELECT unnest(string_split(text, ' ')) FROM articles)
+vocabulary AS (
+    SELECT word FROM word_list UNION SELECT unnest(string_split(text, ' ')) FROM articles)
 SELECT {_signature("lower(word)")} AS signature, list(word ORDER BY word) AS words,
        count(*)::INT AS n_words
 FROM vocabulary WHERE word != '' GROUP BY 1
@@ -52,7 +53,8 @@ FROM vocabulary WHERE word != '' GROUP BY 1
 ANAGRAMS_OF_TITLE_WORDS = f"""
 WITH {ARTICLES}, {_WORDS},
 probes AS (SELECT line_no, unnest(string_split(title, ' ')) AS probe FROM articles)
-SELECT DISTINCT line_no, probe, word FROM probes JOIN words ON {_signature("lower(probe)")} = signature
+SELECT DISTINCT line_no, probe, word
+FROM probes JOIN words ON {_signature("lower(probe)")} = signature
 """
 
 WORDS_IN_TITLES = f"WITH {_CONTAINED} SELECT * FROM contained"
@@ -61,5 +63,5 @@ TWO_WORD_ANAGRAMS = f"""
 WITH {_CONTAINED}
 SELECT title, '' AS first_word, '' AS second_word FROM titles WHERE offer = ''
 UNION ALL SELECT title, word, '' FROM contained WHERE remainder = ''
-UNION ALL SELECT title, contained.word, words.word FROM contained JOIN words ON remainder = signature
+UNION ALL SELECT title, c.word, w.word FROM contained c JOIN words w ON remainder = signature
 """

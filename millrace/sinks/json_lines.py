@@ -11,7 +11,8 @@ _EXPORT_SCHEMA = f"user string, text string, retweets {_COUNT_TYPE}"
 
 def write_posts(posts: DataFrame, folder: str) -> None:
     """Write one object per post, with the members ``user``, ``text`` and ``retweets``."""
-    export = posts.selectExpr("feed AS user", "text", f"CAST(retweets AS {_COUNT_TYPE}) AS retweets")
+    count = f"CAST(retweets AS {_COUNT_TYPE}) AS retweets"
+    export = posts.selectExpr("feed AS user", "text", count)
     export.write.json(folder, mode="overwrite")
 
 

@@ -64,7 +64,7 @@ class KeyedTable:
         self._commit(rows, self._next(version), _SNAPSHOT)
 
     def upsert(self, rows: DataFrame, version: int | None = None) -> None:
-        """Insert or replace rows, at most one per key. A true ``_deleted`` column removes the key."""
+        """Insert or replace rows, at most one per key. A true ``_deleted`` removes the key."""
         version, live = self._next(version), self._live()
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))

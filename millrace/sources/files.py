@@ -52,7 +52,8 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_image_files(spark: SparkSession, path: str) -> DataFrame:
     """A folder of picture files."""
-    return _whole_files(spark, path, "file_id").selectExpr("file_id", "content AS file_bytes", "path")
+    files = _whole_files(spark, path, "file_id")
+    return files.selectExpr("file_id", "content AS file_bytes", "path")
 
 
 def read_grid_files(spark: SparkSession, path: str) -> DataFrame:

@@ -38,7 +38,9 @@ def require_clean(parsed: DataFrame) -> None:
         raise InputError(f"{known.pop('problem')}: {known!r:.{_SHOWN_CHARACTERS}}")
 
 
-def screen(parsed: DataFrame, folder: str, strict: bool = False, mode: str = "overwrite") -> DataFrame:
+def screen(
+    parsed: DataFrame, folder: str, strict: bool = False, mode: str = "overwrite"
+) -> DataFrame:
     """Store good and unusable rows apart in one pass, and return the stored good ones.
 
     They go to ``verdict=accepted`` and ``verdict=quarantined`` in ``folder``. In strict mode an

@@ -47,7 +47,8 @@ def discriminants(edits: DataFrame, output: str) -> StreamJob:
         .groupBy("session_id")
         .agg(*latest)
         .withColumns({name: typed_number(f"{name}.field_value") for name in NUMBER_FIELDS})
-        .selectExpr("*", "b * b - 4 * a * c AS delta", "isnan(a) OR isnan(b) OR isnan(c) AS has_error")
+        .withColumn("delta", F.expr("b * b - 4 * a * c"))
+        .withColumn("has_error", F.expr("isnan(a) OR isnan(b) OR isnan(c)"))
     )
     return upsert_job(numbers, ["session_id"], output)
 
@@ -59,7 +60,8 @@ def corrected_changes(edits: DataFrame, output: str) -> StreamJob:
     so all events are kept. A batch rescans each of its fields from its earliest new event on.
     """
     events = BatchLog(edits.sparkSession, f"{output}/events", _EVENT_SCHEMA)
-    changes = KeyedTable(edits.sparkSession, f"{output}/result", _EVENT_SCHEMA, ["session_id", "seq"])
+    keys = ["session_id", "seq"]
+    changes = KeyedTable(edits.sparkSession, f"{output}/result", _EVENT_SCHEMA, keys)
 
     def correct(batch: DataFrame, batch_id: int) -> None:
         arrived = events.append(batch, batch_id).selectExpr("*", "true AS is_new")
@@ -78,7 +80,7 @@ def corrected_changes(edits: DataFrame, output: str) -> StreamJob:
         changes.upsert(touched.selectExpr(*_EVENT, f"NOT {_IS_CHANGE} AS {DELETED}"), batch_id)
 
     writer = each_batch(edits.select(*_EVENT), "append", output, changes, correct)
-    return StreamJob([writer], changes.read)
+    return StreamJob(edits.sparkSession, [writer], changes.read)
 
 
 def changes_as_they_arrive(edits: DataFrame, output: str) -> StreamJob:
@@ -96,12 +98,13 @@ def changes_as_they_arrive(edits: DataFrame, output: str) -> StreamJob:
         arrivals = batch.unionByName(carried, allowMissingColumns=True)
         order, previous = ["received_at", "seq"], _previous(_EDIT)
         compared = scan(arrivals, order, _FIELD, running=previous, distinct=True, sized_by=batch)
-        fresh = compared.where("received_at IS NOT NULL AND (previous IS NULL OR seq > previous.seq)")
+        fresh = compared.where("received_at IS NOT NULL AND (seq <= previous.seq) IS NOT TRUE")
         changes.append(fresh.where(_IS_CHANGE).select(*_EVENT), batch_id)
         latest = arrivals.groupBy(*_FIELD).agg(F.expr(f"max({_EDIT}) AS edit"))
         newest.upsert(latest.select(*_FIELD, "edit.*"), batch_id)
 
-    return StreamJob([each_batch(edits, "append", output, newest, emit)], changes.read)
+    writer = each_batch(edits, "append", output, newest, emit)
+    return StreamJob(edits.sparkSession, [writer], changes.read)
 
 
 def _previous(edit: str) -> dict[str, Running]:

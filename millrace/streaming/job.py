@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from millrace.plans.partitions import SHUFFLE_PARTITIONS
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.quarantine import rejected
 
 _POLL_SECONDS = 1
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """The streaming queries of a job, and a way to read its stored result at any time."""
+    """The streaming queries of a job, and a way to read its stored result at any time.
 
+    Spark fixes the number of state ``partitions`` when a job first runs; by default it is the
+    session's number of shuffle partitions.
+    """
+
+    spark: SparkSession
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
+    partitions: int | None = None
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the result."""
@@ -34,13 +43,23 @@ class StreamJob:
         running = []
         try:
             for writer in self.writers:
-                running.append(writer.trigger(**trigger).start())
+                running.append(self._start(writer.trigger(**trigger)))
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             for query in running:
                 query.stop()
 
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """A query copies the session's settings as it starts, so they are changed only briefly."""
+        with _STARTING:
+            usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
+            self.spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or usual)
+            try:
+                return writer.start()
+            finally:
+                self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
+
 
 def each_batch(
     stream: DataFrame,
@@ -69,7 +88,8 @@ def upsert_job(aggregated: DataFrame, keys: Sequence[str], output: str) -> Strea
     """Upsert the rows of a streaming aggregation that each batch changes into ``result``."""
     schema = aggregated.schema.toNullable().toDDL()
     table = KeyedTable(aggregated.sparkSession, f"{output}/result", schema, keys)
-    return StreamJob([each_batch(aggregated, "update", output, table, table.upsert)], table.read)
+    writer = each_batch(aggregated, "update", output, table, table.upsert)
+    return StreamJob(table.spark, [writer], table.read)
 
 
 def quarantine(parsed: DataFrame, output: str) -> DataStreamWriter:

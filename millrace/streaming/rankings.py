@@ -31,8 +31,8 @@ def term_ranking(lines: DataFrame, output: str, *, terms: Sequence[str] = TERMS)
     def publish(totals: DataFrame, batch_id: int) -> None:
         ranking.replace(rank_terms(totals, terms), batch_id)
 
-    writer = each_batch(counts, "complete", output, ranking, publish)
-    return StreamJob([writer, quarantine(parsed, output)], ranking.read)
+    writers = [each_batch(counts, "complete", output, ranking, publish), quarantine(parsed, output)]
+    return StreamJob(lines.sparkSession, writers, ranking.read)
 
 
 def best_answer_scores(postings: DataFrame, output: str) -> StreamJob:
@@ -66,8 +66,9 @@ def trending_posts(
         winners.upsert(changed)
         leaders.replace(top_ranked(winners.read(), most_shared_first(), top), batch_id)
 
-    writer = each_batch(winners_about(accepted(parsed), keywords), "update", output, leaders, publish)
-    return StreamJob([writer, quarantine(parsed, output)], leaders.read)
+    claims = winners_about(accepted(parsed), keywords)
+    writers = [each_batch(claims, "update", output, leaders, publish), quarantine(parsed, output)]
+    return StreamJob(pages.sparkSession, writers, leaders.read)
 
 
 def cohort_means(lines: DataFrame, output: str, *, header: Header) -> StreamJob:
@@ -77,4 +78,6 @@ def cohort_means(lines: DataFrame, output: str, *, header: Header) -> StreamJob:
     schema = cohorts.RECORD.toNullable().toDDL()
     means = KeyedTable(lines.sparkSession, f"{output}/result", schema, list(cohorts.LABELS))
     writer = each_batch(cohorts.cohort_means(summary), "complete", output, means, means.replace)
-    return StreamJob([writer, quarantine(parsed.drop("cells"), output)], means.read)
+    writers = [writer, quarantine(parsed.drop("cells"), output)]
+    # Tasks reduce their lines to a dozen cohorts, which is all the state there is.
+    return StreamJob(lines.sparkSession, writers, means.read, partitions=1)

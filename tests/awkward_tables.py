@@ -60,10 +60,10 @@ def article_lines(dice):
             article("", ""),
             article("", "Scala"),
             article("  ", ")("),
-            article("Linux rulez", "Java\tPHP Ruby CSS Perl\nScala"),
+            article("Linux rulez", "Java\tPHP Ruby\u00a0CSS Perl\nScala"),
             article("Java", "only in the title"),
             article("tea  Tea", "Java Java</title><text>Java C++  C#"),
-            article("Été 😀", "😀 é \x00 Groovy"),
+            article("Été 😀", "😀 e\u0301 \x00 Groovy"),
             article("a" * 40 + "the quick brown fox jumps over the lazy dog", "((("),
             article("Revised", "Haskell Clojure"),
             article("Revised", "nothing now"),
@@ -74,7 +74,7 @@ def article_lines(dice):
             "",
             "no marker, Java",
             *[article("ate", "Java eat")] * 20,
-            *(article(dice.choice(["eat tea", "nil", "a", f"T{i}"]), t) for i, t in enumerate(prose)),
+            *(article(dice.choice(["eat tea", "nil", "a", text[:9]]), text) for text in prose),
         ]
     )
 
@@ -104,8 +104,9 @@ def postings(dice):
         *((900 + i, 2, None, 404, 2, None) for i in range(30)),
     ]
     for question in range(100, 220):
-        tag = dice.choice([*TERMS[:6], "Ünknown", "😀", "￮", None])
-        rows.append((question, 1, dice.choice([None, question * 100]), None, dice.randint(-1, 2), tag))
+        tag = dice.choice([*TERMS[:6], "Ünknown", "😀", "\uffee", None])
+        accepted = dice.choice([None, question * 100])
+        rows.append((question, 1, accepted, None, dice.randint(-1, 2), tag))
         for answer in range(question * 100, question * 100 + dice.randrange(4)):
             rows.append((answer, 2, None, question, int(dice.paretovariate(0.7)) - 3, None))
     return rows
@@ -175,7 +176,7 @@ def feed_pages(dice):
         {"text": "no count"},
         {"text": "fallback ios", "retweets": None, "retweet_count": 8},
         {"text": "no fallback ios", "retweets": "many", "retweet_count": 8},
-        {"text": ' "q" \\ \n\r\t  😀 Nexus ', "retweets": 2, "origin": {"text": "web"}},
+        {"text": ' "q" \\ \n\r\t\u2028 😀 Nexus ', "retweets": 2, "origin": {"text": "web"}},
         *({"text": "😀" * n, "retweet_count": 1} for n in (125, 126, 140, 141)),
         *({"text": f"iPhone {i}", "retweets": count} for i, count in enumerate(counts)),
     ]
@@ -188,7 +189,7 @@ def feed_pages(dice):
     texts = ["radios", "radios ", "IPAD", "Galaxy", "android é", "plain", "same iOS", "same iOS"]
     for _ in range(25):
         posts = [{"text": dice.choice(texts), "retweets": dice.randint(0, 3)} for _ in range(5)]
-        pages.append((dice.choice(["a", "B", "é", "😀", "￮"]), json.dumps(posts)))
+        pages.append((dice.choice(["a", "B", "é", "😀", "\uffee"]), json.dumps(posts)))
     return [(page_id, feed, MARCH, body) for page_id, (feed, body) in numbered(pages)]
 
 
@@ -274,29 +275,32 @@ def edges(dice):
     moves = ["Left", "Right", "Up", "Down"]
     rows = [(-5, dice.randrange(60), dice.choice(moves[1:3]), True) for _ in range(15)]
     rows += [(-5, -5, "Left", True), (-5, None, "Up", True), (-5, 70, "left", True)]
-    rows += [(-5, 71, None, True), (-5, 72, "Up", None), (-5, 73, "Up", False), (80, 81, "Up", True)]
+    rows += [(-5, 71, None, True), (-5, 72, "Up", None), (-5, 73, "Up", False)]
+    rows += [(80, 81, "Up", True)]
     rows += [(-5, 74, "Down", True), (-5, 74, "Up", True), (74, None, None, None)]
     for _ in range(170):
-        rows.append((dice.randrange(50), dice.randrange(-5, 60), dice.choice(moves), dice.random() < 0.9))
+        ends = dice.randrange(50), dice.randrange(-5, 60)
+        rows.append((*ends, dice.choice(moves), dice.random() < 0.9))
     return rows + rows[-1:] * 20
 
 
 def field_edits(dice):
-    values = [None, "", "1", "1", " 2 ", "\t2", "68.", ".5", ".", "-", "+1e3", "1e", "NaN", "1d", "x"]
-    values += ["😀" * 126, "y" * 141]
+    values = [None, "", "1", "1", " 2 ", "\t2", "68.", ".5", ".", "-", "+1e3", "1e", "NaN", "1d"]
+    values += ["x", "😀" * 126, "y" * 141]
     rows = []
     for session, length in [(1, 150), *((other, dice.randint(1, 9)) for other in range(2, 30))]:
         for seq in range(-3, 3 * length - 3, 3):
             arrival = MARCH + timedelta(seconds=seq // 9 + dice.choice([0, 0, 0, 4, 30]))
             value = dice.choice(values[:4] if session == 1 else values)
-            rows.append((session, seq, dice.choice(["message", "a", "b", "c", "A"]), value, arrival))
-    rows += [(99, seq, name, v, MARCH) for seq, (name, v) in enumerate(zip("abc", ("1", "-3.", ".5")))]
+            field = dice.choice(["message", "a", "b", "c", "A"])
+            rows.append((session, seq, field, value, arrival))
+    rows += [(99, 1, "a", "1", MARCH), (99, 2, "b", "-3.", MARCH), (99, 3, "c", ".5", MARCH)]
     return rows + rows[::7] + rows[:1] * 20
 
 
 def documents(dice):
     rows = [("abb", None), (None, None), ("", "none"), (None, "none"), ("zzz", "lone")]
-    rows += [("abcdefgh", "even"), ("abccddeeee", "ties"), ("😀￮\x00 \n", "EN"), ("q", "")]
+    rows += [("abcdefgh", "even"), ("abccddeeee", "ties"), ("😀\uffee\x00 \n", "EN"), ("q", "")]
     rows += [("".join(dice.choices("aaaabbc dé", k=40)), "en") for _ in range(30)]
     return [(doc_id, *row) for doc_id, row in numbered(rows + rows[-2:])]
 
@@ -313,6 +317,6 @@ def events(dice):
     rows = []
     for i in range(150):
         moment = dice.choice([None, *(MARCH + timedelta(microseconds=i + d) for d in range(9))])
-        value = dice.choice([None, math.nan, math.inf, *(dice.uniform(-i, i) * i for _ in range(20))])
+        value = dice.choice([None, math.nan, math.inf] + [dice.uniform(-i, i) * i] * 20)
         rows.append((i // 2, moment, dice.choice([None, 1, 1, 1, 2, 2, i]), "view", value))
     return rows + rows[::9] + [(500, MARCH, 3, "view", 8.0)] * 20

@@ -68,7 +68,8 @@ def export_vectors(tables, spread):
             tags.setdefault(post, tag)
         elif kind == 2:
             best[parent] = max(best.get(parent, 0), score)
-    return {q: (spread * TERMS.index(t), best[q]) for q, t in tags.items() if t in TERMS and q in best}
+    known = {post: TERMS.index(tag) for post, tag in tags.items() if tag in TERMS}
+    return {post: (spread * index, best[post]) for post, index in known.items() if post in best}
 
 
 def rasters(tables):
@@ -81,7 +82,7 @@ def rasters(tables):
 
 def pictures(tables):
     """Each readable file as a dictionary from (x, y) to RGBA."""
-    decoded = ((file_id, plain_png.decode(data)) for file_id, data in tables.sql("FROM image_files"))
+    decoded = ((key, plain_png.decode(data)) for key, data in tables.sql("FROM image_files"))
     return {file_id: by_place(rows) for file_id, rows in decoded if rows}
 
 
@@ -147,7 +148,8 @@ def anagrams(phrase, words, max_words):
 
     letters = Counter(phrase.lower().replace(" ", ""))
     known = "".join(letters)
-    spelled = [(word, Counter(word.lower())) for word in words if word and not word.lower().strip(known)]
+    possible = (word for word in words if word and not word.lower().strip(known))
+    spelled = [(word, Counter(word.lower())) for word in possible]
     return list(search(letters, spelled, max_words))
 
 

@@ -5,6 +5,7 @@ from statistics import median
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from millrace.plans.lineage import fingerprint
 from millrace.plans.skew import join_lookup, join_skewed, join_skewed_both
 from millrace.plans.storage import scratch_path, shared_folder
 from millrace.sinks.keyed_table import KeyedTable
-from tests.support import assert_same_rows, table
+from tests.support import assert_same_rows, settings, table
 
 
 @pytest.mark.parametrize("by", [[], ["key"]])
@@ -49,6 +50,12 @@ def test_scans_equal_plain_windows(spark, any_plan, by):
     assert_same_rows(scanned.collect(), plain.collect())
 
 
+def test_a_distinct_scan_by_an_expression_fails_instead_of_misnumbering(spark):
+    apart = {"spark.sql.adaptive.coalescePartitions.enabled": False}
+    with settings(spark, apart), pytest.raises(PySparkException, match="plain columns"):
+        scan(spark.range(100), [F.expr("-id")], position="place", distinct=True)
+
+
 def test_weighted_medians_equal_those_of_the_repeated_values(spark, any_plan):
     dice = random.Random(4)
     bins = [(g, dice.randint(-9, 30), dice.randint(1, 2)) for g in range(1, 40) for _ in range(g)]
@@ -70,12 +77,14 @@ def skewed_sides(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_skewed_joins_equal_plain_joins(spark, any_plan, join, how):
     left, right = skewed_sides(spark)
-    assert_same_rows(join(left, right, ["key"], how).collect(), left.join(right, "key", how).collect())
+    plain = left.join(right, "key", how)
+    assert_same_rows(join(left, right, ["key"], how).collect(), plain.collect())
 
 
 def test_both_sides_of_a_join_may_be_skewed(spark, any_plan):
     left, right = skewed_sides(spark)
-    assert_same_rows(join_skewed_both(left, right, ["key"]).collect(), left.join(right, "key").collect())
+    plain = left.join(right, "key")
+    assert_same_rows(join_skewed_both(left, right, ["key"]).collect(), plain.collect())
 
 
 def test_set_operations_treat_null_as_a_member(spark):
@@ -88,14 +97,16 @@ def test_set_operations_treat_null_as_a_member(spark):
 
 def test_keyed_union_prefers_the_last_table_and_its_first_row(spark):
     schema = "key string, seq int"
-    tables = [table(spark, schema, [("a", 1), ("b", 2), ("b", 1)]), table(spark, schema, [("a", 9), ("a", 8)])]
+    contents = [("a", 1), ("b", 2), ("b", 1)], [("a", 9), ("a", 8)]
+    tables = [table(spark, schema, rows) for rows in contents]
     assert sorted(sets.union_by_key(tables, ["key"], ["seq"]).collect()) == [("a", 8), ("b", 1)]
 
 
 def test_quantifiers_over_no_answers(spark):
     rows = [(1, 1, None, None, 0, None), (2, 1, None, None, 0, None)]
     rows += [(3, 2, None, 2, 5, None), (4, 2, None, 2, -5, None)]
-    for quantifier, expected in (threads.all_answers, [True, False]), (threads.any_answer, [False, True]):
+    verdicts = {threads.all_answers: [True, False], threads.any_answer: [False, True]}
+    for quantifier, expected in verdicts.items():
         judged = quantifier(table(spark, "postings", rows), F.expr("answer_score > 0"), "holds")
         assert [row.holds for row in judged.orderBy("question_id").collect()] == expected
 
@@ -123,7 +134,8 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, output):
         for key, value, deleted in changes:
             model[key] = None if deleted else value
         assert keyed.version() == version
-        assert sorted(keyed.read().collect()) == sorted(kv for kv in model.items() if kv[1] is not None)
+        present = [(key, value) for key, value in model.items() if value is not None]
+        assert_same_rows(keyed.read().collect(), present)
     assert len(keyed.superseded()) == 6
     with pytest.raises(ValueError, match="at version 7"):
         keyed.replace(keyed.read(), version=7)

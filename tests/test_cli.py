@@ -12,6 +12,10 @@ from tests.awkward_tables import article
 from tests.support import settings
 
 
+def run(job, output, *arguments):
+    assert cli.main([job, "--output", output, *arguments]) == 0
+
+
 def files(folder, contents):
     for name, content in contents.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
@@ -26,7 +30,8 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, any_pla
         "a.txt": "\r\n".join(lines[:50]),
         "c.txt.gz": gzip.compress("\n".join(lines[390:]).encode()),
     }
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 0}):
+    small_splits = {"spark.sql.files.maxPartitionBytes": 700, "spark.sql.files.openCostInBytes": 0}
+    with settings(spark, small_splits):
         numbered = read_lines(spark, files(tmp_path, parts)).collect()
     assert sorted(numbered) == list(enumerate(lines))
 
@@ -34,51 +39,53 @@ def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, any_pla
 def test_dictionary_files_keep_words_as_written(spark, tmp_path):
     # The last line is deliberately not UTF-8.
     folder = files(tmp_path, {"words": b"Tea \n\n\xff"})
-    assert sorted(read_input(spark, folder, "word_list").collect()) == [(0, "Tea "), (1, ""), (2, "�")]
+    words = read_input(spark, folder, "word_list")
+    assert sorted(words.collect()) == [(0, "Tea "), (1, ""), (2, "\N{REPLACEMENT CHARACTER}")]
 
 
 @pytest.mark.parametrize("job", [job for job in cli.BATCH_JOBS if job != "score-export"])
 def test_every_batch_job_runs_on_tables(awkward, output, job):
     inputs = [f"{awkward.folder}/{name}.parquet" for name in cli.BATCH_JOBS[job][1:]]
-    assert cli.main([job, *inputs, "--output", output]) == 0
+    run(job, output, *inputs)
 
 
 def test_a_trained_model_scores_csv_files(awkward, tmp_path, output):
     export = files(tmp_path / "in", {"1.csv": "1,1,,,0,Java\n2,2,,1,7\n", "2.csv": "1,1,,,0,PHP\n"})
-    assert cli.main(["train-question-model", f"{awkward.folder}/postings.parquet", "--output", output]) == 0
-    assert cli.main(["score-export", export, "--output", output, "--model", f"{output}/model.json"]) == 0
+    run("train-question-model", output, f"{awkward.folder}/postings.parquet")
+    run("score-export", output, export, "--model", f"{output}/model.json")
     assert awkward.spark.read.parquet(f"{output}/questions").first()[:3] == (1, "Java", 7)
 
 
 def test_terms_are_ranked_from_a_text_dump(spark, tmp_path, output):
     dump = files(tmp_path / "in", {"dump.dat": f"{article('A', 'Go Ada')}\n{article('B', 'Go')}\n"})
-    assert cli.main(["rank-terms", dump, "--output", output, "--strict", "--terms", "Go", "Ada"]) == 0
+    run("rank-terms", output, dump, "--strict", "--terms", "Go", "Ada")
     assert spark.read.parquet(f"{output}/ranking").collect() == [("Go", 2, 1), ("Ada", 1, 2)]
 
 
 def test_cohorts_are_read_from_csv_files_that_each_have_the_header(spark, tmp_path, output):
     header = "id,telfs,tesex,teage,t05\n"
-    folder = files(tmp_path / "in", {"1.csv": header + "a,1,1,30,60\n", "2.csv": header + "b,1,1,30,120\n"})
-    assert cli.main(["cohort-report", folder, "--output", output]) == 0
+    parts = {"1.csv": header + "a,1,1,30,60\n", "2.csv": header + "b,1,1,30,120\n"}
+    run("cohort-report", output, files(tmp_path / "in", parts))
     assert spark.read.parquet(f"{output}/cohorts").first().work == 1.5
 
 
 def test_feeds_are_read_from_a_folder_each(spark, tmp_path, output):
     page = '[\n{{"text": "iPad", "retweets": {}}}\n]'
-    pages = {"zed/2.json": page.format(3), "zed/1.json": page.format(2), "abe/0.json": page.format(9)}
-    assert cli.main(["rank-trending", files(tmp_path / "in", pages), "--output", output]) == 0
+    counts = {"zed/2.json": 3, "zed/1.json": 2, "abe/0.json": 9}
+    pages = {name: page.format(count) for name, count in counts.items()}
+    run("rank-trending", output, files(tmp_path / "in", pages))
     assert spark.read.parquet(f"{output}/ranking").collect() == [("iPad", "zed", 2, 1)]
 
 
 def test_pictures_go_from_folder_to_folder(spark, tmp_path, output):
-    folder = files(tmp_path / "in", {"a.txt": "no picture", "b.png": plain_png.encode([[(1, 2, 3)]])})
-    assert cli.main(["blur-images", folder, "--output", output, "--png-folder", f"{tmp_path}/png"]) == 0
+    uploads = {"a.txt": "no picture", "b.png": plain_png.encode([[(1, 2, 3)]])}
+    run("blur-images", output, files(tmp_path / "in", uploads), "--png-folder", f"{tmp_path}/png")
     assert plain_png.decode((tmp_path / "png/1.png").read_bytes()) == [[(1, 2, 3, 255)]]
     assert dict(spark.read.parquet(f"{output}/files").collect())[1].endswith("/in/b.png")
 
 
 def test_terrains_are_read_one_per_file(spark, tmp_path, output):
-    assert cli.main(["solve-terrains", files(tmp_path / "in", {"a": "So\n-T\n"}), "--output", output]) == 0
+    run("solve-terrains", output, files(tmp_path / "in", {"a": "So\n-T\n"}))
     assert spark.read.parquet(f"{output}/routes").collect() == [(0, "solved", 2, ["Right", "Down"])]
 
 
@@ -93,10 +100,13 @@ def test_anagrams_need_their_dictionary(spark, tmp_path, output, capsys):
 
 @pytest.mark.parametrize(
     "job, sql",
-    [("stream-term-ranking", articles_sql.TERM_RANKING), ("stream-cohort-means", cohorts_sql.COHORT_MEANS)],
+    [
+        ("stream-term-ranking", articles_sql.TERM_RANKING),
+        ("stream-cohort-means", cohorts_sql.COHORT_MEANS),
+    ],
     ids=["terms", "cohorts"],
 )
 def test_streams_catch_up_with_their_inbox(awkward, output, job, sql):
     awkward.read(cli.STREAM_JOBS[job][1]).write.parquet(f"{output}/inbox")
-    assert cli.main([job, f"{output}/inbox", "--output", output]) == 0
+    run(job, output, f"{output}/inbox")
     awkward.assert_matches(awkward.spark.read.parquet(f"{output}/result/*"), sql)

@@ -45,6 +45,12 @@ def test_integer_means_stay_exact_beyond_the_precision_of_doubles(spark, any_pla
     assert model.centres.tolist() == [[699_999]]
 
 
+def test_points_that_are_not_finite_are_an_error_and_not_an_endless_loop(spark):
+    points = table(spark, "vector array<double>", [([1.0],), ([math.nan],)])
+    with pytest.raises(ValueError, match="not finite"):
+        kmeans.fit(points, np.zeros((2, 1)), StopRule(shift_below=0.1))
+
+
 def test_a_stopped_fit_resumes_from_its_last_whole_iteration(spark, output, any_plan, monkeypatch):
     bins = table(spark, BINS, [([n * n], 1) for n in range(30)])
     start, rule = np.array([[0], [1]]), StopRule()
@@ -64,7 +70,8 @@ def test_a_stopped_fit_resumes_from_its_last_whole_iteration(spark, output, any_
     resumed = kmeans.fit_histogram(bins, start, rule, output)
 
     assert recorded == [1, 2, 3, *range(3, whole.iterations + 1)]
-    assert (resumed.centres.tolist(), resumed.iterations) == (whole.centres.tolist(), whole.iterations)
+    assert resumed.centres.tolist() == whole.centres.tolist()
+    assert resumed.iterations == whole.iterations
 
 
 def test_progress_on_other_points_is_not_resumed(spark, output):
@@ -91,13 +98,15 @@ def test_thread_clusters_have_converged_and_are_described(case):
     vectors = list(brute_force.export_vectors(case, 50_000).values())
     rows = sorted(case.run(clusters.thread_clusters_job).collect())
     places = [x for x, _ in vectors]
-    assert [row.cluster_id for row in rows] == [*range(sum(min(3, places.count(x)) for x in set(places)))]
+    starts = sum(min(3, places.count(x)) for x in set(places))
+    assert [row.cluster_id for row in rows] == list(range(starts))
 
     previous, centres = [row.previous_centre for row in rows], [row.centre for row in rows]
     assert brute_force.moved(vectors, previous, truncate=True) == centres
     assert brute_force.shift(previous, centres) < 20
     described = brute_force.profile(vectors, centres, 50_000)
-    assert [row[4:] for row in rows] == [described.get(row[0], (0, None, None, None)) for row in rows]
+    for row in rows:
+        assert row[4:] == described.get(row.cluster_id, (0, None, None, None))
 
 
 def test_stored_threads_are_profiled_after_plain_iterations_from_the_same_start(tables):
@@ -165,11 +174,13 @@ def test_cluster_job_writes_its_report_and_every_iteration(spark, output):
     ],
 )
 def test_cluster_job_checks_its_input(spark, output, tags, options, complaint):
+    lines = threads(spark, tags)
     with pytest.raises(InputError, match=complaint):
-        thread_clusters.cluster_threads(threads(spark, tags), output, terms=["Go"], clusters=3, **options)
+        thread_clusters.cluster_threads(lines, output, terms=["Go"], clusters=3, **options)
 
 
 def test_a_saved_model_scores_with_its_own_terms_and_spread(spark, output):
     QuestionModel(np.array([[0, 0], [7, 29]]), ["Ada", "Go"], 7).save(spark, f"{output}/model.json")
-    scored = thread_clusters.score_export(threads(spark, ["Java", "Go"]), output, model=f"{output}/model.json")
+    lines = threads(spark, ["Java", "Go"])
+    scored = thread_clusters.score_export(lines, output, model=f"{output}/model.json")
     assert scored.collect() == [(1, "Go", 30, 1, 1.0)]

@@ -26,7 +26,7 @@ def summary(spark, *hours):
 
 
 def test_columns_are_assigned_to_families_by_prefix():
-    header = Header(("t01", "t010101", "t180101", "t050101", "t180501", "t180201", "t500101", "T01"))
+    header = Header(tuple("t01 t010101 t180101 t050101 t180501 t180201 t500101 T01".split()))
     assert cohorts.family_members(header) == {
         "primary_needs": ["t010101", "t180101"],
         "work": ["t050101", "t180501"],
@@ -36,7 +36,14 @@ def test_columns_are_assigned_to_families_by_prefix():
 
 @pytest.mark.parametrize(
     "minutes, hours",
-    [([3], 0.1), ([-3], -0.1), ([2.999999], 0.0), ([21], 0.4), ([0.1, 8.7, 0.2], 0.1), ([68, 70], 1.2)],
+    [
+        ([3], 0.1),
+        ([-3], -0.1),
+        ([2.999999], 0.0),
+        ([21], 0.4),
+        ([0.1, 8.7, 0.2], 0.1),
+        ([68, 70], 1.2),
+    ],
 )
 def test_means_round_exactly_and_half_away_from_zero(spark, minutes, hours):
     means = cohorts.cohort_means(summary(spark, *(m / 60 for m in minutes)))
@@ -57,7 +64,8 @@ def test_report_previews_twenty_rows(awkward, output):
 
 def test_activities_job_lists_the_families(spark, output):
     jobs.list_activities(csv(spark, "id,t01,t03,t02,x", "a,0,1,2,3"), output)
-    assert Path(output, "families.txt").read_text() == "primary_needs: t01 t03\nwork: \nother: t02\n"
+    report = Path(output, "families.txt").read_text()
+    assert report == "primary_needs: t01 t03\nwork: \nother: t02\n"
 
 
 @pytest.mark.parametrize(
@@ -87,7 +95,8 @@ def test_any_number_of_columns_can_be_stored(spark, output, width):
 
 
 def test_a_typed_wide_table_can_be_summarized(spark):
-    wide = table(spark, "id string, telfs int, tesex int, teage double, t05 double", [("a", 3, 2, 22.5, 1.2e9)])
+    schema = "id string, telfs int, tesex int, teage double, t05 double"
+    wide = table(spark, schema, [("a", 3, 2, 22.5, 1.2e9)])
     (row,) = cohorts.describe_respondents(*narrow(wide)).collect()
     assert row == ("a", "not working", "female", "young", 0.0, 2e7, 0.0, True)
 

@@ -78,7 +78,8 @@ def test_blurred_files_decode_to_the_neighbourhood_means(case):
 
 def test_blur_job_quarantines_unreadable_files_and_exports_the_rest(awkward, any_plan, tmp_path):
     folder = tmp_path / "png"
-    pictures.blur_files(awkward.read("image_files"), str(tmp_path), radius=1, png_folder=str(folder))
+    files = awkward.read("image_files")
+    pictures.blur_files(files, str(tmp_path), radius=1, png_folder=str(folder))
 
     readable = brute_force.pictures(awkward)
     exported = {int(f.stem): plain_png.decode(f.read_bytes()) for f in folder.iterdir()}
@@ -92,7 +93,8 @@ def test_blur_job_quarantines_unreadable_files_and_exports_the_rest(awkward, any
 
 @pytest.mark.parametrize("radius, tile_side", [(0, 4), (1, 3), (3, 1), (5, 16)])
 def test_blur_shows_no_seams_between_tiles(awkward, radius, tile_side):
-    expected = {i: brute_force.blur(image, radius) for i, image in brute_force.rasters(awkward).items()}
+    rasters = brute_force.rasters(awkward)
+    expected = {i: brute_force.blur(image, radius) for i, image in rasters.items()}
     blurred = box_blur(awkward.read("pixels"), radius, tile_side)
     assert_same_rows(channels(blurred), pixel_rows(expected))
 

@@ -1,6 +1,7 @@
 """What jobs store and check besides their main result."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -68,7 +69,8 @@ def test_dropped_widths_are_options(spark, output):
 
 def test_unreadable_pages_and_unusable_elements_are_quarantined(spark, output):
     bodies = ['[{"text":"iPad","retweets":1},{"text":"no count"}]', "[{", None, "[]"]
-    posts.rank_trending(table(spark, "feed_pages", [(i, "f", MARCH, b) for i, b in enumerate(bodies)]), output)
+    pages = [(page_id, "f", MARCH, body) for page_id, body in enumerate(bodies)]
+    posts.rank_trending(table(spark, "feed_pages", pages), output)
     assert_same_rows(
         stored(f"{output}/posts/verdict=quarantined", "page_id", "pos", "problem", "raw"),
         [
@@ -95,7 +97,8 @@ def test_ranking_job_notices_an_index_that_disagrees(awkward, output, monkeypatc
 
 def test_one_term_of_the_index_can_be_read_alone(awkward, output):
     indexing.build_index(awkward.read("article_lines"), output)
-    expected = awkward.sql(f"SELECT line_no FROM ({articles_sql.INVERTED_INDEX}) WHERE term = 'PHP'")
+    entries = awkward.sql(articles_sql.INVERTED_INDEX)
+    expected = [(line_no,) for term, line_no, *_ in entries if term == "PHP"]
     assert_same_rows(stored(f"{output}/index/term=PHP", "line_no"), expected)
 
 
@@ -136,7 +139,8 @@ def test_merge_is_all_or_nothing_and_can_be_repeated(awkward, output, monkeypatc
 def test_split_keeps_every_row_in_one_of_three_folders(awkward, output):
     postings.split_by_kind(awkward.read("postings"), output)
     columns = awkward.read("postings").columns
-    parts = [stored(f"{output}/postings/kind={k}", *columns) for k in ("question", "answer", "reject")]
+    kinds = "question", "answer", "reject"
+    parts = [stored(f"{output}/postings/kind={kind}", *columns) for kind in kinds]
     assert all(parts)
     assert_same_rows([row for part in parts for row in part], awkward.sql("FROM postings"))
 
@@ -162,14 +166,15 @@ def test_sorted_files_hold_the_ranks_in_name_order(awkward, output, any_plan):
 
 def test_audit_counts_its_findings(awkward, output):
     postings.audit_threads(awkward.read("postings"), output)
-    expected = awkward.sql(f"SELECT problem, count(*) FROM ({threads_sql.LINK_PROBLEMS}) GROUP BY 1")
+    expected = Counter(problem for _, problem in awkward.sql(threads_sql.LINK_PROBLEMS)).items()
     assert len(expected) == 6
     assert_same_rows(stored(f"{output}/counts", "problem", "count"), expected)
 
 
 def test_subject_report_is_one_file_in_rank_order(awkward, output):
     lines = postings.subject_report(awkward.read("postings"), output).orderBy("rank").collect()
-    assert Path(output, "report.txt").read_text().splitlines() == [*HEADING, *(r.line for r in lines)]
+    report = Path(output, "report.txt").read_text()
+    assert report.splitlines() == [*HEADING, *(row.line for row in lines)]
 
 
 def test_export_is_json_lines_and_a_rerun_replaces_it(spark, output):
@@ -184,7 +189,7 @@ def test_outlier_job_stores_remaining_removed_and_quarantined_bodies(awkward, ou
     outliers.remove_outliers(awkward.read("bodies"), output)
     folders = "bodies/outlier=false", "bodies/outlier=true", "quarantine"
     remaining, removed, bad = (stored(f"{output}/{folder}", "body_id") for folder in folders)
-    assert_same_rows(remaining, awkward.sql(f"SELECT body_id FROM ({spatial_sql.REMAINING_BODIES})"))
+    assert_same_rows(remaining, [row[:1] for row in awkward.sql(spatial_sql.REMAINING_BODIES)])
     assert removed and bad
     assert_same_rows(remaining + removed + bad, awkward.sql("SELECT body_id FROM bodies"))
 

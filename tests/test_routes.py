@@ -26,7 +26,8 @@ def test_terrains_get_their_preferred_shortest_route(tables):
 
 def test_a_winding_route_is_followed_to_its_end(spark):
     turns = ["o" * 80, "-" * 79 + "o", "o" * 80, "o"] * 20
-    (route,) = terrain_routes(table(spark, "terrains", [(1, "\n".join(["S", *turns, "T"]))])).collect()
+    layout = "\n".join(["S", *turns, "T"])
+    (route,) = terrain_routes(table(spark, "terrains", [(1, layout)])).collect()
     assert route.hops == len(route.moves) == 20 * 162 + 1
 
 

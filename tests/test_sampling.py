@@ -59,7 +59,8 @@ def test_every_draw_with_replacement_is_a_stored_pixel(tables):
 
 def test_draws_with_replacement_are_uniform_and_independent(spark):
     rows = table(spark, "id int", [(0,)] * 50 + [(1,), (2,)])
-    draws = [row.id for row in sorted(sampling.sample_with_replacement(rows, ["id"], 9000).collect())]
+    drawn = sampling.sample_with_replacement(rows, ["id"], 9000)
+    draws = [row.id for row in sorted(drawn.collect())]
     successions = Counter(zip(draws[::2], draws[1::2]))
     assert len(successions) == 9 and all(400 < n < 600 for n in successions.values())
 
@@ -80,7 +81,8 @@ def test_each_subject_gives_three_questions_or_all_it_has(tables):
 
 def test_large_shares_are_drawn_in_two_steps_with_the_same_result(spark):
     def draw():
-        return sorted(sampling.sample_per_group(numbers(spark, 300), ["id"], "g", [0, 1], 20).collect())
+        drawn = sampling.sample_per_group(numbers(spark, 300), ["id"], "g", [0, 1], 20)
+        return sorted(drawn.collect())
 
     with settings(spark, {"spark.sql.optimizer.windowGroupLimitThreshold": 2}):
         in_two_steps = draw()

@@ -91,7 +91,8 @@ def test_an_event_behind_an_unemitted_one_is_still_stale(spark, output):
     feed = Feed(spark, output, "field_edits", forms.changes_as_they_arrive)
     feed.deliver([(1, 1, "a", "x", MARCH), (1, 5, "a", "x", MARCH)])
     later = MARCH.replace(hour=1)
-    changes = feed.deliver([(1, 3, "a", "late", later), (1, 6, "a", "x", later), (1, 7, "a", None, later)])
+    events = {3: "late", 6: "x", 7: None}
+    changes = feed.deliver([(1, seq, "a", value, later) for seq, value in events.items()])
     assert sorted((row.seq, row.field_value) for row in changes.collect()) == [(1, "x"), (7, None)]
 
 

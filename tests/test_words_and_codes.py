@@ -31,7 +31,11 @@ def test_anagrams_of_any_length_may_repeat_words(spark, any_plan, max_words):
         table(spark, "word string", zip(dictionary)),
         max_words,
     )
-    expected = [(p, each) for p in phrases for each in brute_force.anagrams(p, dictionary, max_words)]
+    expected = [
+        (phrase, sequence)
+        for phrase in phrases
+        for sequence in brute_force.anagrams(phrase, dictionary, max_words)
+    ]
     assert_same_rows(found.collect(), expected)
 
 
@@ -39,10 +43,13 @@ def test_anagrams_of_any_length_may_repeat_words(spark, any_plan, max_words):
 def test_containment_is_exact_for_alphabets_of_any_size(spark, letters):
     dice = random.Random(letters)
     alphabet = [chr(0x4E00 + i) for i in range(letters)]
-    dictionary = {*alphabet, *("".join(dice.choices(alphabet, k=dice.randint(2, 4))) for _ in range(300))}
+    longer = ("".join(dice.choices(alphabet, k=dice.randint(2, 4))) for _ in range(300))
+    dictionary = {*alphabet, *longer}
     phrases = ["".join(dice.choices(alphabet, k=n)) for n in (1, 6, letters, 2 * letters)]
     found = anagrams.contained_words(
-        table(spark, "phrase string", zip(phrases)), "phrase", table(spark, "word string", zip(dictionary))
+        table(spark, "phrase string", zip(phrases)),
+        "phrase",
+        table(spark, "word string", zip(dictionary)),
     )
     expected = [
         (phrase, word, "".join(sorted((offer - Counter(word)).elements())))
@@ -69,7 +76,8 @@ def test_codes_longer_than_a_machine_word_survive_a_round_trip(spark):
     while len(weights) < 80:
         weights.append(weights[-1] + weights[-2])
     alphabet = [chr(0x30 + i) for i in range(80)]
-    fitted = prefix_codes.fit_codes(table(spark, "symbol string, weight bigint", zip(alphabet, weights)))
+    symbols = table(spark, "symbol string, weight bigint", zip(alphabet, weights))
+    fitted = prefix_codes.fit_codes(symbols)
     code = prefix_codes.collect_code(fitted)
     assert code == brute_force.prefix_code(dict(zip(alphabet, weights)))
     assert max(map(len, code.values())) > 64
