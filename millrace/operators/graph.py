@@ -18,7 +18,7 @@ from millrace.functions.text import characters, term_array, term_index
 from millrace.operators.sets import difference
 from millrace.plans import limits
 from millrace.plans.lineage import checkpoint, fingerprint
-from millrace.plans.partitions import spread
+from millrace.plans.partitions import partitions_for
 from millrace.plans.skew import broadcast_if_small, find_hot_keys
 from millrace.plans.storage import commit, committed
 
@@ -142,7 +142,8 @@ class _Adjacency:
         steps = steps.withColumnRenamed("src", "node")
         self._hubs = find_hot_keys(steps, ["node"])
         ordinary, of_hubs = self._hubs.split(steps) if self._hubs else (steps, None)
-        self._ordinary = spread(ordinary, "node").sortWithinPartitions("node").persist()
+        by_source = ordinary.repartition(partitions_for(ordinary), "node")
+        self._ordinary = by_source.sortWithinPartitions("node").persist()
         self._of_hubs = of_hubs.persist() if self._hubs else None
 
     def follow(self, frontier: DataFrame) -> DataFrame:

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-_BYTES_PER_PARTITION = 4 << 20
+# Estimated bytes that are worth another core, and another task once all cores are busy.
+_BYTES_PER_CORE = 256 << 10
+_BYTES_PER_TASK = 4 << 20
 
 
-def partitions_for(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, or as few as one per core for a small table."""
+def partitions_for(rows: DataFrame, all_cores: bool = False) -> int:
+    """The session's number of shuffle partitions, or fewer if the table is small."""
     spark = rows.sparkSession
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    needed = max(spark.sparkContext.defaultParallelism, estimate // _BYTES_PER_PARTITION)
-    return min(needed, int(spark.conf.get(SHUFFLE_PARTITIONS)))
+    cores = spark.sparkContext.defaultParallelism
+    busy = cores if all_cores else min(cores, 1 + estimate // _BYTES_PER_CORE)
+    return min(max(busy, estimate // _BYTES_PER_TASK), int(spark.conf.get(SHUFFLE_PARTITIONS)))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -22,4 +25,4 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 
     Adaptive execution merges partitions by their bytes, and would leave such work to few cores.
     """
-    return rows.repartition(partitions_for(rows), *keys)
+    return rows.repartition(partitions_for(rows, all_cores=True), *keys)

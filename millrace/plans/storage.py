@@ -56,6 +56,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
+def absolute_uri(spark: SparkSession, path: str) -> str:
+    """The path as Spark would resolve it, for code that has no default file system."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).toUri().toASCIIString()
+
+
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
     file_system, glob = _locate(spark, pattern)

@@ -21,6 +21,11 @@ def local_session(
         "spark.sql.codegen.cache.maxEntries": "2000",
         # Each stream would otherwise get its own class loader and compile its code again.
         "spark.sql.artifact.isolation.enabled": "false",
+        # The default manager starts several processes for each local file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
         "spark.sql.session.timeZone": "UTC",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Recording Python call sites makes building a column expression several times slower.

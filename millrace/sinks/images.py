@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from millrace.plans.batches import map_rows
 from millrace.plans.skew import join_lookup
+from millrace.plans.storage import absolute_uri
 from millrace.sources import png
 from millrace.sources.images import to_rgba
 
@@ -74,9 +75,10 @@ def encode_picture(rgba: np.ndarray) -> bytes:
 
 def export_files(pictures: DataFrame, id_column: str, folder: str) -> None:
     """Write each row's ``png`` as ``<id>.png`` into a folder that every executor can reach."""
+    uri = absolute_uri(pictures.sparkSession, folder)
 
     def export(rows: Iterable[Row]) -> None:
-        file_system, root = fs.FileSystem.from_uri(folder)
+        file_system, root = fs.FileSystem.from_uri(uri)
         file_system.create_dir(root)
         for name, data in rows:
             with file_system.open_output_stream(f"{root}/{name}.png") as file:

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.plans.partitions import partitions_for
 from millrace.plans.storage import matching_paths
 from millrace.streaming.job import StreamJob
 
@@ -20,8 +21,7 @@ def replay(rows: DataFrame, inbox: str, batches: int = BATCHES) -> DataFrame:
     A file stream takes whole files, so the rows are copied, without a shuffle, to files that
     are small enough to be shared out.
     """
-    per_batch = math.ceil(rows.count() / batches)
-    rows.write.option("maxRecordsPerFile", per_batch).parquet(inbox)
+    rows.write.option("maxRecordsPerFile", _rows_per_file(rows, batches)).parquet(inbox)
     files = len(matching_paths(rows.sparkSession, f"{inbox}/*.parquet"))
     reader = rows.sparkSession.readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(inbox)
@@ -48,11 +48,21 @@ def replay_in_order(
     make_job: Callable[[DataFrame], StreamJob],
     batches: int = BATCHES,
 ) -> DataFrame:
-    """Deliver the rows in the order of ``column``, let a job catch up after each delivery, and
-    return its result. Unlike file times, this keeps the order on any file system."""
-    job = None
+    """Feed the rows to a job in the order of ``column``, and return its final result.
+
+    The job catches up after each delivery. Unlike file times, that keeps the order on any file
+    system.
+    """
+    job, per_file = None, _rows_per_file(rows, batches)
     for delivery in deliveries(rows, column, batches):
-        delivery.write.parquet(inbox, mode="append" if job else "error")
+        writer = delivery.write.option("maxRecordsPerFile", per_file)
+        writer.parquet(inbox, mode="append" if job else "error")
         job = job or make_job(rows.sparkSession.readStream.schema(rows.schema).parquet(inbox))
         result = job.catch_up()
     return result
+
+
+def _rows_per_file(rows: DataFrame, batches: int) -> int:
+    """Few enough that each batch has a file for every core that it can keep busy."""
+    cores = min(partitions_for(rows), rows.sparkSession.sparkContext.defaultParallelism)
+    return math.ceil(rows.count() / (batches * cores))

@@ -1,6 +1,8 @@
 """Running jobs on raw files and on tables from the command line."""
 
 import gzip
+import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -43,10 +45,14 @@ def test_dictionary_files_keep_words_as_written(spark, tmp_path):
     assert sorted(words.collect()) == [(0, "Tea "), (1, ""), (2, "\N{REPLACEMENT CHARACTER}")]
 
 
-@pytest.mark.parametrize("job", [job for job in cli.BATCH_JOBS if job != "score-export"])
-def test_every_batch_job_runs_on_tables(awkward, output, job):
-    inputs = [f"{awkward.folder}/{name}.parquet" for name in cli.BATCH_JOBS[job][1:]]
-    run(job, output, *inputs)
+def test_every_batch_job_runs_on_tables(awkward, output):
+    def run_on_tables(job):
+        inputs = [f"{awkward.folder}/{name}.parquet" for name in cli.BATCH_JOBS[job][1:]]
+        run(job, f"{output}/{job}", *inputs)
+        assert os.listdir(f"{output}/{job}")
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(run_on_tables, cli.BATCH_JOBS.keys() - {"score-export"}))
 
 
 def test_a_trained_model_scores_csv_files(awkward, tmp_path, output):
@@ -79,8 +85,9 @@ def test_feeds_are_read_from_a_folder_each(spark, tmp_path, output):
 
 def test_pictures_go_from_folder_to_folder(spark, tmp_path, output):
     uploads = {"a.txt": "no picture", "b.png": plain_png.encode([[(1, 2, 3)]])}
-    run("blur-images", output, files(tmp_path / "in", uploads), "--png-folder", f"{tmp_path}/png")
-    assert plain_png.decode((tmp_path / "png/1.png").read_bytes()) == [[(1, 2, 3, 255)]]
+    relative = os.path.relpath(tmp_path / "my png")
+    run("blur-images", output, files(tmp_path / "in", uploads), "--png-folder", relative)
+    assert plain_png.decode((tmp_path / "my png/1.png").read_bytes()) == [[(1, 2, 3, 255)]]
     assert dict(spark.read.parquet(f"{output}/files").collect())[1].endswith("/in/b.png")
 
 
