@@ -91,6 +91,35 @@ STREAM_JOBS = {
     "stream-cohort-means": (rankings.cohort_means, "survey_lines"),
 }
 
+OPTION_HELP = {
+    "closing": "characters dropped from the end of a line",
+    "clusters": "number of clusters",
+    "colours": "number of colours in a palette",
+    "dimensions": "length of a complete vector",
+    "distance": "how far out an outlier lies at least, in sizes of its snapshot",
+    "expected_vectors": "fail unless exactly this many questions take part",
+    "fraction": "chance of each thread to be kept",
+    "grid_side": "cells along each side of a snapshot's grid",
+    "iterations": "number of k-means iterations",
+    "keywords": "substrings that select a post",
+    "max_iterations": "stop after this many iterations",
+    "max_words": "most words in an anagram",
+    "model": "the model.json that train-question-model wrote",
+    "opening": "characters dropped from the start of a line",
+    "png_folder": "also write each picture as a file into this folder",
+    "radius": "pixels that the blur reaches in each direction",
+    "seed": "seed of the random draws",
+    "seeding": "rule for the starting colours: stride, density or lattice",
+    "shift_below": "stop once the centres' squared moves sum to less than this",
+    "snr_at_least": "stop once the signal-to-noise ratio reaches this",
+    "speed": "how fast an outlier leaves at least, in escape velocities",
+    "spread": "distance between neighbouring terms",
+    "start": "the node to search from, instead of the smallest source",
+    "strict": "fail on unusable input instead of setting it aside",
+    "terms": "the vocabulary, in order",
+    "top": "number of posts to publish",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, show the first rows of its result, and return the exit status."""
@@ -134,15 +163,16 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
             continue
         flag, required = "--" + name.replace("_", "-"), parameter.default is parameter.empty
         if hints[name] is bool:
-            command.add_argument(flag, action="store_true")
+            command.add_argument(flag, action="store_true", help=OPTION_HELP[name])
             continue
+        shows_default = not required and parameter.default is not None
         command.add_argument(
             flag,
             type=next(iter(typing.get_args(hints[name])), hints[name]),
             nargs="+" if typing.get_origin(hints[name]) is Sequence else None,
             required=required,
             default=parameter.default,
-            help=None if required else "default: %(default)s",
+            help=OPTION_HELP[name] + (" (default: %(default)s)" if shows_default else ""),
         )
 
 

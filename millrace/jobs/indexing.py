@@ -15,12 +15,16 @@ from millrace.sinks.keyed_table import DELETED, KeyedTable
 from millrace.sources.articles import parse_articles
 from millrace.sources.quarantine import accepted
 
+# A term's entries are written by this many tasks, give or take what their size calls for.
+_LANES_PER_TERM = 16
+
 
 def build_index(lines: DataFrame, output: str, *, terms: Sequence[str] = TERMS) -> DataFrame:
     """Store the articles of each term in a folder of their own."""
     entries = index_entries(with_mentions(accepted(parse_articles(lines)), terms))
-    # Unlike a repartition, this splits a common term over tasks while it gathers a rare one.
-    return store(entries.hint("rebalance", "term"), f"{output}/index", "term")
+    # Unlike a repartition, this splits a large lane further and merges small ones.
+    lanes = entries.withColumn("lane", F.pmod(F.hash("line_no"), _LANES_PER_TERM))
+    return store(lanes.hint("rebalance", "term", "lane").drop("lane"), f"{output}/index", "term")
 
 
 def merge_into_index(lines: DataFrame, output: str, *, terms: Sequence[str] = TERMS) -> DataFrame:

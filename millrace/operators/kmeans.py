@@ -25,7 +25,7 @@ from millrace.operators.lloyd import Measure, Model, StopRule, Tally
 from millrace.operators.ordering import scan
 from millrace.plans import limits
 from millrace.plans.batches import small_table
-from millrace.plans.lineage import checkpoint, fingerprint
+from millrace.plans.lineage import checkpoint_and_measure, fingerprint
 from millrace.plans.storage import matching_paths, read_text, write_text
 
 _FIGURES = "model bigint, slot bigint, whole bigint, real double"
@@ -165,10 +165,10 @@ def _cached_blocks(points: DataFrame, like: np.ndarray) -> Iterator[Measure]:
         f"CAST(vector AS array<{_sql_type(like)}>)",
         "bigint(weight)" if "weight" in points.columns else "1L",
     )
-    blocks = checkpoint(typed.mapInArrow(_pack, "model bigint, vectors binary, weights binary"))
-    tasks = blocks.rdd.getNumPartitions()
+    packed = typed.mapInArrow(_pack, "model bigint, vectors binary, weights binary")
+    blocks, last_task = checkpoint_and_measure(packed, "max(spark_partition_id())")
     try:
-        yield partial(_measure, blocks.persist(), tasks)
+        yield partial(_measure, blocks.persist(), last_task + 1)
     finally:
         blocks.unpersist()
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName
-from millrace.plans.lineage import checkpoint
+from millrace.plans.lineage import checkpoint_and_measure
 from millrace.plans.skew import find_hot_keys, join_lookup, without_hot_copies
 
 
@@ -98,7 +98,7 @@ def scan_in_blocks(
     The table of carries has at most one row per block plus one per series. It is broadcast when
     the caller has bounded the number of series and says so with ``few_series``.
     """
-    blocks = _sorted_blocks(rows, [*by, *order], distinct)
+    blocks, block_count = _sorted_blocks(rows, [*by, *order], distinct)
     # A struct joins null series keys like any others.
     scanned = blocks.withColumn("_piece", F.struct(*by, "_block") if by else F.col("_block"))
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -115,7 +115,7 @@ def scan_in_blocks(
     for step, (name, total) in enumerate((running or {}).items()):
         carries = with_carry(scanned, total.aggregate(total.aggregate(total.value)).over(earlier))
         if step == 0:
-            scanned = scanned.repartitionById(max(1, blocks.rdd.getNumPartitions()), "_block")
+            scanned = scanned.repartitionById(max(1, block_count), "_block")
         inside = total.over(Window.partitionBy("_block", *by).orderBy(*order))
         scanned = scanned.withColumn(name, inside).join(carries, "_piece")
         combined = total.combine(F.col("_carry"), F.col(name))
@@ -168,19 +168,26 @@ def weighted_medians(bins: DataFrame, by: Sequence[str], value: str) -> DataFram
     return medians.unionByName(middles.groupBy(*by).agg(F.avg(value).alias("median")))
 
 
-def _sorted_blocks(rows: DataFrame, order: Sequence[ColumnOrName], distinct: bool) -> DataFrame:
-    """Sorted ranges of the rows, numbered by ``_block``; ``_row`` counts on inside each.
+def _sorted_blocks(
+    rows: DataFrame, order: Sequence[ColumnOrName], distinct: bool
+) -> tuple[DataFrame, int]:
+    """The rows in sorted ranges, with their ``_block`` and consecutive ``_row`` ids; and how many.
 
     The checkpoint pins the sampled range bounds and the row ids, so that every later pass and
     every retried task sees the same blocks.
     """
-    ranges = (without_hot_copies(rows) if distinct else rows).repartitionByRange(*order)
+    if distinct:
+        ranges = without_hot_copies(rows).repartitionByRange(*order)
+    else:
+        # Rows that tie are told apart by the task that read them, so they can fill many blocks.
+        ranges = rows.withColumn("_task", F.spark_partition_id())
+        ranges = ranges.repartitionByRange(*order, "_task").drop("_task")
     ranges = ranges.withColumn("_block", F.spark_partition_id())
     ordered = (ranges.distinct() if distinct else ranges).sortWithinPartitions(*order)
     # Copies share a range, so Spark has no need to shuffle again; it would undo the order.
     row = """if(_block = spark_partition_id(), monotonically_increasing_id(),
                 raise_error('a distinct scan must be ordered by plain columns')) AS _row"""
-    return checkpoint(ordered.selectExpr("*", row))
+    return checkpoint_and_measure(ordered.selectExpr("*", row), "max(_block) + 1")
 
 
 def _scan_in_windows(

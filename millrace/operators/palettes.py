@@ -9,18 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import count, islice, product
+from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.colours import RGB, UNIT_SCALE, unit_vector, unpack
+from millrace.functions.colours import RGB, UNIT_SCALE, unit_vector
 from millrace.functions.columns import constant
 from millrace.operators import kmeans, lloyd
 from millrace.operators.lloyd import Model, StopRule
-from millrace.operators.ordering import scan_in_blocks
 from millrace.operators.raster import TILES, Tiling, recoloured
+from millrace.operators.seeding import SEEDINGS, lattice, seeds_of_image, seeds_of_large_images
 from millrace.plans import limits
 from millrace.plans.batches import map_groups, map_rows, small_table
 from millrace.plans.lineage import checkpoint, stage
@@ -29,13 +29,6 @@ from millrace.plans.storage import scratch_path
 from millrace.sources.images import to_argb, to_rgba
 
 COLOURS = 32
-SEEDINGS = ("stride", "density", "lattice")
-
-# Density seeding divides each channel into cells of 32/255 and shares out this many candidates
-# per colour among the cells, in proportion to their pixels.
-_CELL_DIVISOR = 32 * UNIT_SCALE
-_CELL_WEIGHTS = (64, 8, 1)
-_CANDIDATES_PER_COLOUR = 3
 
 _SEEDS = "image_id bigint, strategy string, seeds array<int>"
 _PALETTES = "image_id bigint, centres array<double>, rounds int, snr double"
@@ -55,19 +48,15 @@ class PaletteSpec:
 
 
 def seed_colours(pixels: DataFrame, colours: int = COLOURS) -> DataFrame:
-    """``image_id, strategy, cluster_id, argb``: every image's starting colours by every rule.
-
-    ``stride`` takes evenly spaced pixels in x-then-y order, ``density`` favours crowded regions
-    of the colour cube, and ``lattice`` ignores the image.
-    """
+    """``image_id, strategy, cluster_id, argb``: every image's starting colours by every rule."""
 
     def of_small(image_id: int, argb: np.ndarray) -> list[tuple]:
-        return [(image_id, seeding, _seeds(argb, seeding, colours)) for seeding in SEEDINGS]
+        return [(image_id, seeding, seeds_of_image(argb, seeding, colours)) for seeding in SEEDINGS]
 
     small, large = _split_by_size(pixels)
     seeds = _per_image(small, of_small, _SEEDS)
     for seeding in SEEDINGS if large is not None else ():
-        seeds = seeds.unionByName(_spread_seeds(large, seeding, colours))
+        seeds = seeds.unionByName(seeds_of_large_images(large, seeding, colours))
     return seeds.selectExpr("image_id", "strategy", "posexplode(seeds) AS (cluster_id, argb)")
 
 
@@ -110,7 +99,7 @@ def quantize_picture(rgba: np.ndarray, spec: PaletteSpec) -> tuple[np.ndarray, i
 
 def lattice_centres(colours: int = COLOURS) -> np.ndarray:
     """Points spread evenly through the colour cube."""
-    return _points(_lattice(colours))
+    return _points(lattice(colours))
 
 
 def learn_shared_palette(pixels: DataFrame, start: np.ndarray, rule: StopRule) -> Model:
@@ -159,82 +148,12 @@ def _per_image(
     return map_groups(placed, "image_id", apply, schema)
 
 
-def _seeds(argb: np.ndarray, seeding: str, colours: int) -> np.ndarray:
-    if seeding == "lattice":
-        return _lattice(colours)
-    if seeding == "stride":
-        return argb[np.arange(colours) * (len(argb) // colours)]
-    cells = (to_rgba(argb)[:, :3].astype(np.int32) * 255 // _CELL_DIVISOR) @ _CELL_WEIGHTS
-    sizes = np.bincount(cells)
-    quotas = _CANDIDATES_PER_COLOUR * colours * sizes // len(argb)
-    candidates = [
-        argb[cells == cell][np.arange(quotas[cell]) * (sizes[cell] // quotas[cell])]
-        for cell in np.flatnonzero(quotas)
-    ]
-    return _thinned(np.concatenate(candidates) if candidates else argb, colours)
-
-
-def _spread_seeds(pixels: DataFrame, seeding: str, colours: int) -> DataFrame:
-    """What :func:`_seeds` picks, for images whose pixels stay spread over many tasks."""
-    strategy = F.lit(seeding).alias("strategy")
-    if seeding == "lattice":
-        seeds = constant(_lattice(colours).tolist(), "array<int>").alias("seeds")
-        return pixels.select("image_id").distinct().select("image_id", strategy, seeds)
-
-    each_colour = f"explode(sequence(0, {colours - 1})) AS cluster_id"
-    if seeding == "stride":
-        ordered = pixels.withColumn("cell", F.lit(0))
-        wanted = pixels.groupBy("image_id").count().selectExpr("*", each_colour)
-        wanted = wanted.selectExpr("*", f"cluster_id * (count DIV {colours}) AS place")
-    else:
-        channels = unpack("argb")
-        cell = sum(
-            weight * F.floor(channels[name] * 255 / _CELL_DIVISOR)
-            for weight, name in zip(_CELL_WEIGHTS, RGB)
-        )
-        pixels = pixels.withColumn("cell", cell)
-        cells = checkpoint(_cell_quotas(pixels, colours))
-        # An image without candidates is numbered as a whole, as if it had only one cell.
-        has_candidates = cells.selectExpr("image_id", "m > 0 AS by_cell").distinct()
-        ordered = join_lookup(pixels, has_candidates, ["image_id"])
-        ordered = ordered.withColumn("cell", F.expr("if(by_cell, cell, 0)")).drop("by_cell")
-        wanted = (
-            cells.selectExpr("*", each_colour)
-            .selectExpr("*", f"cluster_id * m DIV {colours} - quotas_before AS j")
-            .where("if(m > 0, j >= 0 AND j < quota, pixels_before = 0)")
-            .selectExpr(
-                "*",
-                f"""if(m > 0, pixels_before + j * (count DIV quota), cluster_id * n DIV {colours})
-                    AS place""",
-            )
-        )
-    numbered = scan_in_blocks(ordered, ["cell", "x", "y"], ["image_id"], "place")
-    keys = ["image_id", "place"]
-    picked = join_lookup(numbered, wanted.select(*keys, "cluster_id"), keys)
-    seeds = F.expr("sort_array(collect_list(struct(cluster_id, argb))).argb AS seeds")
-    return picked.groupBy("image_id").agg(seeds).select("image_id", strategy, "seeds")
-
-
-def _cell_quotas(pixels: DataFrame, colours: int) -> DataFrame:
-    """The at most 512 colour cells of each image, of ``n`` pixels and ``m`` candidates in all."""
-    image = Window.partitionBy("image_id")
-    before = image.orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    cells = pixels.groupBy("image_id", "cell").count().withColumn("n", F.sum("count").over(image))
-    cells = cells.selectExpr("*", f"{_CANDIDATES_PER_COLOUR * colours} * count DIV n AS quota")
-    return cells.withColumns(
-        {
-            "m": F.sum("quota").over(image),
-            "quotas_before": F.zeroifnull(F.sum("quota").over(before)),
-            "pixels_before": F.zeroifnull(F.sum("count").over(before)),
-        }
-    )
-
-
 def _spread_palettes(pixels: DataFrame, spec: PaletteSpec) -> DataFrame:
     """Fit large images a bounded number at a time, adding their palettes to a scratch table."""
     spark, per_pass = pixels.sparkSession, limits.MODELS_PER_PASS.of(pixels)
     path = scratch_path(spark, "palettes")
-    seeds = checkpoint(_spread_seeds(pixels, spec.seeding, spec.colours).orderBy("image_id"))
+    seeds = seeds_of_large_images(pixels, spec.seeding, spec.colours)
+    seeds = checkpoint(seeds.orderBy("image_id"))
     bins = _colour_histogram(pixels.withColumnRenamed("image_id", "model"), "model")
     if seeds.count() > per_pass:
         # Sorted, the table lets each range of images skip the row groups of all others.
@@ -256,7 +175,7 @@ def _colour_histogram(pixels: DataFrame, *by: str) -> DataFrame:
 
 def _fit(argb: np.ndarray, spec: PaletteSpec) -> Model:
     rgb, weights = np.unique(argb & 0xFFFFFF, return_counts=True)
-    start = Model(_points(_seeds(argb, spec.seeding, spec.colours)))
+    start = Model(_points(seeds_of_image(argb, spec.seeding, spec.colours)))
     return lloyd.iterate({0: start}, lloyd.measure_block(_points(rgb), weights), spec.rule)[0]
 
 
@@ -264,16 +183,6 @@ def _palette_row(image_id: int, model: Model) -> tuple:
     return image_id, model.centres.ravel(), model.iterations, model.tally.snr
 
 
-def _lattice(colours: int) -> np.ndarray:
-    per_axis = next(side for side in count(1) if side**3 >= colours)
-    levels = range(0, UNIT_SCALE, max(1, UNIT_SCALE // per_axis))
-    return _thinned(to_argb(np.array(list(product(levels, levels, levels, [255])))), colours)
-
-
-def _thinned(candidates: np.ndarray, colours: int) -> np.ndarray:
-    return candidates[np.arange(colours) * len(candidates) // colours]
-
-
 def _points(argb: np.ndarray) -> np.ndarray:
     return to_rgba(argb)[:, :3] / UNIT_SCALE
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.plans.storage import scratch_path, shared_folder, store
@@ -16,6 +16,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def checkpoint_and_measure(rows: DataFrame, aggregate: str) -> tuple[DataFrame, int]:
+    """:func:`checkpoint`, and an integer SQL aggregate of the rows from the same pass (or 0)."""
+    observation = Observation()
+    saved = checkpoint(rows.observe(observation, F.expr(aggregate).alias("figure")))
+    return saved, observation.get["figure"] or 0
+
+
 def stage(rows: DataFrame, name: str) -> DataFrame:
     """Save ``rows`` in the shared folder as Parquet, for later passes that read few columns."""
     return store(rows, scratch_path(rows.sparkSession, name))

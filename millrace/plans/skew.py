@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.plans import limits
-from millrace.plans.lineage import checkpoint, stage
+from millrace.plans.lineage import checkpoint_and_measure, stage
 
 # Sampled rows that a key of exactly the hot size is expected to have. The chance of missing a
 # key of twice that size is below 1e-9.
@@ -131,9 +131,8 @@ def _typed_like(rows: DataFrame, model: DataFrame, keys: Sequence[str]) -> DataF
 
 def _save_and_weigh(rows: DataFrame) -> tuple[DataFrame, bool]:
     widths = " + ".join(_width(f"`{field.name}`", field.dataType) for field in rows.schema)
-    size = Observation()
-    saved = checkpoint(rows.observe(size, F.expr(f"coalesce(sum(8L + {widths}), 0) AS bytes")))
-    return saved, size.get["bytes"] <= limits.BROADCAST_BYTES.of(rows)
+    saved, size = checkpoint_and_measure(rows, f"sum(8L + {widths})")
+    return saved, size <= limits.BROADCAST_BYTES.of(rows)
 
 
 def _width(value: str, kind: T.DataType) -> str:

@@ -109,6 +109,10 @@ def sight_along_a_long_series(spark):
     return series.line_of_sight(points, ["id"], ["key"])
 
 
+def sight_along_copies(spark):
+    return series.line_of_sight(generated(spark, f"{HOT_KEY} AS id", "1D AS value"), ["id"])
+
+
 def outliers_of_a_large_snapshot(spark):
     measures = (f"double(id) AS {name}" for name in spatial.MEASURES)
     with settings(spark, {limits.BROADCAST_BYTES.setting: 1000}):
@@ -128,6 +132,7 @@ def blur_of_a_mosaic(spark):
         members_among_copies,
         ranks_among_ties,
         sight_along_a_long_series,
+        sight_along_copies,
         outliers_of_a_large_snapshot,
         blur_of_a_mosaic,
     ],
