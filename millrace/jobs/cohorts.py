@@ -37,7 +37,7 @@ def cohort_report(lines: DataFrame, output: str, *, strict: bool = False) -> Dat
     summary = _summary(lines, header, output, strict)
     first_inputs = accepted(parse_rows(lines, header)).select("cells").take(PREVIEW_ROWS)
     previews = {
-        "input": [header.schema.names, *(row.cells for row in first_inputs)],
+        "input": [header.schema.names, *first_inputs],
         "summary": [summary.columns, *summary.take(PREVIEW_ROWS)],
     }
     for name, rows in previews.items():

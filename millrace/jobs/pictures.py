@@ -14,8 +14,15 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.functions.colours import RGBA, unpack
+from millrace.functions.columns import empty_table
 from millrace.operators.lloyd import StopRule
-from millrace.operators.palettes import PaletteSpec, learn_palettes, quantize_picture, repaint_each
+from millrace.operators.palettes import (
+    COLOURS,
+    PaletteSpec,
+    learn_palettes,
+    quantize_picture,
+    repaint_each,
+)
 from millrace.operators.raster import BLUR_RADIUS, blur_picture, box_blur
 from millrace.plans import limits
 from millrace.plans.batches import map_rows
@@ -48,7 +55,7 @@ def quantize_files(
     files: DataFrame,
     output: str,
     *,
-    colours: int = 32,
+    colours: int = COLOURS,
     seeding: str = "density",
     shift_below: float = 0.001,
     snr_at_least: float | None = None,
@@ -88,6 +95,8 @@ def _edit(
     in_task: Callable[[np.ndarray], tuple[np.ndarray, int | None]],
     spread: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
+    """Edit ordinary pictures ``in_task`` and, if that pass met any, large ones by ``spread``."""
+
     def edit_small(rows: Iterable[tuple]) -> Iterator[tuple]:
         for item in decode(rows):
             if isinstance(item, Unreadable):
@@ -105,7 +114,7 @@ def _edit(
     if sizes.get["large"]:
         parsed = stage(parse_images(files.where(is_large)), "large-pictures")
         pixels = accepted(parsed).selectExpr("file_id AS image_id", "x", "y", "argb")
-        large = edited.limit(0)
+        large = empty_table(files.sparkSession, _EDITED)
         for part in spread(pixels).withColumnRenamed("image_id", "file_id"), rejected(parsed):
             large = large.unionByName(part, allowMissingColumns=True).select(*edited.columns)
         pictures = screen(large, f"{output}/pictures", mode="append")

@@ -19,9 +19,12 @@ class Limit:
         return int(rows.sparkSession.conf.get(self.setting, str(self.default)))
 
 
-# A key with about this many rows is spread over tasks instead of being sent to one.
+# From about this many rows, a key that would hold up its stage is spread over tasks.
 HOT_KEY_ROWS = Limit("spark.millrace.hotKeyRows", 250_000)
 
+# From about this many rows, a key is spread even if it is a small share of its table.
+MAX_KEY_ROWS = Limit("spark.millrace.maxKeyRows", 2_000_000)
+
 # Up to this many hot keys are listed in the plan; more are kept in a table.
 LISTED_HOT_KEYS = Limit("spark.millrace.listedHotKeys", 10_000)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,8 @@ from millrace.plans.lineage import checkpoint_and_measure, stage
 # key of twice that size is below 1e-9.
 _SAMPLED_ROWS_PER_HOT_KEY = 64
 
+_HOT_SHARE_OF_A_CORE = 0.25
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -48,22 +50,24 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     """Find the hot keys, if any, from a sample of the key columns.
 
-    The sample only decides which plan handles a key; every row is still processed.
+    A key is hot if it is too large for a task's memory, or a large part of what one core has to
+    do. The sample only decides which plan handles a key; every row is still processed.
     """
     hot_size, most_listed = limits.HOT_KEY_ROWS.of(rows), limits.LISTED_HOT_KEYS.of(rows)
-    fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_size)
-    hashes = (
-        rows.select(*keys)
-        .sample(fraction=fraction, seed=0)
-        .groupBy(F.xxhash64(*keys).alias("_key_hash"))
-        .count()
-        .where(f"count >= {round(fraction * hot_size)}")
-        .select("_key_hash")
-    )
-    listed = [row[0] for row in hashes.orderBy("_key_hash").take(most_listed + 1)]
-    if not listed:
+    fraction, sampled = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / hot_size), Observation()
+    sample = rows.select(*keys).sample(fraction=fraction, seed=0)
+    size = F.expr(f"count(*) / {fraction}D AS size")
+    sizes = sample.observe(sampled, size).groupBy(F.xxhash64(*keys).alias("_key_hash")).agg(size)
+    largest = sizes.where(f"size >= {hot_size}").orderBy(F.desc("size")).take(most_listed + 1)
+    if not largest:
         return None
-    return HotKeys(keys, listed if len(listed) <= most_listed else stage(hashes, "hot-keys"))
+
+    per_core = sampled.get["size"] / rows.sparkSession.sparkContext.defaultParallelism
+    hot_size = max(hot_size, min(_HOT_SHARE_OF_A_CORE * per_core, limits.MAX_KEY_ROWS.of(rows)))
+    listed = [key_hash for key_hash, estimate in largest if estimate >= hot_size]
+    if len(listed) > most_listed:
+        return HotKeys(keys, stage(sizes.where(f"size >= {hot_size}").drop("size"), "hot-keys"))
+    return HotKeys(keys, listed) if listed else None
 
 
 def without_hot_copies(rows: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from contextlib import closing
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
@@ -86,6 +87,6 @@ def committed(spark: SparkSession, folder: str) -> list[str]:
     return [path.split("/")[-2] for path in matching_paths(spark, f"{folder}/*/{_COMMIT_MARKER}")]
 
 
-def _locate(spark: SparkSession, path: str):
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

@@ -75,10 +75,13 @@ def each_batch(
     """
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        if batch_id > last_written.version():
+        written = last_written.version()
+        if batch_id > written:
             write(batch, batch_id)
-        else:
+        elif batch_id == written:
             batch.write.save(format="noop", mode="append")
+        else:
+            raise RuntimeError(f"{last_written.path} is ahead of the progress saved in {output}")
 
     writer = stream.writeStream.outputMode(mode).foreachBatch(write_once)
     return writer.option("checkpointLocation", f"{output}/progress/result")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.plans.partitions import partitions_for
-from millrace.plans.storage import matching_paths
+from millrace.plans.storage import files_and_bytes
 from millrace.streaming.job import StreamJob
 
 BATCHES = 3
@@ -22,9 +22,9 @@ def replay(rows: DataFrame, inbox: str, batches: int = BATCHES) -> DataFrame:
     are small enough to be shared out.
     """
     rows.write.option("maxRecordsPerFile", _rows_per_file(rows, batches)).parquet(inbox)
-    files = len(matching_paths(rows.sparkSession, f"{inbox}/*.parquet"))
+    files, _ = files_and_bytes(rows.sparkSession, inbox)
     reader = rows.sparkSession.readStream.schema(rows.schema)
-    return reader.option("maxFilesPerTrigger", max(1, math.ceil(files / batches))).parquet(inbox)
+    return reader.option("maxFilesPerTrigger", max(1, files // batches)).parquet(inbox)
 
 
 def deliveries(rows: DataFrame, column: str, batches: int = BATCHES) -> list[DataFrame]:

@@ -16,6 +16,7 @@ from millrace.sources.tables import SCHEMAS, read_table
 # Limits so low that a few rows take the plans meant for hot keys and large tables.
 _HOT = {
     limits.HOT_KEY_ROWS.setting: 12,
+    limits.MAX_KEY_ROWS.setting: 12,
     limits.COLLECTED_ROWS.setting: 0,
     limits.MODELS_PER_PASS.setting: 3,
     limits.PICTURE_PIXELS.setting: 60,

@@ -19,8 +19,9 @@ from millrace.operators.ordering import (
     scan,
     weighted_medians,
 )
+from millrace.plans import limits
 from millrace.plans.lineage import fingerprint
-from millrace.plans.skew import join_lookup, join_skewed, join_skewed_both
+from millrace.plans.skew import find_hot_keys, join_lookup, join_skewed, join_skewed_both
 from millrace.plans.storage import scratch_path, shared_folder
 from millrace.sinks.keyed_table import KeyedTable
 from tests.support import assert_same_rows, settings, table
@@ -67,6 +68,16 @@ def test_weighted_medians_equal_those_of_the_repeated_values(spark, any_plan):
     assert_same_rows(medians.collect(), expected)
 
 
+@pytest.mark.parametrize(
+    "other_rows, ceiling, hot_rows", [(100, 999, 200), (10**6, 999, 0), (10**6, 150, 200)]
+)
+def test_a_key_is_hot_by_its_share_or_by_its_size(spark, other_rows, ceiling, hot_rows):
+    rows = spark.range(-199, other_rows).selectExpr("greatest(id, 0) AS key")
+    with settings(spark, {limits.HOT_KEY_ROWS.setting: 50, limits.MAX_KEY_ROWS.setting: ceiling}):
+        hot = find_hot_keys(rows, ["key"])
+    assert (hot.split(rows)[1].count() if hot else 0) == hot_rows
+
+
 def skewed_sides(spark):
     left = [(1, n) for n in range(30)] + [(None, 0)] * 20 + [(9, 0)] * 20 + [(2, 0), (3, 0), (4, 0)]
     right = [(1, "x"), (1, "y"), (2, "z"), (None, "n"), (2**40 + 1, "wide")] + [(3, "copy")] * 30

@@ -57,9 +57,14 @@ def test_a_family_without_columns_has_no_hours(spark, output):
 
 def test_report_previews_twenty_rows(awkward, output):
     jobs.cohort_report(awkward.read("survey_lines"), output)
-    for name, start in ("input", "t01id,teage,"), ("summary", "line_no,case_id,working,"):
-        preview = Path(output, f"{name}-preview.csv").read_text().splitlines()
-        assert len(preview) == 21 and preview[0].startswith(start)
+    inputs, summaries = (
+        Path(output, f"{name}-preview.csv").read_text().splitlines()
+        for name in ("input", "summary")
+    )
+    assert len(inputs) == len(summaries) == 21
+    assert set(inputs) <= {line for _, line in awkward.sql("FROM survey_lines")}
+    assert summaries[0] == "line_no,case_id,working,sex,age,primary_needs,work,other"
+    assert {line.count(",") for line in summaries} == {7}
 
 
 def test_activities_job_lists_the_families(spark, output):
