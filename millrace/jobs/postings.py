@@ -66,7 +66,7 @@ def export_sorted(postings: DataFrame, output: str) -> DataFrame:
     """Store the distinct postings by descending score, tag and id, in files ordered by name."""
     rows = postings.select("id", "posting_type", "score", "tag")
     order = [F.desc("score"), F.asc_nulls_last("tag"), "id"]
-    return store(rank_rows(rows, order, distinct=True), f"{output}/sorted")
+    return store(rank_rows(rows, order, copies="drop"), f"{output}/sorted")
 
 
 def subject_report(postings: DataFrame, output: str, *, terms: Sequence[str] = TERMS) -> DataFrame:

@@ -8,13 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName
 from millrace.plans.lineage import checkpoint_and_measure
-from millrace.plans.skew import find_hot_keys, join_lookup, without_hot_copies
+from millrace.plans.skew import find_hot_keys, join_lookup, ranges_with_copies, without_hot_copies
+
+# What a scan does about repeated rows: nothing, keep them however many they are, or drop them.
+Copies = Literal["rare", "keep", "drop"]
 
 
 @dataclass(frozen=True)
@@ -53,33 +57,31 @@ def scan(
     position: str | None = None,
     running: Mapping[str, Running] | None = None,
     *,
-    distinct: bool = False,
+    copies: Copies = "rare",
     sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Walk each series of ``by`` (or the whole table) in ``order`` and add columns.
 
     ``position`` names a column that counts from 0. Each ``running`` column may refer to the
     position and to the running columns before it. Without a position, ``order`` must have no
-    ties. ``distinct`` drops repeated rows without a shuffle of its own; ``order`` must then
-    consist of plain columns, in either direction.
+    ties. Dropping ``copies`` takes no shuffle of its own; ``order`` must then consist of plain
+    columns, in either direction.
 
     Long series are found by sampling ``rows``, or ``sized_by`` if that is given: a table that is
     cheaper to read and has about as many rows in each series, or more.
     """
     running = running or {}
     if not by:
-        return scan_in_blocks(
-            rows, order, by, position, running, distinct=distinct, few_series=True
-        )
+        return scan_in_blocks(rows, order, by, position, running, copies=copies, few_series=True)
     hot = find_hot_keys(rows if sized_by is None else sized_by, by)
     short, long = hot.split(rows) if hot else (rows, None)
-    if distinct:
+    if copies == "drop":
         short = short.repartition(*by).distinct()
     scanned = _scan_in_windows(short, order, by, position, running)
     if hot is None:
         return scanned
     return scanned.unionByName(
-        scan_in_blocks(long, order, by, position, running, distinct=distinct, few_series=hot.few)
+        scan_in_blocks(long, order, by, position, running, copies=copies, few_series=hot.few)
     )
 
 
@@ -90,7 +92,7 @@ def scan_in_blocks(
     position: str | None = None,
     running: Mapping[str, Running] | None = None,
     *,
-    distinct: bool = False,
+    copies: Copies = "rare",
     few_series: bool = False,
 ) -> DataFrame:
     """:func:`scan` for series that are known to be long.
@@ -98,7 +100,7 @@ def scan_in_blocks(
     The table of carries has at most one row per block plus one per series. It is broadcast when
     the caller has bounded the number of series and says so with ``few_series``.
     """
-    blocks, block_count = _sorted_blocks(rows, [*by, *order], distinct)
+    blocks, block_count = _sorted_blocks(rows, [*by, *order], copies)
     # A struct joins null series keys like any others.
     scanned = blocks.withColumn("_piece", F.struct(*by, "_block") if by else F.col("_block"))
     earlier = Window.partitionBy(*by).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -124,13 +126,13 @@ def scan_in_blocks(
 
 
 def rank_rows(
-    rows: DataFrame, order: Sequence[ColumnOrName], name: str = "rank", *, distinct: bool = False
+    rows: DataFrame, order: Sequence[ColumnOrName], name: str = "rank", *, copies: Copies = "rare"
 ) -> DataFrame:
     """Sort a table of any size and number it from 1.
 
     The partitions of the result are in order, and so are the files written from it.
     """
-    return scan(rows, order, position=name, distinct=distinct).withColumn(name, F.col(name) + 1)
+    return scan(rows, order, position=name, copies=copies).withColumn(name, F.col(name) + 1)
 
 
 def top_ranked(
@@ -169,24 +171,24 @@ def weighted_medians(bins: DataFrame, by: Sequence[str], value: str) -> DataFram
 
 
 def _sorted_blocks(
-    rows: DataFrame, order: Sequence[ColumnOrName], distinct: bool
+    rows: DataFrame, order: Sequence[ColumnOrName], copies: Copies
 ) -> tuple[DataFrame, int]:
     """The rows in sorted ranges, with their ``_block`` and consecutive ``_row`` ids; and how many.
 
     The checkpoint pins the sampled range bounds and the row ids, so that every later pass and
     every retried task sees the same blocks.
     """
-    if distinct:
+    if copies == "drop":
         ranges = without_hot_copies(rows).repartitionByRange(*order)
+    elif copies == "keep":
+        ranges = ranges_with_copies(rows, order)
     else:
-        # Rows that tie are told apart by the task that read them, so they can fill many blocks.
-        ranges = rows.withColumn("_task", F.spark_partition_id())
-        ranges = ranges.repartitionByRange(*order, "_task").drop("_task")
+        ranges = rows.repartitionByRange(*order)
     ranges = ranges.withColumn("_block", F.spark_partition_id())
-    ordered = (ranges.distinct() if distinct else ranges).sortWithinPartitions(*order)
+    ordered = (ranges.distinct() if copies == "drop" else ranges).sortWithinPartitions(*order)
     # Copies share a range, so Spark has no need to shuffle again; it would undo the order.
     row = """if(_block = spark_partition_id(), monotonically_increasing_id(),
-                raise_error('a distinct scan must be ordered by plain columns')) AS _row"""
+                raise_error('dropping copies needs an order of plain columns')) AS _row"""
     return checkpoint_and_measure(ordered.selectExpr("*", row), "max(_block) + 1")
 
 

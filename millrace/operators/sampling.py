@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.errors import InputError
@@ -16,6 +16,7 @@ from millrace.functions.columns import ColumnOrName
 from millrace.operators.ordering import top_ranked
 from millrace.plans.lineage import checkpoint
 from millrace.plans.partitions import partitions_for
+from millrace.plans.skew import without_hot_copies
 
 # Rows to shortlist per wanted row, in case some are copies.
 _SHORTLIST_FACTOR = 4
@@ -72,31 +73,43 @@ def sample_per_group(
 ) -> DataFrame:
     """An equal share of ``total`` distinct rows from each of the ``groups`` in column ``group``.
 
-    A smaller group gives all its rows, or an :class:`InputError` in strict mode. Spark applies
-    the rank limit in each task before the shuffle, so no task receives a whole group.
+    A smaller group gives all its rows, or an :class:`InputError` in strict mode. As in
+    :func:`sample_exact`, the table is made distinct only if copies crowd a group's shortlist.
     """
     share, spare = divmod(total, len(groups))
     if spare:
         raise ValueError(f"{len(groups)} groups do not divide a sample of {total}")
-    luckiest = Window.partitionBy(group).orderBy(_luck(keys, seed), *keys)
-    members = rows.where(F.col(group).isin(*groups)).distinct()
-    # Spark applies only small rank limits early; a large one is first applied to parts of a group.
-    if share >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        part = F.pmod(F.hash(*keys), partitions_for(rows))
-        members = _first(members, luckiest.partitionBy(group, part), share)
-    drawn = _first(members, luckiest, share)
-    if strict:
-        drawn = checkpoint(drawn)
-        sizes = dict(drawn.groupBy(group).count().collect())
-        short = [name for name in groups if sizes.get(name, 0) < share]
-        if short:
-            raise InputError(f"fewer than {share} rows have the {group} {short}")
-    return drawn
-
-
-def _first(rows: DataFrame, window: WindowSpec, n: int) -> DataFrame:
-    numbered = rows.withColumn("_draw", F.row_number().over(window))
-    return numbered.where(f"_draw <= {n}").drop("_draw")
+    members, listed = rows.where(F.col(group).isin(*groups)), _SHORTLIST_FACTOR * share
+    shortlist = checkpoint(_luckiest_per_group(members, keys, group, listed, seed))
+    counts = F.count("*"), F.size(F.collect_set(F.struct(*keys)))
+    found = {name: sizes for name, *sizes in shortlist.groupBy(group).agg(*counts).collect()}
+    sizes = {name: different for name, (_, different) in found.items()}
+    if any(n == listed and different < share for n, different in found.values()):
+        shortlist = checkpoint(_luckiest_per_group(members.distinct(), keys, group, share, seed))
+        sizes = dict(shortlist.groupBy(group).count().collect())
+
+    short = [name for name in groups if sizes.get(name, 0) < share]
+    if strict and short:
+        raise InputError(f"fewer than {share} rows have the {group} {short}")
+    return _luckiest_per_group(shortlist.repartition(group).distinct(), keys, group, share, seed)
+
+
+def _luckiest_per_group(
+    rows: DataFrame, keys: Sequence[str], group: str, n: int, seed: int
+) -> DataFrame:
+    """Each group's first ``n`` rows by luck, without a task that receives a whole group.
+
+    Spark applies a small limit on ranks before the shuffle. A large one is first applied to parts
+    of each group.
+    """
+    windows = [Window.partitionBy(group).orderBy(_luck(keys, seed), *keys)]
+    if n >= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        rows = without_hot_copies(rows)
+        part = F.pmod(F.hash(*keys), partitions_for(rows, all_cores=True))
+        windows.insert(0, windows[0].partitionBy(group, part))
+    for window in windows:
+        rows = rows.withColumn("_draw", F.row_number().over(window)).where(f"_draw <= {n}")
+    return rows.drop("_draw")
 
 
 def _luck(keys: Sequence[ColumnOrName], seed: int) -> Column:

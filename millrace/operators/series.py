@@ -18,7 +18,7 @@ def line_of_sight(
 ) -> DataFrame:
     """Add ``pos`` and ``max_ratio``, the steepest ``value / pos`` so far and 0 at the start."""
     slope = F.when(F.expr("pos > 0"), F.col(value) / F.col("pos")).otherwise(0.0)
-    return scan(points, order, by, position="pos", running={"max_ratio": running_max(slope)})
+    return scan(points, order, by, "pos", {"max_ratio": running_max(slope)}, copies="keep")
 
 
 def nesting_per_text(texts: DataFrame) -> DataFrame:

@@ -229,7 +229,7 @@ def _pages_of_long_threads(
     replies: DataFrame, heads: DataFrame, page_size: int, few: bool
 ) -> DataFrame:
     numbered = scan_in_blocks(
-        replies, ["id"], ["question_id"], "place", distinct=True, few_series=few
+        replies, ["id"], ["question_id"], "place", copies="drop", few_series=few
     )
     sizes = numbered.groupBy("question_id").agg(F.count("*").alias("n_answers"))
     pages = numbered.groupBy("question_id", F.expr(f"int(place DIV {page_size}) AS page_no")).agg(

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.plans import limits
 from millrace.plans.lineage import checkpoint_and_measure, stage
+from millrace.plans.partitions import SHUFFLE_PARTITIONS
 
 # Sampled rows that a key of exactly the hot size is expected to have. The chance of missing a
 # key of twice that size is below 1e-9.
@@ -79,6 +80,20 @@ def without_hot_copies(rows: DataFrame) -> DataFrame:
     return ordinary.unionByName(copies.distinct())
 
 
+def ranges_with_copies(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``repartitionByRange`` in which the copies of such a row fill as many ranges as they need."""
+    hot = find_hot_keys(rows, rows.columns)
+    if hot is None:
+        return rows.repartitionByRange(*order)
+    # Copies are dealt out and then told apart by their task. They compress so well that Spark
+    # would merge their ranges again if it were free to choose the number.
+    tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    ordinary, copies = hot.split(rows)
+    dealt = ordinary.unionByName(copies.repartition(tasks))
+    marked = dealt.withColumn("_task", F.spark_partition_id())
+    return marked.repartitionByRange(tasks, *order, "_task").drop("_task")
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and mark them for broadcast if their measured size allows it."""
     saved, small = _save_and_weigh(rows)
@@ -98,8 +113,8 @@ def join_skewed(
         return left.join(right, list(keys), how)
     right, partners = hot.split(_typed_like(right, left, keys))
     left, hot_left = hot.split(left)
-    spread = hot_left.join(broadcast_if_small(partners), list(keys), how)
-    return left.join(right, list(keys), how).unionByName(spread)
+    in_place = hot_left.join(broadcast_if_small(partners), list(keys), how)
+    return left.join(right, list(keys), how).unionByName(in_place)
 
 
 def join_skewed_both(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -109,8 +124,8 @@ def join_skewed_both(left: DataFrame, right: DataFrame, keys: Sequence[str]) ->
         return join_skewed(left, right, keys)
     left, partners = hot.split(_typed_like(left, right, keys))
     right, hot_right = hot.split(right)
-    spread = hot_right.join(broadcast_if_small(partners), list(keys))
-    return join_skewed(left, right, keys).unionByName(spread)
+    in_place = hot_right.join(broadcast_if_small(partners), list(keys))
+    return join_skewed(left, right, keys).unionByName(in_place)
 
 
 def join_lookup(

@@ -97,7 +97,7 @@ def changes_as_they_arrive(edits: DataFrame, output: str) -> StreamJob:
         carried = newest.read(matching=batch.select(*_FIELD))
         arrivals = batch.unionByName(carried, allowMissingColumns=True)
         order, previous = ["received_at", "seq"], _previous(_EDIT)
-        compared = scan(arrivals, order, _FIELD, running=previous, distinct=True, sized_by=batch)
+        compared = scan(arrivals, order, _FIELD, running=previous, copies="drop", sized_by=batch)
         fresh = compared.where("received_at IS NOT NULL AND (seq <= previous.seq) IS NOT TRUE")
         changes.append(fresh.where(_IS_CHANGE).select(*_EVENT), batch_id)
         latest = arrivals.groupBy(*_FIELD).agg(F.expr(f"max({_EDIT}) AS edit"))

@@ -54,7 +54,7 @@ def test_scans_equal_plain_windows(spark, any_plan, by):
 def test_a_distinct_scan_by_an_expression_fails_instead_of_misnumbering(spark):
     apart = {"spark.sql.adaptive.coalescePartitions.enabled": False}
     with settings(spark, apart), pytest.raises(PySparkException, match="plain columns"):
-        scan(spark.range(100), [F.expr("-id")], position="place", distinct=True)
+        scan(spark.range(100), [F.expr("-id")], position="place", copies="drop")
 
 
 def test_weighted_medians_equal_those_of_the_repeated_values(spark, any_plan):

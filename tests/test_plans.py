@@ -110,7 +110,8 @@ def sight_along_a_long_series(spark):
 
 
 def sight_along_copies(spark):
-    return series.line_of_sight(generated(spark, f"{HOT_KEY} AS id", "1D AS value"), ["id"])
+    read_by_one_task = generated(spark, f"{HOT_KEY} AS id", "1D AS value").coalesce(1)
+    return series.line_of_sight(read_by_one_task, ["id"])
 
 
 def outliers_of_a_large_snapshot(spark):
