@@ -45,33 +45,33 @@ def store(rows: DataFrame, path: str, *partition_by: str, mode: str = "overwrite
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
-    file_system, file = _locate(spark, path)
+    file_system, file = locate(spark, path)
     with closing(file_system.create(file, True)) as stream:
         stream.write(text.encode())
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """Read one small UTF-8 file."""
-    file_system, file = _locate(spark, path)
+    file_system, file = locate(spark, path)
     with closing(file_system.open(file)) as stream:
         return bytes(stream.readAllBytes()).decode()
 
 
 def absolute_uri(spark: SparkSession, path: str) -> str:
     """The path as Spark would resolve it, for code that has no default file system."""
-    file_system, located = _locate(spark, path)
+    file_system, located = locate(spark, path)
     return file_system.makeQualified(located).toUri().toASCIIString()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, in name order."""
-    file_system, glob = _locate(spark, pattern)
+    file_system, glob = locate(spark, pattern)
     return sorted(status.getPath().toString() for status in file_system.globStatus(glob) or [])
 
 
 def files_and_bytes(spark: SparkSession, path: str) -> tuple[int, int]:
     """The number and the total size of the files at or under ``path``."""
-    file_system, glob = _locate(spark, path)
+    file_system, glob = locate(spark, path)
     found = [file_system.getContentSummary(s.getPath()) for s in file_system.globStatus(glob) or []]
     return sum(s.getFileCount() for s in found), sum(s.getLength() for s in found)
 
@@ -87,6 +87,7 @@ def committed(spark: SparkSession, folder: str) -> list[str]:
     return [path.split("/")[-2] for path in matching_paths(spark, f"{folder}/*/{_COMMIT_MARKER}")]
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path as that file system takes it."""
     located = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located

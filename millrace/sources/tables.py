@@ -35,18 +35,18 @@ SCHEMAS = {
     "events": "event_id bigint, ts timestamp, user_id bigint, event_type string, value double",
 }
 
-# Stored bytes that keep a core busy for longer than a shuffle takes, for the tables whose rows
-# are costly to parse.
-_BYTES_WORTH_A_TASK = {
-    "article_lines": 256 << 10,
-    "posting_lines": 128 << 10,
-    "survey_lines": 64 << 10,
-    "feed_pages": 128 << 10,
-    "image_files": 64 << 10,
-    "terrains": 16 << 10,
-    "documents": 1 << 20,
-    "embeddings": 1 << 20,
+# Tables of raw or large values, whose rows take longer to work on than to move.
+_COSTLY = {
+    "article_lines",
+    "posting_lines",
+    "survey_lines",
+    "feed_pages",
+    "image_files",
+    "terrains",
+    "documents",
+    "embeddings",
 }
+_BYTES_WORTH_A_TASK = 96 << 10
 _BYTES_PER_SPLIT = 32 << 20
 
 
@@ -56,14 +56,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_parquet(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Read ``path`` under the schema of the table ``name``.
+    """Read ``path`` under the schema of the table ``name``."""
+    if name in _COSTLY:
+        return read_for_all_cores(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
-    Costly rows that lie in a few small files are dealt out to all cores. A table with enough
-    files or bytes to fill the cluster is never shuffled here.
+
+def read_for_all_cores(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Read a Parquet table, and deal its rows out if its files would leave most cores idle.
+
+    A table with enough files or bytes to fill the cluster is never shuffled here.
     """
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    if name not in _BYTES_WORTH_A_TASK:
-        return rows
+    rows = spark.read.schema(schema).parquet(path)
     files, size = files_and_bytes(spark, path)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK[name])
+    tasks = min(spark.sparkContext.defaultParallelism, size // _BYTES_WORTH_A_TASK)
     return rows.repartition(tasks) if tasks >= 2 * max(1, files, size // _BYTES_PER_SPLIT) else rows
