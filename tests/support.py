@@ -90,6 +90,15 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+def lose_executor_data(spark):
+    """Forget all shuffle files and cached blocks."""
+    context = spark.sparkContext._jsc
+    executor = context.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in list(context.getPersistentRDDs()):
+        executor.blockManager().master().removeRdd(cached, True)
+
+
 def _plain(value):
     if isinstance(value, dict):
         return _plain(list(value.values()))

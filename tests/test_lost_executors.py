@@ -5,15 +5,7 @@ import pytest
 from millrace.operators.kmeans import Journal
 from millrace.queries import clusters, series, threads
 from tests.stated_results import STATED_RESULTS
-from tests.support import PLANS, settings
-
-
-def lose_executor_data(spark):
-    context = spark.sparkContext._jsc
-    executor = context.sc().env()
-    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
-    for cached in list(context.getPersistentRDDs()):
-        executor.blockManager().master().removeRdd(cached, True)
+from tests.support import PLANS, lose_executor_data, settings
 
 
 @pytest.mark.parametrize(
