@@ -81,8 +81,6 @@ def _components(
     ranked, figures = work.save_and_measure(
         _ranked_lists(sets, minhash, tile_size), tiles="max(array_max(prefix.tiles))"
     )
-    postings = ranked.select("*", F.posexplode("prefix").alias("rank", "list"))
-    postings = postings.select("doc_id", "size", "coordinates", "values", "rank", "list.*")
 
     def confirmed_links(tiled: DataFrame) -> DataFrame:
         columns = "tile", "doc_id", "size", "side", "component", "coordinates", "values", "rank"
@@ -93,10 +91,11 @@ def _components(
         tiles = candidates.join(needed, "doc_id").repartition("tile").sortWithinPartitions("tile")
         return tiles.mapInArrow(minhash.confirm, LINKS)
 
-    components = connected_components(confirmed_links(_overlapping_tiles(postings)), work)
+    components = connected_components(confirmed_links(_overlapping_tiles(_postings(ranked))), work)
     if figures["tiles"] <= 1:
         return components
-    tiled = _outsider_tiles(work, postings.where("tiles > 1"), components, tile_size)
+    in_long_lists = _postings(ranked.where("array_max(prefix.tiles) > 1")).where("tiles > 1")
+    tiled = _outsider_tiles(work, in_long_lists, components, tile_size)
     more, figures = work.save_and_measure(confirmed_links(tiled), links="count(*)")
     return connected_components(components.union(more), work) if figures["links"] else components
 
@@ -122,6 +121,12 @@ def _ranked_lists(sets: DataFrame, minhash: MinHash, tile_size: int) -> DataFram
     )
 
 
+def _postings(ranked: DataFrame) -> DataFrame:
+    """One row for each list in a document's prefix."""
+    postings = ranked.select("*", F.posexplode("prefix").alias("rank", "list"))
+    return postings.select("*", "list.*").drop("prefix", "list")
+
+
 def _overlapping_tiles(postings: DataFrame) -> DataFrame:
     """One tile for each short list. A long one is cut up twice, in unrelated ways."""
     ways = F.sequence(F.lit(1), F.least("tiles", F.lit(2)))
