@@ -106,8 +106,10 @@ def _ranked_lists(sets: DataFrame, minhash: MinHash, tile_size: int) -> DataFram
     lists = postings.groupBy(*_LIST).agg(
         F.count("*").alias("length"), F.ceil(F.sum(_places()) / tile_size).alias("tiles")
     )
+    # A task holds about one posting per document, so there is nothing to gather before the shuffle.
     ranked = (
         postings.join(lists.where("length > 1"), _LIST)
+        .repartition("doc_id")
         .groupBy("doc_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("length", *_LIST, "tiles"))).alias("lists"))
         .withColumn("spare", F.array_size("lists") - minhash.min_collisions)
