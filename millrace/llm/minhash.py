@@ -162,15 +162,16 @@ class MinHash:
         return both / either >= self.threshold
 
     def _dense(self, postings: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """By posting and coordinate: the value, and whether its list is rarer than the posting's.
+        """By posting and coordinate: the list's code, and whether it is rarer than the posting's.
 
         Values that no other document has were not sent, and get a filler that collides with none.
         """
-        counts = postings["coordinates"].value_lengths().to_numpy()
+        codes = postings["codes"].flatten().to_numpy()
+        counts = postings["codes"].value_lengths().to_numpy()
         rows = np.repeat(np.arange(len(postings)), counts)
-        cells = rows * self.coordinates + postings["coordinates"].flatten().to_numpy()
-        values = np.repeat(np.arange(1, len(postings) + 1) << 32, self.coordinates)
-        values[cells] = postings["values"].flatten().to_numpy()
+        cells = rows * self.coordinates + codes % self.coordinates
+        values = np.repeat(~np.arange(len(postings), dtype=np.int32), self.coordinates)
+        values[cells] = codes
         rarer = np.zeros(len(values), bool)
         earlier = arrays.spread_ranges(arrays.offsets_of(counts)[:-1], postings["rank"].to_numpy())
         rarer[cells[earlier]] = True

@@ -83,7 +83,7 @@ def _components(
     )
 
     def confirmed_links(tiled: DataFrame) -> DataFrame:
-        columns = "tile", "doc_id", "size", "side", "component", "coordinates", "values", "rank"
+        columns = "tile", "doc_id", "size", "side", "component", "codes", "rank"
         tiles = tiled.select(*columns).repartition("tile").sortWithinPartitions("tile", "size")
         candidates = work.save(tiles.mapInArrow(minhash.count_collisions, CANDIDATES))
         wanted = broadcast_if_small(candidates.select("doc_id").distinct())
@@ -114,11 +114,16 @@ def _ranked_lists(sets: DataFrame, minhash: MinHash, tile_size: int) -> DataFram
         .agg(F.sort_array(F.collect_list(F.struct("length", *_LIST, "tiles"))).alias("lists"))
         .withColumn("spare", F.array_size("lists") - minhash.min_collisions)
     )
+
+    def code(entry: Column) -> Column:
+        """A 31-bit name for a list, whose remainder by the number of coordinates is its own."""
+        hashed = F.pmod(F.hash(entry["value"]), F.lit((1 << 31) // minhash.coordinates))
+        return (hashed * minhash.coordinates + entry["coordinate"]).cast("int")
+
     return ranked.where("spare >= 0").select(
         "doc_id",
         "size",
-        F.col("lists.coordinate").cast("array<short>").alias("coordinates"),
-        F.transform("lists.value", lambda value: F.hash(value)).alias("values"),
+        F.transform("lists", code).alias("codes"),
         F.slice("lists", 1, F.col("spare") + 1).alias("prefix"),
     )
 
