@@ -17,7 +17,10 @@ from pyspark.sql import functions as F
 
 from millrace.llm.arrays import binary_column, flat_bytes, starts_run
 
-PARCELS = "kind string, shard long, sender long, records binary"
+# ``unpacked`` is the size of compressed records, and 0 for records that are stored as they are.
+PARCELS = "kind string, shard long, sender long, records binary, unpacked long"
+
+_WORTH_COMPRESSING = 16 << 10
 
 
 def shard_of(keys: np.ndarray, shards: int) -> np.ndarray:
@@ -33,12 +36,18 @@ def send(kind: str, records: np.ndarray, shards: np.ndarray | int, sender: int)
         order = np.argsort(shards, kind="stable")
         starts = np.flatnonzero(starts_run(shards[order]))
         records, shards = records.take(order), shards[order[starts]]
+    offsets = np.append(starts, len(records)) * records.itemsize
+    packed, unpacked = binary_column(records, offsets), np.zeros(len(starts), np.int64)
+    if records.nbytes > _WORTH_COMPRESSING * len(starts):
+        packed = pa.array([pa.compress(raw.as_buffer(), "zstd", asbytes=True) for raw in packed])
+        unpacked = np.diff(offsets)
     return pa.record_batch(
         {
             "kind": pa.repeat(kind, len(starts)),
             "shard": shards.astype(np.int64),
             "sender": np.full(len(starts), sender, np.int64),
-            "records": binary_column(records, np.append(starts, len(records)) * records.itemsize),
+            "records": packed,
+            "unpacked": unpacked,
         }
     )
 
@@ -74,11 +83,20 @@ class Inbox:
     def _open(self, kind: str, dtype: np.dtype) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         rows = np.flatnonzero(pc.equal(self._parcels["kind"], kind).to_numpy())
         rows = rows[np.argsort(self._parcels["sender"].to_numpy()[rows], kind="stable")]
-        data, offsets = flat_bytes(self._parcels["records"].take(rows).combine_chunks())
-        senders = self._parcels["sender"].to_numpy()[rows]
+        senders, unpacked = (self._parcels[c].to_numpy()[rows] for c in ("sender", "unpacked"))
+        records = self._parcels["records"].take(rows).combine_chunks()
+        if unpacked.any():
+            records = pa.array(map(_unpack, records, unpacked), pa.binary())
+        data, offsets = flat_bytes(records)
         return data.view(dtype), senders, np.diff(offsets) // np.dtype(dtype).itemsize
 
 
+def _unpack(records: pa.BinaryScalar, size: int) -> bytes:
+    if not size:
+        return records.as_py()
+    return pa.decompress(records.as_buffer(), size, "zstd", asbytes=True)
+
+
 def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
     """The parcels of some kinds."""
     return parcels.where(F.col("kind").isin(*kinds))
@@ -92,5 +110,5 @@ def deliver(
     def run(parcels: pa.Table) -> pa.Table:
         return pa.Table.from_batches(step(Inbox(parcels)))
 
-    mail = (parcels.select("kind", "shard", "sender", "records") for parcels in mail)
+    mail = (parcels.select("kind", "shard", "sender", "records", "unpacked") for parcels in mail)
     return functools.reduce(DataFrame.union, mail).groupBy("shard").applyInArrow(run, schema)
