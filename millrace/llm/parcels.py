@@ -91,6 +91,9 @@ class Inbox:
         return data.view(dtype), senders, np.diff(offsets) // np.dtype(dtype).itemsize
 
 
+Step = Callable[[Inbox], Iterable[pa.RecordBatch]]
+
+
 def _unpack(records: pa.BinaryScalar, size: int) -> bytes:
     if not size:
         return records.as_py()
@@ -102,13 +105,12 @@ def of_kind(parcels: DataFrame, *kinds: str) -> DataFrame:
     return parcels.where(F.col("kind").isin(*kinds))
 
 
-def deliver(
-    step: Callable[[Inbox], Iterable[pa.RecordBatch]], *mail: DataFrame, schema: str = PARCELS
-) -> DataFrame:
-    """Run ``step`` once for each shard that has any mail. A shard must fit in a task's memory."""
+def deliver(step: Step, shards: int, *mail: DataFrame, schema: str = PARCELS) -> DataFrame:
+    """Run ``step`` for each shard that has any mail, in a task of its own, which must hold it."""
 
     def run(parcels: pa.Table) -> pa.Table:
         return pa.Table.from_batches(step(Inbox(parcels)))
 
-    mail = (parcels.select("kind", "shard", "sender", "records", "unpacked") for parcels in mail)
-    return functools.reduce(DataFrame.union, mail).groupBy("shard").applyInArrow(run, schema)
+    columns = "kind", "shard", "sender", "records", "unpacked", "int(shard) AS task"
+    together = functools.reduce(DataFrame.union, (parcels.selectExpr(*columns) for parcels in mail))
+    return together.repartitionById(shards, "task").groupBy("task").applyInArrow(run, schema)

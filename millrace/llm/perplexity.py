@@ -42,8 +42,8 @@ def score_documents(docs: DataFrame, model: PitmanYorModel) -> DataFrame:
             (_ask_words, _answer_words, ("word", "word_entry")),
         ):
             questions = stored.mapInArrow(functools.partial(ask, model.shards), PARCELS)
-            step = functools.partial(answer, totals)
-            replies.append(work.save(deliver(step, questions, of_kind(model.tables, *kinds))))
+            step, known = functools.partial(answer, totals), of_kind(model.tables, *kinds)
+            replies.append(work.save(deliver(step, model.shards, questions, known)))
 
         answered = stored.groupBy("shard").cogroup(DataFrame.union(*replies).groupBy("shard"))
         scores = answered.applyInArrow(lambda row, mail: _score(totals, row, mail), _SCORES)

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from millrace.llm.bigrams import blocks, pair_hashes
 from millrace.llm.hashing import mix
-from millrace.llm.parcels import PARCELS, Inbox, deliver, of_kind, send, shard_of
+from millrace.llm.parcels import PARCELS, Inbox, Step, deliver, of_kind, send, shard_of
 from millrace.llm.seating import Prior
 from millrace.plans.workspace import Workspace, keep
 
@@ -111,15 +111,15 @@ def fit_pitman_yor(
 
     with Workspace(docs.sparkSession, "pitman-yor") as work:
         counted = texts.mapInArrow(functools.partial(_count_pairs, shards), PARCELS)
-        menu = work.save(deliver(functools.partial(_merge_pairs, shards), counted), "kind")
-        vocabulary, sums = _save_with_sums(work, _merge_words, of_kind(menu, "tally"))
+        menu = work.save(deliver(functools.partial(_merge_pairs, shards), shards, counted), "kind")
+        vocabulary, sums = _save_with_sums(work, _merge_words, shards, of_kind(menu, "tally"))
         tokens, words = sums["customers"], sums["tables"]
 
         parents, drawn, samples = [Parent(sampler.parent, words, words, words)], [], []
         for number in range(sampler.burn_in + sampler.samples):
             sweep = _Sweep(sampler, shards, number, parents[-1])
-            tallies = deliver(sweep.seat_children, of_kind(menu, "dish"), *drawn)
-            state, sums = _save_with_sums(work, sweep.seat_parent, vocabulary, tallies)
+            tallies = deliver(sweep.seat_children, shards, of_kind(menu, "dish"), *drawn)
+            state, sums = _save_with_sums(work, sweep.seat_parent, shards, vocabulary, tallies)
             parents.append(Parent(sampler.parent, words, **sums))
             drawn = [of_kind(state, "extra")]
             if number >= sampler.burn_in:
@@ -127,7 +127,7 @@ def fit_pitman_yor(
 
         parents = tuple(parents[-sampler.samples :])
         average = functools.partial(_average, sampler, parents)
-        tables = deliver(average, of_kind(menu, "single", "dish"), vocabulary, *samples)
+        tables = deliver(average, shards, of_kind(menu, "single", "dish"), vocabulary, *samples)
         return PitmanYorModel(sampler, keep(tables, "pitman-yor"), shards, tokens, words, parents)
 
 
@@ -246,9 +246,9 @@ def _average(sampler: Sampler, parents: Sequence[Parent], inbox: Inbox) -> Itera
 
 
 def _save_with_sums(
-    work: Workspace, step: Callable[[Inbox], Iterator[pa.RecordBatch]], *mail: DataFrame
+    work: Workspace, step: Step, shards: int, *mail: DataFrame
 ) -> tuple[DataFrame, dict[str, int]]:
-    parcels = deliver(step, *mail, schema=_WITH_SUMS)
+    parcels = deliver(step, shards, *mail, schema=_WITH_SUMS)
     return work.save_and_measure(parcels, customers="sum(customers)", tables="sum(tables)")
 
 
