@@ -13,6 +13,7 @@ from millrace.sources import articles, wide_csv
 from millrace.sources.feeds import parse_posts
 from millrace.sources.grids import grid_cells
 from millrace.sources.images import parse_images
+from millrace.sources.mixed_images import parse_any_images
 from millrace.sources.postings import parse_postings
 from millrace.sources.quarantine import accepted, rejected, require_clean, screen
 
@@ -45,6 +46,14 @@ def load_images(files: DataFrame, output: str, *, strict: bool = False) -> DataF
     return pixels.withColumns(unpack("argb")).select("file_id", "x", "y", "width", "height", *RGBA)
 
 
+def load_mixed_images(files: DataFrame, output: str, *, strict: bool = False) -> DataFrame:
+    """Decode JPEG, PNG, GIF and BMP files into one row per pixel.
+
+    Columns other than ``file_bytes`` say which file a pixel is from, and are kept.
+    """
+    return screen(parse_any_images(files), f"{output}/pixels", strict)
+
+
 def load_grids(terrains: DataFrame, output: str) -> DataFrame:
     """Turn text grids into ground cells."""
     return store(grid_cells(terrains), f"{output}/cells")

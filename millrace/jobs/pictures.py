@@ -1,39 +1,27 @@
 """Blurring and colour-reducing collections of picture files.
 
-A picture of ordinary size is decoded, edited and encoded in the task that reads it, so most of a
-collection is never shuffled. Larger ones become pixel rows and go through the tiled operators,
-which spread each of them over the cluster. Both ways give the same pixels.
+Files are decoded into packed strips of rows, which are spread over the cluster, edited and
+compressed one by one, and joined into files again. A picture of any size takes this one way, and
+the result is written once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from millrace.functions.colours import RGBA, unpack
-from millrace.functions.columns import empty_table
 from millrace.operators.lloyd import StopRule
-from millrace.operators.palettes import (
-    COLOURS,
-    PaletteSpec,
-    learn_palettes,
-    quantize_picture,
-    repaint_each,
-)
-from millrace.operators.raster import BLUR_RADIUS, blur_picture, box_blur
-from millrace.plans import limits
-from millrace.plans.batches import map_rows
-from millrace.plans.lineage import stage
+from millrace.operators.palettes import COLOURS, PaletteSpec, learn_palettes, repaint_picture
+from millrace.operators.raster import BLUR_RADIUS, blur_picture
 from millrace.plans.storage import store
-from millrace.sinks.images import encode_images, encode_picture, export_files
-from millrace.sources.images import Unreadable, declared_pixels, decode, parse_images
+from millrace.plans.workspace import Workspace
+from millrace.sinks.images import encode_images, encode_strips, export_files
+from millrace.sources.images import parse_images, parse_strips
 from millrace.sources.quarantine import accepted, rejected, screen
 
-_EDITED = "file_id bigint, png binary, rounds int, problem string, raw binary"
-
 
 def blur_files(
     files: DataFrame, output: str, *, radius: int = BLUR_RADIUS, png_folder: str | None = None
@@ -41,14 +29,14 @@ def blur_files(
     """Store a box-blurred PNG for every readable file."""
     if radius < 0:
         raise ValueError("a radius cannot be negative")
-    blurred = _edit(
-        files,
-        output,
-        png_folder,
-        in_task=lambda rgba: (blur_picture(rgba, radius), None),
-        spread=lambda pixels: encode_images(stage(box_blur(pixels, radius), "blurred")),
-    )
-    return blurred.drop("rounds")
+
+    def paint(top: int, band: np.ndarray) -> np.ndarray:
+        return blur_picture(band, radius)[min(top, radius) :]
+
+    def blur(strips: DataFrame, _: Workspace) -> DataFrame:
+        return encode_strips(strips, paint).select("image_id", "png")
+
+    return _edit(parse_strips(files, halo=radius), blur, output, png_folder)
 
 
 def quantize_files(
@@ -65,12 +53,16 @@ def quantize_files(
     """Store every readable file repainted with a palette learned from its own pixels."""
     spec = PaletteSpec(colours, seeding, StopRule(shift_below, snr_at_least, max_iterations))
 
-    def spread(pixels: DataFrame) -> DataFrame:
-        palettes = stage(learn_palettes(pixels, spec), "palettes")
-        encoded = encode_images(stage(repaint_each(pixels, palettes), "repainted"))
-        return encoded.join(palettes.select("image_id", "rounds"), "image_id")
+    def quantize(strips: DataFrame, work: Workspace) -> DataFrame:
+        pixels = strips.selectExpr("*", "posexplode(band) AS (place, argb)").selectExpr(
+            "image_id", "place % width AS x", "int(top + place DIV width) AS y", "argb"
+        )
+        palettes = work.save(learn_palettes(pixels, spec))
+        with_centres = strips.join(palettes.select("image_id", "centres"), "image_id")
+        encoded = encode_strips(with_centres, lambda _, *given: repaint_picture(*given))
+        return encoded.join(palettes, "image_id").select("image_id", "png", "rounds")
 
-    return _edit(files, output, png_folder, lambda rgba: quantize_picture(rgba, spec), spread)
+    return _edit(parse_strips(files), quantize, output, png_folder)
 
 
 def assemble_images(pixels: DataFrame, output: str, *, png_folder: str | None = None) -> DataFrame:
@@ -89,35 +81,17 @@ def picture_pixels(pictures: DataFrame) -> DataFrame:
 
 
 def _edit(
-    files: DataFrame,
+    parsed: DataFrame,
+    edit: Callable[[DataFrame, Workspace], DataFrame],
     output: str,
     png_folder: str | None,
-    in_task: Callable[[np.ndarray], tuple[np.ndarray, int | None]],
-    spread: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
-    """Edit ordinary pictures ``in_task`` and, if that pass met any, large ones by ``spread``."""
-
-    def edit_small(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for item in decode(rows):
-            if isinstance(item, Unreadable):
-                yield item.key, None, None, item.problem, item.raw
-            else:
-                rgba, iterations = in_task(item.rgba)
-                yield item.key, encode_picture(rgba), iterations, None, None
-
-    files = files.select("file_id", "file_bytes")
-    is_large = declared_pixels() > limits.PICTURE_PIXELS.of(files)
-    sizes = Observation()
-    small = files.observe(sizes, F.count_if(is_large).alias("large")).where(~is_large)
-    edited = map_rows(small, edit_small, _EDITED)
-    pictures = screen(edited, f"{output}/pictures")
-    if sizes.get["large"]:
-        parsed = stage(parse_images(files.where(is_large)), "large-pictures")
-        pixels = accepted(parsed).selectExpr("file_id AS image_id", "x", "y", "argb")
-        large = empty_table(files.sparkSession, _EDITED)
-        for part in spread(pixels).withColumnRenamed("image_id", "file_id"), rejected(parsed):
-            large = large.unionByName(part, allowMissingColumns=True).select(*edited.columns)
-        pictures = screen(large, f"{output}/pictures", mode="append")
+    """Store the edited pictures and the unreadable files in one write."""
+    with Workspace(parsed.sparkSession, "strips") as work:
+        parsed = work.save(parsed)
+        unreadable = rejected(parsed).select("image_id", "problem", "raw")
+        both = edit(accepted(parsed), work).unionByName(unreadable, allowMissingColumns=True)
+        pictures = screen(both.withColumnRenamed("image_id", "file_id"), f"{output}/pictures")
     if png_folder:
         export_files(pictures, "file_id", png_folder)
     return pictures

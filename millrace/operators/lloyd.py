@@ -16,6 +16,9 @@ import numpy as np
 # Distances computed at a time; few enough to stay in the processor's cache.
 _DISTANCES_PER_STEP = 1 << 15
 
+# Multiples of these steps add up exactly for about a billion colours.
+_COARSE_STEP, _FINE_STEP = 2.0**-22, 2.0**-46
+
 
 class Tally(NamedTuple):
     """Weighted sums over the points nearest to each centre."""
@@ -30,7 +33,7 @@ class Tally(NamedTuple):
     def zero(cls, centres: np.ndarray) -> Tally:
         """The tally of no points."""
         k = len(centres)
-        return cls(np.zeros(k, np.int64), np.zeros_like(centres), *np.zeros((3, k)))
+        return cls(np.zeros(k, np.int64), np.zeros_like(centres), np.zeros(k), *np.zeros((2, 2, k)))
 
     def figures(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All sums as numbered slots. Integers have their own column, in which they stay exact."""
@@ -148,13 +151,19 @@ def tally(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> Tally
         np.add.at(totals, chosen, weighted)
         return totals
 
+    def in_any_order(values: np.ndarray) -> np.ndarray:
+        """Sums of a coarse and a fine part. Each has few bits, so adding them up does not round."""
+        coarse = np.rint(values / _COARSE_STEP) * _COARSE_STEP
+        fine = np.rint((values - coarse) / _FINE_STEP) * _FINE_STEP
+        return np.stack([per_centre(coarse), per_centre(fine)])
+
     lengths = np.sqrt(np.einsum("ij,ij->i", points, points, dtype=np.float64))
     return Tally(
         sizes=per_centre(1),
         sums=np.stack([per_centre(axis) for axis in points.T], axis=1),
         squared_errors=per_centre(squared),
-        signal=per_centre(lengths),
-        noise=per_centre(np.sqrt(squared)),
+        signal=in_any_order(lengths),
+        noise=in_any_order(np.sqrt(squared)),
     )
 
 

@@ -91,10 +91,9 @@ def repaint_each(pixels: DataFrame, palettes: DataFrame) -> DataFrame:
     return tiling.unpack(map_rows(tiles, repaint, TILES))
 
 
-def quantize_picture(rgba: np.ndarray, spec: PaletteSpec) -> tuple[np.ndarray, int]:
-    """Repaint a picture that a task already holds with its own palette; also the iterations."""
-    model = _fit(to_argb(rgba.swapaxes(0, 1)), spec)
-    return _repainted(to_argb(rgba), model.centres).reshape(rgba.shape), model.iterations
+def repaint_picture(rgba: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Give rows of a picture that a task holds the nearest colours of a palette."""
+    return _repainted(to_argb(rgba), centres.reshape(-1, 3)).reshape(rgba.shape)
 
 
 def lattice_centres(colours: int = COLOURS) -> np.ndarray:

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from millrace.plans.partitions import spread
 
 _BATCH_BYTES = 4 << 20
+_STEP_BYTES = 1 << 19
 
 
 def map_rows(
@@ -71,6 +72,13 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.repeat(np.arange(len(texts)), pc.utf8_length(texts)), joined
 
 
+def in_steps(texts: pa.Array) -> list[slice]:
+    """Runs of rows with few enough characters to hold several numbers for each, or of one row."""
+    steps = np.cumsum(pc.binary_length(texts).fill_null(0)) // _STEP_BYTES
+    cuts = [*np.flatnonzero(np.diff(steps, prepend=-1)).tolist(), len(texts)]
+    return list(map(slice, cuts, cuts[1:]))
+
+
 def _values(column: pa.Array) -> Sequence:
     if pa.types.is_list(column.type):
         values, offsets = column.values.to_numpy(), column.offsets.to_pylist()
@@ -81,7 +89,7 @@ def _values(column: pa.Array) -> Sequence:
 def _approximate_bytes(value: object) -> int:
     if isinstance(value, np.ndarray):
         return 8 + value.nbytes
-    return 8 + (len(value) if isinstance(value, (bytes, str, list)) else 0)
+    return 8 + (len(value) if isinstance(value, (bytes, bytearray, str, list)) else 0)
 
 
 def _to_batch(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:

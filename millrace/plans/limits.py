@@ -38,5 +38,8 @@ COLLECTED_ROWS = Limit("spark.millrace.collectedRows", 20_000)
 # How many separate k-means models share each pass over the data.
 MODELS_PER_PASS = Limit("spark.millrace.modelsPerPass", 4_096)
 
-# A picture file with at most this many pixels is edited in the task that decodes it.
-PICTURE_PIXELS = Limit("spark.millrace.picturePixels", 1 << 22)
+# Pictures are edited and compressed in strips of whole rows that hold about this many pixels.
+STRIP_PIXELS = Limit("spark.millrace.stripPixels", 1 << 18)
+
+# A stream takes about this many bytes of input files per batch at most.
+BATCH_BYTES = Limit("spark.millrace.batchBytes", 16 << 30)

@@ -57,10 +57,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def absolute_uri(spark: SparkSession, path: str) -> str:
+def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark would resolve it, for code that has no default file system."""
     file_system, located = locate(spark, path)
-    return file_system.makeQualified(located).toUri().toASCIIString()
+    return file_system.makeQualified(located).toString()
 
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
@@ -82,9 +82,10 @@ def commit(rows: DataFrame, folder: str, name: str) -> None:
     write_text(rows.sparkSession, f"{folder}/{name}/{_COMMIT_MARKER}", "")
 
 
-def committed(spark: SparkSession, folder: str) -> list[str]:
+def committed(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The names that :func:`commit` has completed in ``folder``; interrupted writes are absent."""
-    return [path.split("/")[-2] for path in matching_paths(spark, f"{folder}/*/{_COMMIT_MARKER}")]
+    markers = matching_paths(spark, f"{folder}/{pattern}/{_COMMIT_MARKER}")
+    return [path.split("/")[-2] for path in markers]
 
 
 def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

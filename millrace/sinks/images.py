@@ -8,17 +8,20 @@ from __future__ import annotations
 
 import hashlib
 import struct
+import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
-from pyarrow import fs
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.plans.batches import map_rows
+from millrace.plans.partitions import spread
 from millrace.plans.skew import join_lookup
-from millrace.plans.storage import absolute_uri
+from millrace.plans.storage import write_text
+from millrace.plans.task_files import write_files
 from millrace.sources import png
 from millrace.sources.images import to_rgba
 
@@ -56,35 +59,34 @@ def encode_images(pixels: DataFrame, strip_pixels: int = STRIP_PIXELS) -> DataFr
         .groupBy(*canvas, F.expr("y - min_y - (y - min_y) % strip_rows AS top"))
         .agg(F.expr(f"collect_set(shiftleft({place}, 32) | (argb & 4294967295)) AS cells"))
     )
-    images = (
-        map_rows(strips, _compress_strips, _STRIPS)
-        .groupBy(*canvas)
-        .agg(
-            F.expr("sum(n_pixels) AS n_pixels"),
-            F.expr("map_from_entries(collect_list(struct(top, deflated))) AS strips"),
-        )
-    )
-    return map_rows(images, _join_strips, _FILES)
+    return _joined(map_rows(strips, _compress_strips, _STRIPS))
+
+
+def encode_strips(strips: DataFrame, paint: Callable[..., np.ndarray]) -> DataFrame:
+    """:func:`encode_images` for the strips of decoded files, edited on their way.
 
+    ``paint`` gets a strip's ``top``, its band as ``rows x width x RGBA`` and any further columns,
+    and returns the new rows from ``top`` on.
+    """
 
-def encode_picture(rgba: np.ndarray) -> bytes:
-    """A ``height x width x RGBA`` array as a PNG file."""
-    height, width, _ = rgba.shape
-    return _png_file(width, height, [zlib.compress(_scanlines(rgba))])
+    def compress(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for image_id, width, height, strip_rows, top, band, *others in rows:
+            rgba = paint(top, to_rgba(band).reshape(-1, width, 4), *others)[:strip_rows]
+            yield image_id, width, height, strip_rows, top, len(rgba) * width, _deflate(rgba)
 
+    return _joined(map_rows(spread(strips, "image_id", "top"), compress, _STRIPS))
 
-def export_files(pictures: DataFrame, id_column: str, folder: str) -> None:
-    """Write each row's ``png`` as ``<id>.png`` into a folder that every executor can reach."""
-    uri = absolute_uri(pictures.sparkSession, folder)
 
-    def export(rows: Iterable[Row]) -> None:
-        file_system, root = fs.FileSystem.from_uri(uri)
-        file_system.create_dir(root)
-        for name, data in rows:
-            with file_system.open_output_stream(f"{root}/{name}.png") as file:
-                file.write(data)
+def export_files(pictures: DataFrame, id_column: str, folder: str) -> str:
+    """Write each row's ``png`` as ``<id>.png`` into a new subfolder, and return its path.
 
-    pictures.select(id_column, "png").foreachPartition(export)
+    Once all files are there, the file ``LATEST`` in ``folder`` names the subfolder. So readers
+    never see a part of a run or a mixture of two, and nothing that was in the folder is removed.
+    """
+    spark, run = pictures.sparkSession, f"run-{uuid.uuid4().hex}"
+    write_files(pictures.selectExpr(f"concat({id_column}, '.png')", "png"), f"{folder}/{run}")
+    write_text(spark, f"{folder}/LATEST", run)
+    return f"{folder}/{run}"
 
 
 def _compress_strips(strips: Iterable[tuple]) -> Iterator[tuple]:
@@ -94,21 +96,32 @@ def _compress_strips(strips: Iterable[tuple]) -> Iterator[tuple]:
         yield image_id, width, height, strip_rows, top, len(cells), _deflate(rgba)
 
 
-def _join_strips(images: Iterable[tuple]) -> Iterator[tuple]:
+def _joined(strips: DataFrame) -> DataFrame:
+    in_order = strips.repartition("image_id").sortWithinPartitions("image_id", "top")
+    return map_rows(in_order, _join_strips, _FILES)
+
+
+def _join_strips(strips: Iterable[tuple]) -> Iterator[tuple]:
     """Both checksums are sequential, so they stream over the strips, one inflated at a time."""
-    for image_id, width, height, strip_rows, n_pixels, strips in images:
-        given, parts = dict(strips), []
-        digest, adler = hashlib.sha256(), zlib.adler32(b"")
+    for (image_id, width, height, strip_rows), given in groupby(strips, lambda strip: strip[:4]):
+        header = struct.pack(png.IHDR, width, height, 8, png.RGBA_TYPE, 0, 0, 0)
+        file = bytearray(png.SIGNATURE + _chunk(b"IHDR", header) + _chunk(b"IDAT", _ZLIB_HEADER))
+        digest, adler, n_pixels = hashlib.sha256(), zlib.adler32(b""), 0
+        *_, next_top, count, deflated = next(given)
         for top in range(0, height, strip_rows):
             shape = (min(strip_rows, height - top), width, 4)
-            parts.append(given.get(top) or _deflate(np.zeros(shape, np.uint8)))
-            scanlines = zlib.decompressobj(-zlib.MAX_WBITS).decompress(parts[-1])
+            if top == next_top:
+                part, n_pixels = deflated, n_pixels + count
+                *_, next_top, count, deflated = next(given, (None, 0, b""))
+            else:
+                part = _deflate(np.zeros(shape, np.uint8))
+            file += _chunk(b"IDAT", part)
+            scanlines = zlib.decompressobj(-zlib.MAX_WBITS).decompress(part)
             adler = zlib.adler32(scanlines, adler)
             steps = np.frombuffer(scanlines, np.uint8).reshape(shape[0], -1)[:, 1:].reshape(shape)
             digest.update(steps.cumsum(axis=1, dtype=np.uint8))
-        parts[0] = _ZLIB_HEADER + parts[0]
-        parts[-1] += _FINAL_BLOCK + adler.to_bytes(4, "big")
-        yield image_id, width, height, n_pixels, digest.hexdigest(), _png_file(width, height, parts)
+        file += _chunk(b"IDAT", _FINAL_BLOCK + adler.to_bytes(4, "big")) + _chunk(b"IEND", b"")
+        yield image_id, width, height, n_pixels, digest.hexdigest(), file
 
 
 def _scanlines(rgba: np.ndarray) -> np.ndarray:
@@ -124,10 +137,5 @@ def _deflate(rgba: np.ndarray) -> bytes:
     return stream.compress(_scanlines(rgba)) + stream.flush(zlib.Z_SYNC_FLUSH)
 
 
-def _png_file(width: int, height: int, data: Iterable[bytes]) -> bytes:
-    header = struct.pack(png.IHDR, width, height, 8, png.RGBA_TYPE, 0, 0, 0)
-    chunks = [b"IHDR" + header, *(b"IDAT" + part for part in data), b"IEND"]
-    return png.SIGNATURE + b"".join(
-        (len(chunk) - 4).to_bytes(4, "big") + chunk + zlib.crc32(chunk).to_bytes(4, "big")
-        for chunk in chunks
-    )
+def _chunk(kind: bytes, body: bytes) -> bytes:
+    return len(body).to_bytes(4, "big") + kind + body + zlib.crc32(kind + body).to_bytes(4, "big")

@@ -6,28 +6,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.errors import InputError
-from millrace.operators.ordering import running_sum, scan
+from millrace.operators.ordering import rank_rows, running_sum, scan
 from millrace.plans.lineage import stage
 from millrace.plans.skew import join_lookup
 from millrace.plans.storage import matching_paths
+from millrace.sources.listing import list_files, numbered_files, with_content
 from millrace.sources.tables import read_parquet
 
+# Spark gives a file's path as an escaped URI.
+_PLAIN_PATH = "regexp_replace(url_decode(replace(_metadata.file_path, '+', '%2B')), ':///', ':/')"
+_LINES = r"split(regexp_replace(string(content), r'(\r\n?|\n)\z', ''), r'\r\n?|\n')"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Text files as ``line_no, line``, numbered from 0 by file name and place in the file.
 
     Each split numbers its own lines and learns its first number from the sizes of the splits
     before it, so the text is not shuffled. It is staged because splits depend on the number of
-    executors, and both passes must see the same ones.
+    executors, and both passes must see the same ones. A file that Spark's reader passes over for
+    its name is read whole, as one split.
     """
-    split = ["file", "split_start"]
-    lines = spark.read.text(path).selectExpr(
-        "_metadata.file_path AS file",
+    split = ["path", "split_start"]
+    lines = spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        f"{_PLAIN_PATH} AS path",
         "_metadata.file_block_start AS split_start",
         "monotonically_increasing_id() AS row_id",
         "make_valid_utf8(value) AS line",
     )
     lines = stage(lines, "lines")
+    missed = list_files(spark, path).join(lines.select("path").distinct(), "path", "anti")
+    whole = with_content(missed, compression="detect").where("length(content) > 0")
+    whole = whole.selectExpr("path", "0L", f"posexplode({_LINES}) AS (row_id, line)")
+    lines = lines.union(whole.withColumn("line", F.make_valid_utf8("line")))
     sizes = lines.groupBy(*split).agg(F.expr("count(*) AS n"), F.expr("min(row_id) AS first_id"))
     offsets = scan(sizes, split, running={"lines_so_far": running_sum("n")})
     offsets = offsets.selectExpr(*split, "lines_so_far - n - first_id AS id_offset")
@@ -39,12 +49,18 @@ def read_word_files(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).withColumnRenamed("line", "word")
 
 
+def read_dictionary(spark: SparkSession, path: str) -> DataFrame:
+    """A dictionary file or table as ``position, word``, counting its lines from 1 without gaps."""
+    numbered = rank_rows(read_input(spark, path, "word_list"), ["line_no"], "position")
+    return numbered.select("position", "word")
+
+
 def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
-    """JSON pages stored as ``<path>/<feed>/<page>``; file names give the order of publication."""
-    return _whole_files(spark, path, "page_id").selectExpr(
+    """JSON pages at any depth under ``<path>/<feed>``; paths give the order of publication."""
+    return with_content(numbered_files(spark, path, "page_id")).selectExpr(
         "page_id",
-        "element_at(split(path, '/'), -2) AS feed",
-        "modificationTime AS fetched_at",
+        "coalesce(branch, element_at(split(path, '/'), -2)) AS feed",
+        "timestamp_micros(modified) AS fetched_at",
         "make_valid_utf8(string(content)) AS body",
         "path",
     )
@@ -52,13 +68,13 @@ def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
 
 def read_image_files(spark: SparkSession, path: str) -> DataFrame:
     """A folder of picture files."""
-    files = _whole_files(spark, path, "file_id")
+    files = with_content(numbered_files(spark, path, "file_id"))
     return files.selectExpr("file_id", "content AS file_bytes", "path")
 
 
 def read_grid_files(spark: SparkSession, path: str) -> DataFrame:
     """A folder with one text grid per file."""
-    files = _whole_files(spark, path, "terrain_id")
+    files = with_content(numbered_files(spark, path, "terrain_id"))
     return files.selectExpr("terrain_id", "make_valid_utf8(string(content)) AS layout", "path")
 
 
@@ -80,9 +96,3 @@ def read_input(spark: SparkSession, path: str, name: str) -> DataFrame:
     if path.rstrip("/").endswith(".parquet") or name not in _RAW_READERS:
         return read_parquet(spark, path, name)
     return _RAW_READERS[name](spark, path)
-
-
-def _whole_files(spark: SparkSession, path: str, id_column: str) -> DataFrame:
-    """One row per non-empty file under ``path``, numbered from 0 in path order."""
-    files = spark.read.load(path, format="binaryFile", recursiveFileLookup=True)
-    return join_lookup(files, scan(files.select("path"), ["path"], position=id_column), ["path"])

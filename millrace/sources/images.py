@@ -6,15 +6,17 @@ from collections.abc import Iterable, Iterator, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from millrace.plans import limits
 from millrace.plans.batches import map_rows
 from millrace.sources import png
 
-# Pixels restored together. Small pictures share a step; a large one takes several.
+# Pixels restored together. Small pictures share a step; a large one has its own.
 PIXELS_PER_STEP = 1 << 19
 
+STRIPS = "image_id bigint, width int, height int, strip_rows int, top int, band array<int>"
+
 _BAND = "width int, height int, top int, band array<int>, problem string, raw binary"
 
 
@@ -61,10 +63,27 @@ def parse_images(
     )
 
 
-def declared_pixels() -> Column:
-    """Width times height as the header of ``file_bytes`` gives them; 0 if it is too short."""
-    sides = (f"double(conv(hex(substring(file_bytes, {at}, 4)), 16, 10))" for at in (17, 21))
-    return F.expr(f"if(length(file_bytes) >= 24, {' * '.join(sides)}, 0)")
+def parse_strips(files: DataFrame, halo: int = 0) -> DataFrame:
+    """Rows of ``STRIPS`` with ``problem`` and ``raw``: each picture as packed runs of whole rows.
+
+    A strip owns ``strip_rows`` rows from ``top`` on. Its ``band`` also holds up to ``halo`` rows
+    above and below them. A small picture is one strip.
+    """
+    strip_pixels = limits.STRIP_PIXELS.of(files)
+
+    def strips(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for item in decode(rows):
+            if isinstance(item, Unreadable):
+                yield item.key, None, None, None, None, None, item.problem, item.raw
+                continue
+            height, width, _ = item.rgba.shape
+            step = max(1, halo, strip_pixels // width)
+            for top in range(0, height, step):
+                band = to_argb(item.rgba[max(0, top - halo) : top + step + halo])
+                yield item.key, width, height, step, top, band, None, None
+
+    files = files.select("file_id", "file_bytes")
+    return map_rows(files, strips, f"{STRIPS}, problem string, raw binary")
 
 
 def decode(
@@ -79,8 +98,9 @@ def decode(
         except png.UnreadablePicture as error:
             yield Unreadable(key, str(error), data)
             continue
-        if band_pixels and picture.width * picture.height > band_pixels:
-            yield from _in_bands(key, picture, max(1, band_pixels // picture.width))
+        if picture.width * picture.height > (band_pixels or PIXELS_PER_STEP):
+            rows = max(1, band_pixels // picture.width) if band_pixels else picture.height
+            yield from _in_bands(key, picture, rows)
             continue
         waiting.append((key, picture))
         pixels += picture.width * picture.height
@@ -107,10 +127,6 @@ def _together(pictures: list[tuple[Any, png.Scanlines]]) -> Iterator[Band]:
 
 
 def _in_bands(key: Any, picture: png.Scanlines, rows: int) -> Iterator[Band]:
-    # The row above a band goes before it as an unfiltered scanline.
-    above = np.zeros((1, picture.rows.shape[1]), np.uint8)
+    image = png.unfilter_large(picture)
     for top in range(0, picture.height, rows):
-        band = np.concatenate([above, picture.rows[top : top + rows]])
-        (image,) = png.unfilter([png.Scanlines(band, picture.samples)])
-        above[0, 1:] = image[-1, :, : picture.samples].ravel()
-        yield Band(key, picture.height, top, image[1:])
+        yield Band(key, picture.height, top, image[top : top + rows])

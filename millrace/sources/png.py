@@ -87,18 +87,38 @@ def unfilter(pictures: Sequence[Scanlines]) -> list[np.ndarray]:
     plan = plan[:, np.argsort(plan[0], kind="stable")]
     pixels = canvas.view(np.uint32).ravel()
     for _, at, stride, kind in np.split(plan, np.flatnonzero(np.diff(plan[0])) + 1, axis=1):
-        own, left, up, corner = (
-            pixels[place].view(np.uint8).astype(np.int16)
-            for place in (at, at - 1, at - stride, at - stride - 1)
-        )
-        restored = own + _predict(np.repeat(kind, 4), left, up, corner)
-        pixels[at] = restored.astype(np.uint8).view(np.uint32)
+        _restore(pixels, kind, at, stride)
 
     for picture, image in zip(pictures, images):
         image[..., picture.samples :] = 255
     return images
 
 
+def unfilter_large(picture: Scanlines) -> np.ndarray:
+    """:func:`unfilter` for one picture, in no more memory than its pixels take."""
+    height, width = picture.height, picture.width
+    canvas = np.zeros((height + 1, width + 1, 4), np.uint8)
+    image, pixels = canvas[1:, 1:], canvas.view(np.uint32).ravel()
+    image[..., : picture.samples] = picture.rows[:, 1:].reshape(height, width, -1)
+    kinds = picture.rows[:, 0].copy()
+    for diagonal in range(width + height - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        _restore(pixels, kinds[y], y * width + (width + 2 + diagonal), width + 1)
+    image[..., picture.samples :] = 255
+    return image
+
+
+def _restore(
+    pixels: np.ndarray, kind: np.ndarray, at: np.ndarray, stride: np.ndarray | int
+) -> None:
+    own, left, up, corner = (
+        pixels[place].view(np.uint8).astype(np.int16)
+        for place in (at, at - 1, at - stride, at - stride - 1)
+    )
+    restored = own + _predict(np.repeat(kind, 4), left, up, corner)
+    pixels[at] = restored.astype(np.uint8).view(np.uint32)
+
+
 def _predict(kind: np.ndarray, left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
     """The predictions of the filters Sub (1), Up (2), Average (3) and Paeth (4)."""
     to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)

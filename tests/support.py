@@ -19,7 +19,7 @@ _HOT = {
     limits.MAX_KEY_ROWS.setting: 12,
     limits.COLLECTED_ROWS.setting: 0,
     limits.MODELS_PER_PASS.setting: 3,
-    limits.PICTURE_PIXELS.setting: 60,
+    limits.STRIP_PIXELS.setting: 60,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
 _NO_BROADCASTS = {
@@ -67,6 +67,14 @@ def table(spark, schema, rows, partitions=3):
     return small_table(spark, rows, SCHEMAS.get(schema, schema)).repartition(partitions)
 
 
+def files(folder, contents):
+    """Write texts or bytes by name into a folder, and return its path."""
+    for name, content in contents.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(folder)
+
+
 def assert_same_rows(actual, expected):
     """Compare rows in any order. Doubles may differ by rounding; all else must be equal."""
     actual, expected = (sorted(map(_plain, rows), key=_sort_key) for rows in (actual, expected))

@@ -11,20 +11,13 @@ from millrace.queries import articles_sql, cohorts_sql
 from millrace.sources.files import read_input, read_lines
 from tests import plain_png
 from tests.awkward_tables import article
-from tests.support import settings
+from tests.support import files, settings
 
 
 def run(job, output, *arguments):
     assert cli.main([job, "--output", output, *arguments]) == 0
 
 
-def files(folder, contents):
-    for name, content in contents.items():
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_bytes(content if isinstance(content, bytes) else content.encode())
-    return str(folder)
-
-
 def test_lines_are_numbered_in_file_order_across_splits(spark, tmp_path, any_plan):
     lines = [f"line {n}" if n % 9 else "" for n in range(400)]
     parts = {
@@ -87,7 +80,8 @@ def test_pictures_go_from_folder_to_folder(spark, tmp_path, output):
     uploads = {"a.txt": "no picture", "b.png": plain_png.encode([[(1, 2, 3)]])}
     relative = os.path.relpath(tmp_path / "my png")
     run("blur-images", output, files(tmp_path / "in", uploads), "--png-folder", relative)
-    assert plain_png.decode((tmp_path / "my png/1.png").read_bytes()) == [[(1, 2, 3, 255)]]
+    (written,) = tmp_path.glob("my png/run-*/1.png")
+    assert plain_png.decode(written.read_bytes()) == [[(1, 2, 3, 255)]]
     assert dict(spark.read.parquet(f"{output}/files").collect())[1].endswith("/in/b.png")
 
 

@@ -81,7 +81,7 @@ def test_blur_job_quarantines_unreadable_files_and_exports_the_rest(awkward, any
     files = awkward.read("image_files")
     pictures.blur_files(files, str(tmp_path), radius=1, png_folder=str(folder))
 
-    readable = brute_force.pictures(awkward)
+    readable, folder = brute_force.pictures(awkward), folder / (folder / "LATEST").read_text()
     exported = {int(f.stem): plain_png.decode(f.read_bytes()) for f in folder.iterdir()}
     assert {i: brute_force.by_place(rows) for i, rows in exported.items()} == {
         i: brute_force.blur(image, 1) for i, image in readable.items()
