@@ -170,9 +170,15 @@ def _checked(field: T.StructField) -> Column:
 def _rounded_mean(hours: str) -> str:
     """SQL for a mean that rounds alike however the rows are split among tasks.
 
-    Hours go back to minutes, which a decimal with nine places holds exactly. A tenth of an hour
-    is six minutes, so adding three per respondent and dividing rounds half away from zero.
+    Hours go back to minutes, of which 14 significant digits survive in a double, and those are
+    summed as decimals. A tenth of an hour is six minutes, so adding three per respondent and
+    dividing rounds half away from zero. Totals that could overflow a decimal are summed apart, as
+    doubles, so that no single cell can stop a job.
     """
-    minutes = f"sum(CAST({hours} * 60 AS decimal(38, 9)))"
+    own = f"({hours} * 60)"
+    written = f"if({own} = rint({own}), string({own}), format_string('%.13e', {own}))"
+    minutes = f"sum(CAST(if(abs({own}) < 1e9, {written}, '0') AS decimal(38, 18)))"
+    huge = f"sum(if(abs({own}) < 1e9, NULL, {own}))"
     tenths = f"(floor(abs({minutes})) + 3 * count(*)) DIV (6 * count(*))"
-    return f"int(sign({minutes})) * ({tenths}) / 10D AS {hours}"
+    exact = f"int(sign({minutes})) * ({tenths}) / 10D"
+    return f"coalesce(round(({huge} + {minutes}) / count(*) / 60, 1), {exact}) AS {hours}"

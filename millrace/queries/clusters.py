@@ -82,11 +82,11 @@ def thread_clusters_sampled_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def vector_distance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each labelled embedding is from the first embedding with the same label."""
+    """How far each embedding is from the first one with the same label; null without a label."""
     points = _embeddings(spark, data_dir)
     firsts = points.groupBy("label").agg(F.min_by("vector", "vec_id").alias("first"))
     squared = squared_distance("vector", "first").alias("squared_distance")
-    distances = join_lookup(points, firsts, ["label"]).select("vec_id", "label", squared)
+    distances = join_lookup(points, firsts, ["label"], "left").select("vec_id", "label", squared)
     return distances.withColumn("distance", F.sqrt("squared_distance"))
 
 

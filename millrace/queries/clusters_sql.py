@@ -107,7 +107,7 @@ DISTANCES_TO_FIRST_OF_LABEL = f"""
 WITH {_VECTORS}
 SELECT vec_id, label, {_SQUARED_DISTANCE} AS squared_distance, sqrt(squared_distance) AS distance
 FROM vectors
-JOIN (SELECT label, arg_min(vector, vec_id) AS centre FROM vectors GROUP BY 1) USING (label)
+LEFT JOIN (SELECT label, arg_min(vector, vec_id) AS centre FROM vectors GROUP BY 1) USING (label)
 """
 
 NEAREST_CENTRES = f"""

@@ -16,14 +16,20 @@ _ELEMENT_SCHEMA = "struct<text: variant, retweets: variant, retweet_count: varia
 _WRAPPED = "concat('[', body, ',', xxhash64(body), ']')"
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
 
+# With every string emptied, only an element that is an object starts with a brace.
+_OUTLINE = r"""regexp_replace(body, r'"(?:[^"\\]++|\\.)*+"', '""')"""
+
 # A variant cannot hold an object that repeats a member's name. The second branch reads the rare
 # page that has one, element by element.
 _ELEMENTS = f"""
     CASE WHEN try_variant_get(wrapped, '$[1]', 'bigint') = xxhash64(body)
          THEN try_variant_get(wrapped, '$[0]', 'array<variant>')
          WHEN get(from_json({_WRAPPED}, 'array<string>', {_STRICT}), 1) = string(xxhash64(body))
-         THEN transform(from_json(body, 'array<string>'),
-                        element -> to_variant_object(from_json(element, '{_ELEMENT_SCHEMA}')))
+         THEN zip_with(
+             from_json(body, 'array<string>'), from_json({_OUTLINE}, 'array<string>'),
+             (element, outline) -> if(startswith(outline, '{{'),
+                                      to_variant_object(from_json(element, '{_ELEMENT_SCHEMA}')),
+                                      CAST(element AS variant)))
     END
 """
 _GIVEN_COUNT = """

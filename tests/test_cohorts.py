@@ -40,6 +40,7 @@ def test_columns_are_assigned_to_families_by_prefix():
         ([3], 0.1),
         ([-3], -0.1),
         ([2.999999], 0.0),
+        ([2.9999999996], 0.0),
         ([21], 0.4),
         ([0.1, 8.7, 0.2], 0.1),
         ([68, 70], 1.2),
@@ -50,6 +51,11 @@ def test_means_round_exactly_and_half_away_from_zero(spark, minutes, hours):
     assert means.first().primary_needs == hours
 
 
+def test_one_huge_cell_does_not_stop_the_job(spark, output):
+    lines = csv(spark, f"{CODES},t05", "a,1,1,30,12" + "0" * 29, "b,1,1,30,6")
+    assert jobs.cohort_report(lines, output).first().work == pytest.approx(1e28)
+
+
 def test_a_family_without_columns_has_no_hours(spark, output):
     means = jobs.cohort_report(csv(spark, f"{CODES},t05", "a,1,1,30,90"), output)
     assert means.collect() == [("working", "male", "active", 0.0, 1.5, 0.0, 1)]
