@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from functools import lru_cache
+from itertools import accumulate
+from operator import attrgetter, getitem
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.plans.batches import code_points, map_rows
+from millrace.plans.batches import code_points, in_steps, map_rows
 from millrace.plans.lineage import stage
 from millrace.plans.skew import join_lookup
 
@@ -91,15 +92,29 @@ def collect_code(codes: DataFrame) -> dict[str, str]:
 
 def encode_texts(texts: DataFrame, code: Mapping[str, str]) -> DataFrame:
     """Replace ``text`` by ``n_bits`` and ``payload``: its codes, highest bit first, zero-padded."""
-    others = texts.drop("text").schema
-
-    def encode(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for *kept, text in rows:
-            bits = np.frombuffer("".join(map(code.__getitem__, text)).encode(), np.uint8) & 1
-            yield *kept, len(bits), np.packbits(bits).tobytes()
+    symbols = sorted(code)
+    numbers = np.full(ord(max(symbols, default="\0")) + 1, -1, np.int32)
+    numbers[list(map(ord, symbols))] = range(len(symbols))
+    # After the codes come the eight paddings that a text can end with.
+    pieces = [*map(code.get, symbols), *("0" * zeros for zeros in range(8))]
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, widths = pa.array(pieces), np.array(list(map(len, pieces)))
+        for part in (batch[step] for batch in batches for step in in_steps(batch["text"])):
+            rows, characters = code_points(part["text"])
+            chosen = numbers[characters]
+            n_bits = np.bincount(rows, widths[chosen], len(part)).astype(np.int64)
+            ends = np.searchsorted(rows, np.arange(len(part)), "right")
+            bits = table.take(np.insert(chosen, ends, len(symbols) + -n_bits % 8)).buffers()[2]
+            offsets = np.append(0, np.cumsum((n_bits + 7) // 8)).astype(np.int32)
+            packed = np.packbits(np.frombuffer(bits or b"", np.uint8) & 1)
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(packed)]
+            payloads = pa.Array.from_buffers(pa.binary(), len(part), buffers)
+            encoded = part.append_column("n_bits", pa.array(n_bits))
+            yield encoded.append_column("payload", payloads).drop_columns("text")
 
-    schema = f"{others.toDDL()}, n_bits bigint, payload binary"
-    return map_rows(texts.select(*others.names, "text"), encode, schema)
+    others = texts.drop("text").schema
+    return texts.mapInArrow(encode, f"{others.toDDL()}, n_bits bigint, payload binary")
 
 
 def decode_texts(encoded: DataFrame, code: Mapping[str, str]) -> DataFrame:
@@ -108,30 +123,39 @@ def decode_texts(encoded: DataFrame, code: Mapping[str, str]) -> DataFrame:
     symbols = {bits: symbol for symbol, bits in code.items()}
 
     def decode(rows: Iterable[tuple]) -> Iterator[tuple]:
-        @lru_cache(maxsize=1 << 18)
-        def read(pending: str, byte: int, width: int = 8) -> tuple[str, str]:
-            """The symbols that a byte's first bits complete, and the bits left pending."""
-            found = ""
-            for bit in f"{byte:08b}"[:width]:
-                pending += bit
-                if pending in symbols:
-                    found, pending = found + symbols[pending], ""
-            return found, pending
-
+        start = _State("", symbols, {})
         for *kept, n_bits, payload in rows:
             whole_bytes, last_bits = divmod(n_bits, 8)
-            pieces, pending = [], ""
-            for byte in payload[:whole_bytes]:
-                piece, pending = read(pending, byte)
-                pieces.append(piece)
-            if last_bits:
-                pieces.append(read(pending, payload[whole_bytes], last_bits)[0])
-            yield *kept, "".join(pieces)
+            *states, last = accumulate(payload[:whole_bytes], getitem, initial=start)
+            text = "".join(map(getitem, map(attrgetter("completed"), states), payload))
+            yield *kept, text + (last.read(payload[whole_bytes], last_bits)[0] if last_bits else "")
 
     schema = f"{others.toDDL()}, text string"
     return map_rows(encoded.select(*others.names, "n_bits", "payload"), decode, schema)
 
 
+class _State(dict):
+    """A decoder with some bits pending: a table from each byte to the next state, filled on use."""
+
+    def __init__(self, pending: str, symbols: Mapping[str, str], known: dict[str, _State]) -> None:
+        self._pending, self._symbols, self._known = pending, symbols, known
+        self.completed: dict[int, str] = {}
+
+    def read(self, byte: int, width: int = 8) -> tuple[str, str]:
+        """The symbols that a byte's first bits complete, and the bits left pending."""
+        found, pending = "", self._pending
+        for bit in f"{byte:08b}"[:width]:
+            pending += bit
+            if pending in self._symbols:
+                found, pending = found + self._symbols[pending], ""
+        return found, pending
+
+    def __missing__(self, byte: int) -> _State:
+        self.completed[byte], pending = self.read(byte)
+        self[byte] = self._known.setdefault(pending, _State(pending, self._symbols, self._known))
+        return self[byte]
+
+
 def _histograms(texts: pa.Array) -> pa.ListArray:
     rows, characters = code_points(texts)
     alphabet = np.flatnonzero(np.bincount(characters))

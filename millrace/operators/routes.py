@@ -1,82 +1,82 @@
 """Shortest routes across many terrains.
 
 A terrain arrives as one row and its route may be thousands of moves long, so it is searched where
-it is read: a join per move would cost far more than the search. For a terrain that is too large
-for one row, :func:`cell_edges` turns its cells into edges for the distributed search.
+it is read: a join per move would cost far more than the search. All terrains of a batch form one
+graph, whose frontier advances by array operations.
 """
 
 from __future__ import annotations
 
-from collections import deque
-from collections.abc import Iterable, Iterator
-
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.graph import MOVES, path_moves
-from millrace.plans.batches import map_rows
+from millrace.operators.graph import path_moves
+from millrace.plans.batches import code_points, in_steps
 from millrace.sources.grids import GAP, GOAL, START
 
 HAS_START_AND_GOAL = f"contains(layout, '{START}') AND contains(layout, '{GOAL}')"
 
-# The change of row and column for Left, Right, Up and Down.
-_OFFSETS = ((0, -1), (0, 1), (-1, 0), (1, 0))
-
 
 def terrain_routes(terrains: DataFrame) -> DataFrame:
     """``terrain_id, status, hops, moves`` from each terrain's first start to its first goal.
 
     The status is ``invalid`` without a start or a goal, else ``unreachable`` or ``solved``.
     """
-    layouts = terrains.selectExpr("terrain_id", f"if({HAS_START_AND_GOAL}, layout, NULL) AS layout")
-    routes = map_rows(layouts, _solve, "terrain_id bigint, status string, path string")
-    return routes.select(
-        "terrain_id", "status", F.length("path").alias("hops"), path_moves("path").alias("moves")
-    )
-
-
-def cell_node(row_no: int, col_no: int) -> int:
-    """The node that stands for a cell in :func:`cell_edges`."""
-    return (row_no << 32) + col_no
 
-
-def cell_edges(cells: DataFrame) -> DataFrame:
-    """The moves between the ground cells ``row_no, col_no`` of one terrain, as an edge table."""
-    nodes = cells.selectExpr("shiftleft(bigint(row_no), 32) + col_no AS src")
-    moves = ", ".join(f"src + {cell_node(*by)}L, '{move}'" for by, move in zip(_OFFSETS, MOVES))
-    edges = nodes.selectExpr("src", f"stack(4, {moves}) AS (dst, move_label)", "true AS allowed")
-    return edges.join(nodes.toDF("dst"), "dst", "semi").select(*edges.columns)
-
-
-def _solve(terrains: Iterable[tuple]) -> Iterator[tuple]:
-    for terrain_id, layout in terrains:
-        if layout is None:
-            yield terrain_id, "invalid", None
-        else:
-            path = _shortest_path(layout.split("\n"))
-            yield terrain_id, "solved" if path else "unreachable", path
+    @F.arrow_udf("array<tinyint>")
+    def search(layouts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([_shortest_paths(layouts[step]) for step in in_steps(layouts)])
+
+    valid = F.expr(HAS_START_AND_GOAL)
+    numbers = search(F.when(valid, F.concat("layout", F.lit("\n"))))
+    path = F.array_join(numbers.cast("array<string>"), "")
+    hops = F.nullifzero(F.length("path"))
+    status = F.when(hops.isNotNull(), "solved").when(valid, "unreachable").otherwise("invalid")
+    return terrains.withColumn("path", path).select(
+        "terrain_id", status.alias("status"), hops.alias("hops"), path_moves("path").alias("moves")
+    )
 
 
-def _shortest_path(lines: list[str]) -> str | None:
-    """Trying moves in order from a queue reaches every cell first by its preferred path."""
-    start, goal = (
-        next((row, line.index(mark)) for row, line in enumerate(lines) if mark in line)
-        for mark in (START, GOAL)
+def _shortest_paths(layouts: pa.Array) -> pa.Array:
+    """The numbers of the moves: spread distances from the goals, then walk down from the starts."""
+    terrain, symbols = code_points(layouts)
+    neighbours = _neighbours(terrain, symbols)
+    starts, goals = (
+        places[np.unique(terrain[places], return_index=True)[1]]
+        for places in (np.flatnonzero(symbols == ord(mark)) for mark in (START, GOAL))
     )
-    arrived_by: dict[tuple[int, int], int | None] = {start: None}
-    queue = deque([start])
-    while queue and goal not in arrived_by:
-        row, col = queue.popleft()
-        for move, (down, right) in enumerate(_OFFSETS):
-            cell = r, c = row + down, col + right
-            inside = 0 <= r < len(lines) and 0 <= c < len(lines[r])
-            if inside and lines[r][c] != GAP and cell not in arrived_by:
-                arrived_by[cell] = move
-                queue.append(cell)
-    if goal not in arrived_by:
-        return None
-    moves, (row, col) = [], goal
-    while (move := arrived_by[row, col]) is not None:
-        moves.append(str(move))
-        row, col = row - _OFFSETS[move][0], col - _OFFSETS[move][1]
-    return "".join(reversed(moves))
+    # The extra cell at the end stands for all that is not ground, and counts as visited.
+    distance = np.append(np.full(len(symbols), -1), len(symbols))
+    frontier, depth = goals, 0
+    while len(frontier):
+        distance[frontier] = depth
+        reached = neighbours[:, frontier]
+        frontier, depth = pc.unique(reached[distance[reached] < 0]).to_numpy(), depth + 1
+
+    at = starts[distance[starts] > 0]
+    ends = np.cumsum(np.bincount(terrain[at], distance[at], len(layouts))).astype(np.int32)
+    moves = np.empty(ends[-1], np.int8)
+    while len(at):
+        move = (distance[neighbours[:, at]] == distance[at] - 1).argmax(axis=0)
+        moves[ends[terrain[at]] - distance[at]] = move
+        at = neighbours[move, at]
+        at = at[distance[at] > 0]
+    return pa.ListArray.from_arrays(np.append(np.int32(0), ends), moves)
+
+
+def _neighbours(terrain: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    """For Left, Right, Up and Down, the ground cell next to each character, or -1."""
+    cells, is_break = np.arange(len(symbols)), symbols == ord("\n")
+    line = np.cumsum(is_break) - is_break
+    line_starts = np.append(0, np.flatnonzero(is_break) + 1)
+    column = cells - line_starts[line]
+    ground = ~is_break & (symbols != ord(GAP))
+    found = []
+    for down, right in (0, -1), (0, 1), (-1, 0), (1, 0):
+        other = (line_starts[line + down] + column + right) % max(1, len(symbols))
+        exists = ground[other] & (line[other] == line + down) & (terrain[other] == terrain)
+        found.append(np.where(exists, other, -1))
+    return np.stack(found)

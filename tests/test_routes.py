@@ -7,9 +7,8 @@ import pytest
 from millrace.errors import InputError
 from millrace.jobs.routes import solve_terrains
 from millrace.operators import graph
-from millrace.operators.routes import cell_edges, cell_node, terrain_routes
+from millrace.operators.routes import terrain_routes
 from millrace.queries import routes
-from millrace.sources.grids import grid_cells
 from tests import brute_force
 from tests.support import assert_same_rows, table
 
@@ -36,12 +35,9 @@ def test_strict_mode_refuses_a_terrain_without_a_goal(spark, output):
         solve_terrains(table(spark, "terrains", [(1, "ST"), (2, "So")]), output, strict=True)
 
 
-def test_the_distributed_search_finds_the_same_route_in_a_terrain(spark, output):
-    layout = "oSo\no-o\noTo"
-    edges = cell_edges(grid_cells(table(spark, "terrains", [(1, layout)])))
-    goals = table(spark, "goal bigint", [(cell_node(2, 1),)])
-    (found,) = graph.shortest_paths(edges, cell_node(0, 1), goals, output).collect()
-    assert found.moves == brute_force.route(layout)[1] == ["Left", "Down", "Down", "Right"]
+def test_equally_short_routes_are_told_apart_by_their_first_move(spark):
+    (found,) = terrain_routes(table(spark, "terrains", [(1, "oSo\no-o\noTo")])).collect()
+    assert found.moves == ["Left", "Down", "Down", "Right"]
 
 
 def test_the_search_ends_once_all_goals_are_found(spark, output):
