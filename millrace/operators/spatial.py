@@ -70,7 +70,7 @@ def snapshot_summaries(bodies: DataFrame) -> DataFrame:
 def grid_bins(bodies: DataFrame, side: int = GRID_SIDE) -> DataFrame:
     """``n_bodies`` and ``mass`` in every cell of each snapshot's square grid, empty ones too."""
     occupied = (
-        _with_cells(bodies, side)
+        with_cells(bodies, side)
         .groupBy("snapshot_id", "cell_x", "cell_y")
         .agg(F.expr("count(*) AS n_bodies"), F.expr("sum(mass) AS mass"))
     )
@@ -88,7 +88,7 @@ def quad_rollup(bodies: DataFrame, full_depth: int = 3, max_depth: int = 8) -> D
         raise ValueError("depths must satisfy 0 <= full_depth <= max_depth <= 30")
     frame = ["snapshot_id", "min_x", "min_y", "size"]
     sums = {"n": "1L", "mass": "mass", "moment_x": "mass * x", "moment_y": "mass * y"}
-    leaves = _with_cells(bodies, 1 << max_depth).groupBy(*frame, "cell_x", "cell_y")
+    leaves = with_cells(bodies, 1 << max_depth).groupBy(*frame, "cell_x", "cell_y")
     leaves = leaves.agg(*(F.expr(f"sum({term}) AS {name}") for name, term in sums.items()))
     leaves = checkpoint(leaves)
     # An empty leaf under every cell of the complete part makes those cells appear.
@@ -138,7 +138,7 @@ def flag_outliers(
     bodies: DataFrame, side: int = GRID_SIDE, rule: EscapeRule = EscapeRule()
 ) -> DataFrame:
     """Add each body's grid cell and whether it is an ``outlier`` escaping from its snapshot."""
-    located = _with_cells(bodies, side, "total_mass", "mass_x", "mass_y")
+    located = with_cells(bodies, side, "total_mass", "mass_x", "mass_y")
     offsets = located.selectExpr("*", "x - mass_x AS dx", "y - mass_y AS dy")
     outlier = f"""
         CASE WHEN (cell_x IN (0, {side - 1}) OR cell_y IN (0, {side - 1}))
@@ -151,7 +151,7 @@ def flag_outliers(
     return distances.selectExpr(*bodies.columns, "cell_x", "cell_y", outlier)
 
 
-def _with_cells(bodies: DataFrame, side: int, *figures: str) -> DataFrame:
+def with_cells(bodies: DataFrame, side: int, *figures: str) -> DataFrame:
     """Add each body's cell, and its snapshot's corner, size and any other ``figures``."""
     if side < 1:
         raise ValueError("a grid has at least one cell per side")

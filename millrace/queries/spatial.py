@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.jobs.motion import advance_snapshots
 from millrace.jobs.outliers import remove_outliers
 from millrace.operators import spatial
 from millrace.plans.storage import scratch_path
@@ -39,5 +40,10 @@ def snapshot_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("body_id", "snapshot_id", "cell_x", "cell_y", "outlier")
 
 
+def snapshot_step_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored bodies after one time step under mutual gravity, without those that escape."""
+    return advance_snapshots(read_table(spark, data_dir, "bodies"), scratch_path(spark, "step"))
+
+
 def _bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     return accepted(spatial.check_bodies(read_table(spark, data_dir, "bodies")))
