@@ -22,6 +22,7 @@ from millrace.jobs import (
     embeddings,
     indexing,
     ingest,
+    motion,
     outliers,
     palettes,
     pictures,
@@ -31,11 +32,14 @@ from millrace.jobs import (
     term_ranking,
     thread_clusters,
 )
+from millrace.plans import limits
 from millrace.plans.storage import store
 from millrace.sources.files import read_input
+from millrace.sources.listing import numbered_files
 from millrace.sources.tables import SCHEMAS, read_parquet
 from millrace.sources.wide_csv import Header, read_header
 from millrace.streaming import forms, rankings
+from millrace.streaming.job import stream_session
 
 # Each job's function and the kinds of input that it takes.
 BATCH_JOBS = {
@@ -44,6 +48,7 @@ BATCH_JOBS = {
     "load-wide-csv": (ingest.load_wide_csv, "survey_lines"),
     "load-posts": (ingest.load_posts, "feed_pages"),
     "load-images": (ingest.load_images, "image_files"),
+    "load-mixed-images": (ingest.load_mixed_images, "image_files"),
     "load-grids": (ingest.load_grids, "terrains"),
     "rank-terms": (term_ranking.rank_dump, "article_lines"),
     "rank-terms-any-case": (term_ranking.rank_dump_in_any_case, "article_lines"),
@@ -76,6 +81,7 @@ BATCH_JOBS = {
     "apply-shared-palette": (palettes.apply_shared_palette, "pixels"),
     "learn-palettes": (palettes.learn_image_palettes, "pixels"),
     "remove-outliers": (outliers.remove_outliers, "bodies"),
+    "advance-snapshots": (motion.advance_snapshots, "bodies"),
     "solve-terrains": (routes.solve_terrains, "terrains"),
     "search-graph": (routes.search_graph, "edges"),
     "route-to-end-states": (routes.route_to_end_states, "edges"),
@@ -100,6 +106,7 @@ OPTION_HELP = {
     "expected_vectors": "fail unless exactly this many questions take part",
     "fraction": "chance of each thread to be kept",
     "grid_side": "cells along each side of a snapshot's grid",
+    "integer_percent": "report 100 for a cluster of one term and 0 for a mixed one",
     "iterations": "number of k-means iterations",
     "keywords": "substrings that select a post",
     "max_iterations": "stop after this many iterations",
@@ -115,8 +122,10 @@ OPTION_HELP = {
     "speed": "how fast an outlier leaves at least, in escape velocities",
     "spread": "distance between neighbouring terms",
     "start": "the node to search from, instead of the smallest source",
+    "steps": "number of time steps",
     "strict": "fail on unusable input instead of setting it aside",
     "terms": "the vocabulary, in order",
+    "time_step": "length of a time step",
     "top": "number of posts to publish",
 }
 
@@ -178,11 +187,13 @@ def _add_options(command: argparse.ArgumentParser, function: Callable) -> None:
 
 def _run_batch(spark: SparkSession, job: str, options: dict) -> DataFrame:
     function, *names = BATCH_JOBS[job]
-    inputs = [read_input(spark, options.pop(name), name) for name in names]
-    for rows in inputs:
+    paths = [options.pop(name) for name in names]
+    inputs = [read_input(spark, path, name) for path, name in zip(paths, names)]
+    for path, rows in zip(paths, inputs):
         if "path" in rows.columns:
             # Results refer to whole files by number; this table says which file each number is.
-            store(rows.select(rows.columns[0], "path"), f"{options['output']}/files")
+            files = numbered_files(spark, path, rows.columns[0])
+            store(files.select(rows.columns[0], "path"), f"{options['output']}/files")
     return function(*inputs, **options)
 
 
@@ -191,7 +202,9 @@ def _run_stream(spark: SparkSession, job: str, options: dict) -> DataFrame:
     inbox, interval = options.pop(name), options.pop("every")
     if "header" in inspect.signature(function).parameters:
         options["header"] = read_header(read_parquet(spark, inbox, name))
-    stream_job = function(spark.readStream.schema(SCHEMAS[name]).parquet(inbox), **options)
+    most = spark.conf.get(limits.BATCH_BYTES.setting, str(limits.BATCH_BYTES.default))
+    reader = stream_session(spark).readStream.option("maxBytesPerTrigger", most)
+    stream_job = function(reader.schema(SCHEMAS[name]).parquet(inbox), **options)
     if interval:
         stream_job.follow(interval)
         return stream_job.result()

@@ -34,7 +34,7 @@ def merge_into_index(lines: DataFrame, output: str, *, terms: Sequence[str] = TE
     when that mentions nothing, so an old or repeated delivery changes nothing.
     """
     schema = "term string, title string, line_no bigint"
-    index = KeyedTable(lines.sparkSession, f"{output}/current-index", schema, ["term", "title"])
+    index = KeyedTable(lines.sparkSession, f"{output}/current-index", schema, ["title", "term"])
     mentions = with_mentions(accepted(parse_articles(lines)), terms)
     delivered = mentions.groupBy("title").agg(F.expr("max(struct(line_no, terms)) AS new"))
     delivered = checkpoint(delivered)
@@ -48,5 +48,5 @@ def merge_into_index(lines: DataFrame, output: str, *, terms: Sequence[str] = TE
         .selectExpr("*", "explode(array_union(kept, coalesce(terms, kept))) AS term")
         .selectExpr("term", "title", "line_no", f"NOT array_contains(kept, term) AS {DELETED}")
     )
-    index.upsert(changes.sortWithinPartitions("term"))
+    index.upsert(changes)
     return index.read().where("term != ''")

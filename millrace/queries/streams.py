@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,5 +61,7 @@ def stream_cohort_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _backfill(rows: DataFrame, make_job: Callable[[DataFrame, str], StreamJob]) -> DataFrame:
     output = scratch_path(rows.sparkSession, "stream")
-    job = make_job(replay(rows, f"{output}/inbox"), output)
-    return replace(job, partitions=job.partitions or partitions_for(rows)).catch_up()
+    make_job(replay(rows, f"{output}/inbox"), output).catch_up()
+    # The stream ran on a session of its own; the result is read on the caller's.
+    inbox = rows.sparkSession.readStream.schema(rows.schema).parquet(f"{output}/inbox")
+    return make_job(inbox, output).result()

@@ -20,7 +20,7 @@ class BatchLog:
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is already stored, and return the stored batch."""
-        if _name(batch_id) not in committed(self.spark, self.path):
+        if not committed(self.spark, self.path, _name(batch_id)):
             commit(rows, self.path, _name(batch_id))
         return self._load([_name(batch_id)])
 

@@ -5,18 +5,21 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millrace.functions.columns import empty_table
 from millrace.plans.lineage import checkpoint
 from millrace.plans.skew import broadcast_if_small
-from millrace.plans.storage import commit, committed
+from millrace.plans.storage import commit, committed, files_and_bytes
 
 DELETED = "_deleted"
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
+_SNAPSHOT, _CHANGES, _MERGED = "snapshot", "changes", "merged"
+
+# A lookup of up to this many values of the first key names each of them to the Parquet reader.
+_LISTED_VALUES = 256
 
 
 @dataclass(frozen=True)
@@ -24,8 +27,9 @@ class KeyedTable:
     """Numbered folders under ``path``, each a whole snapshot or the rows changed since the last.
 
     An upsert writes only its own rows. A folder counts once its commit marker exists, so a stop
-    leaves either the old or the new table. Every ``compact_after`` upserts the table is written
-    anew, which bounds the work of a read. There is one writer at a time, and keys are not null.
+    leaves either the old or the new table. Every ``compact_after`` upserts the changes are merged,
+    which bounds the work of a read. The snapshot is written anew, in ranges of the keys, only once
+    the changes have grown to half its size. There is one writer at a time, and keys are not null.
     """
 
     spark: SparkSession
@@ -43,21 +47,18 @@ class KeyedTable:
         """The current rows. Later writes do not affect the returned DataFrame.
 
         ``matching`` holds some or all key columns and selects the rows that agree with it. If it
-        is small, the table is only scanned and not shuffled.
+        is small, the table is not shuffled, and row groups without its first keys are skipped.
         """
         live = self._live()
         if not live:
             return empty_table(self.spark, self.schema)
         wanted = None if matching is None else broadcast_if_small(matching.distinct())
-        snapshot = self._load(live[:1], _SNAPSHOT, wanted)
+        in_range = self._first_key_filter(wanted)
+        snapshot = self._load(live[:1], _SNAPSHOT, wanted).where(in_range)
         if len(live) == 1:
             return snapshot
-        changes = self._load(live[1:], _CHANGES, wanted)
-        latest = changes
-        if len(live) > 2:
-            newest = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
-            latest = changes.withColumn("_age", F.row_number().over(newest)).where("_age = 1")
-        return self._apply(snapshot, changes, latest)
+        changes = self._load(live[1:], _CHANGES, wanted).where(in_range)
+        return self._apply(snapshot, changes, self._latest(changes) if len(live) > 2 else changes)
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
@@ -68,22 +69,38 @@ class KeyedTable:
         version, live = self._next(version), self._live()
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
+        rows = rows.withColumn("_version", F.lit(version)).sortWithinPartitions(*self.keys)
         if not live:
             self.replace(rows.where(f"NOT {DELETED}"), version)
-        elif len(live) > self.compact_after:
-            rows = checkpoint(rows)
-            self.replace(self._apply(self.read(), rows, rows), version)
+        elif len(live) <= self.compact_after:
+            self._commit(rows, version, _CHANGES)
+        elif 2 * self._bytes(live[1:]) < self._bytes(live[:1]):
+            changes = self._load(live[1:], _CHANGES, None)
+            self._commit(self._latest(changes.union(rows[changes.columns])), version, _MERGED)
         else:
-            self._commit(rows.withColumn("_version", F.lit(version)), version, _CHANGES)
+            rows = checkpoint(rows)
+            self.replace(self._apply(self.read(), rows, rows).orderBy(*self.keys), version)
 
     def superseded(self) -> list[str]:
         """Folders that new reads no longer use, for a retention policy to expire."""
-        names = committed(self.spark, self.path)
-        return [f"{self.path}/{name}" for name in names[: _last_snapshot(names)]]
+        names, live = committed(self.spark, self.path), self._live()
+        return [f"{self.path}/{name}" for name in names if name not in live]
 
     def _live(self) -> list[str]:
-        names = committed(self.spark, self.path)
-        return names[_last_snapshot(names) :]
+        names = _from_last(committed(self.spark, self.path), _SNAPSHOT)
+        return names[:1] + _from_last(names[1:], _MERGED)
+
+    def _bytes(self, names: Sequence[str]) -> int:
+        return sum(files_and_bytes(self.spark, f"{self.path}/{name}")[1] for name in names)
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        newest = Window.partitionBy(*self.keys).orderBy(F.desc("_version"))
+        return changes.withColumn("_age", F.row_number().over(newest)).where("_age = 1")
+
+    def _first_key_filter(self, wanted: DataFrame | None) -> Column:
+        if wanted is None or self.keys[0] not in wanted.columns:
+            return F.lit(True)
+        return covering_filter(wanted, self.keys[0])
 
     def _next(self, version: int | None) -> int:
         current = self.version()
@@ -105,8 +122,16 @@ class KeyedTable:
         commit(rows.select(*schema.names).to(schema), self.path, f"{version:012d}-{kind}")
 
     def _stored_schema(self, kind: str) -> str:
-        return self.schema + (f", {DELETED} boolean, _version bigint" if kind == _CHANGES else "")
+        return self.schema + (f", {DELETED} boolean, _version bigint" if kind != _SNAPSHOT else "")
+
+
+def covering_filter(rows: DataFrame, name: str) -> Column:
+    """A condition that every value of a column meets, and by which Parquet can skip row groups."""
+    first = rows.select(name).orderBy(name).take(_LISTED_VALUES + 1)
+    if len(first) <= _LISTED_VALUES:
+        return F.col(name).isin(sorted({row[name] for row in first}))
+    return F.col(name).between(first[0][name], rows.orderBy(F.desc(name)).first()[name])
 
 
-def _last_snapshot(names: Sequence[str]) -> int:
-    return max((place for place, name in enumerate(names) if name.endswith(_SNAPSHOT)), default=0)
+def _from_last(names: list[str], kind: str) -> list[str]:
+    return names[max((place for place, n in enumerate(names) if n.endswith(kind)), default=0) :]

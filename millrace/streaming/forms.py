@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from millrace.functions.numbers import typed_number
 from millrace.functions.text import remaining_length, warning_band
 from millrace.operators.ordering import Running, running_max, scan
+from millrace.plans.lineage import checkpoint
 from millrace.plans.skew import join_lookup
 from millrace.sinks.batch_log import BatchLog
-from millrace.sinks.keyed_table import DELETED, KeyedTable
+from millrace.sinks.keyed_table import DELETED, KeyedTable, covering_filter
 from millrace.streaming.job import StreamJob, each_batch, upsert_job
 
 NUMBER_FIELDS = ("a", "b", "c")
@@ -57,16 +58,26 @@ def corrected_changes(edits: DataFrame, output: str) -> StreamJob:
     """Keep the log of events that changed their field, putting late events in their place.
 
     A late event may be a change itself, and may make or unmake the change of the event after it,
-    so all events are kept. A batch rescans each of its fields from its earliest new event on.
+    so all events are kept. They are read only for the sessions that have a late event; any other
+    event needs just the newest one of its field.
     """
     events = BatchLog(edits.sparkSession, f"{output}/events", _EVENT_SCHEMA)
     keys = ["session_id", "seq"]
     changes = KeyedTable(edits.sparkSession, f"{output}/result", _EVENT_SCHEMA, keys)
+    newest = KeyedTable(edits.sparkSession, f"{output}/newest", _EVENT_SCHEMA, _FIELD)
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        arrived = events.append(batch, batch_id).selectExpr("*", "true AS is_new")
-        known = events.read(before=batch_id).selectExpr("*", "false AS is_new").union(arrived)
-        earliest = arrived.groupBy(*_FIELD).agg(F.min("seq").alias("earliest"))
+        arrived = events.append(batch.sortWithinPartitions("session_id"), batch_id)
+        carried = newest.read(matching=arrived.select(*_FIELD))
+        fields = checkpoint(_field_summaries(arrived, carried))
+        # A batch that is repeated after its newest events were saved finds all its fields late.
+        late = fields.where("earliest <= last.seq")
+        earlier = fields.where("earliest > last.seq").select(*_FIELD, "last.*").select(*_EVENT)
+        if not late.isEmpty():
+            history = events.read(before=batch_id).where(covering_filter(late, "session_id"))
+            earlier = earlier.union(history)
+        known = _marked(arrived, earlier)
+        earliest = fields.select(*_FIELD, "earliest")
         # Copies collapse into one row, and so do all earlier events: into the last of them.
         tails = (
             join_lookup(known, earliest, _FIELD)
@@ -77,10 +88,11 @@ def corrected_changes(edits: DataFrame, output: str) -> StreamJob:
         previous = _previous("struct(seq, field_value, is_new)")
         compared = scan(tails, ["seq"], _FIELD, running=previous, sized_by=known)
         touched = compared.where(f"if(is_new, {_IS_CHANGE}, previous.is_new)")
+        newest.upsert(fields.select(*_FIELD, "newest.*"))
         changes.upsert(touched.selectExpr(*_EVENT, f"NOT {_IS_CHANGE} AS {DELETED}"), batch_id)
 
     writer = each_batch(edits.select(*_EVENT), "append", output, changes, correct)
-    return StreamJob(edits.sparkSession, [writer], changes.read)
+    return StreamJob([writer], changes.read)
 
 
 def changes_as_they_arrive(edits: DataFrame, output: str) -> StreamJob:
@@ -104,7 +116,21 @@ def changes_as_they_arrive(edits: DataFrame, output: str) -> StreamJob:
         newest.upsert(latest.select(*_FIELD, "edit.*"), batch_id)
 
     writer = each_batch(edits, "append", output, newest, emit)
-    return StreamJob(edits.sparkSession, [writer], changes.read)
+    return StreamJob([writer], changes.read)
+
+
+def _marked(new: DataFrame, old: DataFrame) -> DataFrame:
+    return new.selectExpr("*", "true AS is_new").unionByName(old.selectExpr("*", "false AS is_new"))
+
+
+def _field_summaries(arrived: DataFrame, carried: DataFrame) -> DataFrame:
+    """Per field: the ``earliest`` new seq, the ``last`` edit so far and the ``newest`` of all."""
+    fields = _marked(arrived, carried).groupBy(*_FIELD)
+    return fields.agg(
+        F.expr("min(if(is_new, seq, NULL)) AS earliest"),
+        F.expr(f"max(if(is_new, NULL, {_EDIT})) AS last"),
+        F.expr(f"max({_EDIT}) AS newest"),
+    )
 
 
 def _previous(edit: str) -> dict[str, Running]:

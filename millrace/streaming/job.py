@@ -2,33 +2,47 @@
 
 from __future__ import annotations
 
-import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from millrace.plans.partitions import SHUFFLE_PARTITIONS
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.quarantine import rejected
 
 _POLL_SECONDS = 1
-_STARTING = threading.Lock()
 
+# Streams keep a row of state for every key, which only a store on disk can hold.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-@dataclass(frozen=True)
-class StreamJob:
-    """The streaming queries of a job, and a way to read its stored result at any time.
+
+def stream_session(spark: SparkSession, partitions: int | None = None) -> SparkSession:
+    """A copy of the session for one stream, with state in RocksDB unless another store was chosen.
 
     Spark fixes the number of state ``partitions`` when a job first runs; by default it is the
     session's number of shuffle partitions.
     """
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for setting, value in _STATE_ON_DISK.items():
+        session.conf.set(setting, spark.conf.get(setting, value))
+    if partitions:
+        session.conf.set(SHUFFLE_PARTITIONS, partitions)
+    return session
+
+
+@dataclass(frozen=True)
+class StreamJob:
+    """The streaming queries of a job, and a way to read its stored result at any time."""
 
-    spark: SparkSession
     writers: Sequence[DataStreamWriter]
     result: Callable[[], DataFrame]
-    partitions: int | None = None
 
     def catch_up(self) -> DataFrame:
         """Process what has arrived since the last run, stop, and return the result."""
@@ -43,23 +57,13 @@ class StreamJob:
         running = []
         try:
             for writer in self.writers:
-                running.append(self._start(writer.trigger(**trigger)))
+                running.append(writer.trigger(**trigger).start())
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
             for query in running:
                 query.stop()
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
-        """A query copies the session's settings as it starts, so they are changed only briefly."""
-        with _STARTING:
-            usual = self.spark.conf.get(SHUFFLE_PARTITIONS)
-            self.spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or usual)
-            try:
-                return writer.start()
-            finally:
-                self.spark.conf.set(SHUFFLE_PARTITIONS, usual)
-
 
 def each_batch(
     stream: DataFrame,
@@ -92,7 +96,7 @@ def upsert_job(aggregated: DataFrame, keys: Sequence[str], output: str) -> Strea
     schema = aggregated.schema.toNullable().toDDL()
     table = KeyedTable(aggregated.sparkSession, f"{output}/result", schema, keys)
     writer = each_batch(aggregated, "update", output, table, table.upsert)
-    return StreamJob(table.spark, [writer], table.read)
+    return StreamJob([writer], table.read)
 
 
 def quarantine(parsed: DataFrame, output: str) -> DataStreamWriter:

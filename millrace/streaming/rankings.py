@@ -13,6 +13,7 @@ from millrace.operators.ordering import top_ranked
 from millrace.operators.posts import most_shared_first, winners_about
 from millrace.operators.terms import count_mentions, rank_terms, with_mentions
 from millrace.operators.threads import IS_ANSWER, IS_QUESTION, by_thread
+from millrace.plans.lineage import checkpoint
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.articles import parse_articles
 from millrace.sources.feeds import parse_posts
@@ -32,7 +33,7 @@ def term_ranking(lines: DataFrame, output: str, *, terms: Sequence[str] = TERMS)
         ranking.replace(rank_terms(totals, terms), batch_id)
 
     writers = [each_batch(counts, "complete", output, ranking, publish), quarantine(parsed, output)]
-    return StreamJob(lines.sparkSession, writers, ranking.read)
+    return StreamJob(writers, ranking.read)
 
 
 def best_answer_scores(postings: DataFrame, output: str) -> StreamJob:
@@ -56,19 +57,26 @@ def trending_posts(
 ) -> StreamJob:
     """Publish the most shared distinct posts that hold a keyword after each batch of pages.
 
-    A late page can lower a text's count, so the top is taken from all stored winners.
+    A late page can lower a text's count, and only then can a post rise that was neither a leader
+    nor changed. So all stored winners are read only after a batch in which a leader fell.
     """
     parsed, schema = parse_posts(pages), "text string, feed string, retweets int"
     winners = KeyedTable(pages.sparkSession, f"{output}/winners", schema, ["text"])
     leaders = KeyedTable(pages.sparkSession, f"{output}/result", f"{schema}, rank int", ["text"])
 
     def publish(changed: DataFrame, batch_id: int) -> None:
+        changed, before = checkpoint(changed), leaders.read().drop("rank")
         winners.upsert(changed)
-        leaders.replace(top_ranked(winners.read(), most_shared_first(), top), batch_id)
+        counts = F.broadcast(before.selectExpr("text", "retweets AS earlier"))
+        if changed.join(counts, "text").where("retweets < earlier").isEmpty():
+            contenders = changed[before.columns].union(before.join(changed, "text", "anti"))
+        else:
+            contenders = winners.read()
+        leaders.replace(top_ranked(contenders, most_shared_first(), top), batch_id)
 
     claims = winners_about(accepted(parsed), keywords)
     writers = [each_batch(claims, "update", output, leaders, publish), quarantine(parsed, output)]
-    return StreamJob(pages.sparkSession, writers, leaders.read)
+    return StreamJob(writers, leaders.read)
 
 
 def cohort_means(lines: DataFrame, output: str, *, header: Header) -> StreamJob:
@@ -79,5 +87,4 @@ def cohort_means(lines: DataFrame, output: str, *, header: Header) -> StreamJob:
     means = KeyedTable(lines.sparkSession, f"{output}/result", schema, list(cohorts.LABELS))
     writer = each_batch(cohorts.cohort_means(summary), "complete", output, means, means.replace)
     writers = [writer, quarantine(parsed.drop("cells"), output)]
-    # Tasks reduce their lines to a dozen cohorts, which is all the state there is.
-    return StreamJob(lines.sparkSession, writers, means.read, partitions=1)
+    return StreamJob(writers, means.read)

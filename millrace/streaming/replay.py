@@ -8,22 +8,25 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.plans import limits
 from millrace.plans.partitions import partitions_for
 from millrace.plans.storage import files_and_bytes
-from millrace.streaming.job import StreamJob
+from millrace.streaming.job import StreamJob, stream_session
 
 BATCHES = 3
 
 
 def replay(rows: DataFrame, inbox: str, batches: int = BATCHES) -> DataFrame:
-    """A stream of all the rows, in about ``batches`` batches and no particular order.
+    """A stream of all the rows, on a session of its own and in no particular order.
 
     A file stream takes whole files, so the rows are copied, without a shuffle, to files that
-    are small enough to be shared out.
+    are small enough to be shared out. There are about ``batches`` batches, or as many as keep to
+    ``spark.millrace.batchBytes``.
     """
     rows.write.option("maxRecordsPerFile", _rows_per_file(rows, batches)).parquet(inbox)
-    files, _ = files_and_bytes(rows.sparkSession, inbox)
-    reader = rows.sparkSession.readStream.schema(rows.schema)
+    files, size = files_and_bytes(rows.sparkSession, inbox)
+    batches = max(batches, math.ceil(size / limits.BATCH_BYTES.of(rows)))
+    reader = stream_session(rows.sparkSession, partitions_for(rows)).readStream.schema(rows.schema)
     return reader.option("maxFilesPerTrigger", max(1, files // batches)).parquet(inbox)
 
 

@@ -152,6 +152,18 @@ def test_keyed_table_follows_a_dictionary_through_compactions(spark, output):
         keyed.replace(keyed.read(), version=7)
 
 
+def test_small_upserts_leave_a_large_snapshot_alone_and_lookups_are_pushed_down(spark, output):
+    keyed = KeyedTable(spark, output, "key bigint, value bigint", ["key"], compact_after=2)
+    keyed.replace(spark.range(50_000).selectExpr("id AS key", "xxhash64(id) AS value"))
+    for change in (7, 1, False), (8, 0, True), (7, 2, False), (9, 3, False), (7, 4, False):
+        keyed.upsert(table(spark, f"{keyed.schema}, _deleted boolean", [change]))
+    assert not any(name.endswith("snapshot") for name in keyed.superseded())
+    assert len(keyed.superseded()) == 4
+    found = keyed.read(matching=table(spark, "key bigint", [(7,), (8,), (9,)]))
+    assert "In(key, [7,8,9])" in found._jdf.queryExecution().executedPlan().toString()
+    assert sorted(found.collect()) == [(7, 4), (9, 3)]
+
+
 def test_fingerprint_sees_content_and_options_but_not_order(spark):
     def of(values, *options):
         return fingerprint(table(spark, "n int", zip(values)), *options)

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from millrace.queries import articles_sql, cohorts_sql, streams_sql
 from millrace.sinks import keyed_table
+from millrace.sinks.batch_log import BatchLog
 from millrace.sources.articles import parse_articles
 from millrace.sources.quarantine import rejected
 from millrace.sources.tables import SCHEMAS
@@ -87,6 +88,14 @@ def test_a_late_event_adds_and_cancels_changes(spark, output, any_plan):
     assert changes_after((40, "y"), (5, "x"), (20, "z")) == [5, 20, 30, 40]
 
 
+def test_events_in_order_never_read_the_history(spark, output, monkeypatch):
+    monkeypatch.delattr(BatchLog, "read")
+    feed = Feed(spark, output, "field_edits", forms.corrected_changes)
+    for seq, value in enumerate("xxy"):
+        log = feed.deliver([(1, seq, "a", value, MARCH)])
+    assert sorted(row.seq for row in log.collect()) == [0, 2]
+
+
 def test_an_event_behind_an_unemitted_one_is_still_stale(spark, output):
     feed = Feed(spark, output, "field_edits", forms.changes_as_they_arrive)
     feed.deliver([(1, 1, "a", "x", MARCH), (1, 5, "a", "x", MARCH)])
