@@ -43,7 +43,8 @@ def merge_export(
     target = posting_target(postings.sparkSession, output)
     exported = load_postings(lines, output, strict=strict)
     if target.version() < 0:
-        target.replace(postings.distinct().selectExpr("*", "0L AS merge_no", "'kept' AS outcome"))
+        first = postings.distinct().sortWithinPartitions("id")
+        target.replace(first.selectExpr("*", "0L AS merge_no", "'kept' AS outcome"))
     merge_no, values = target.version() + 1, f"struct({', '.join(_VALUES)})"
     outcome = f"""CASE WHEN stored IS NULL THEN 'inserted'
                        WHEN stored = {values} THEN 'unchanged' ELSE 'updated' END AS outcome"""
@@ -73,5 +74,5 @@ def subject_report(postings: DataFrame, output: str, *, terms: Sequence[str] = T
     """Write a text report of the median best answer score, share and size of each subject."""
     scored = threads.scored_questions(threads.question_features(postings, terms))
     profile = store(profile_terms(score_histogram(scored), terms), f"{output}/subjects")
-    write_report(profile, f"{output}/report.txt")
+    write_report(profile, f"{output}/report.txt", "Best answer scores by subject")
     return with_report_line(profile).select("term", "rank", "line")

@@ -25,7 +25,7 @@ from millrace.operators.question_clusters import (
     term_name,
 )
 from millrace.operators.sampling import sample_fraction
-from millrace.operators.threads import by_thread, question_features, scored_questions
+from millrace.operators.threads import IS_ANSWER, by_thread, question_features, scored_questions
 from millrace.plans.lineage import checkpoint
 from millrace.plans.storage import store
 from millrace.sinks.report import write_report
@@ -40,6 +40,7 @@ def cluster_threads(
     spread: int = SPREAD,
     seed: int = 42,
     expected_vectors: int | None = None,
+    integer_percent: bool = False,
     strict: bool = False,
 ) -> DataFrame:
     """Cluster the questions of a raw export from random centres, and describe every centre.
@@ -51,12 +52,14 @@ def cluster_threads(
     if strict:
         for row in features.where("term_index IS NULL AND top_score IS NOT NULL").take(1):
             raise InputError(f"question {row.question_id} has an unknown tag")
+        for row in postings.where(f"{IS_ANSWER} AND parent_id IS NULL").take(1):
+            raise InputError(f"answer {row.id} has no parent")
     scored = scored_questions(features)
     if expected_vectors is not None and (found := scored.count()) != expected_vectors:
         raise InputError(f"expected {expected_vectors} vectors, found {found}")
 
     start = random_centres(scored, clusters, terms, spread, seed, strict)
-    model, profile = _fit_and_report(scored, start, output, terms, spread)
+    model, profile = _fit_and_report(scored, start, output, terms, spread, integer_percent)
     centres = kmeans.model_table(lines.sparkSession, model)
     described = centres.join(profile, "cluster_id", "left").selectExpr(
         "cluster_id",
@@ -128,10 +131,16 @@ def score_export(lines: DataFrame, output: str, *, model: str, strict: bool = Fa
 
 
 def _fit_and_report(
-    scored: DataFrame, start: np.ndarray, output: str, terms: Sequence[str], spread: int
+    scored: DataFrame,
+    start: np.ndarray,
+    output: str,
+    terms: Sequence[str],
+    spread: int,
+    integer_percent: bool = False,
 ) -> tuple[Model, DataFrame]:
     bins = score_histogram(scored, spread)
     model = kmeans.fit_histogram(bins, start, STOP_RULE, f"{output}/iterations")
-    profile = checkpoint(profile_clusters(bins, QuestionModel(model.centres, terms, spread)))
-    write_report(profile, f"{output}/report.txt")
+    fitted = QuestionModel(model.centres, terms, spread)
+    profile = checkpoint(profile_clusters(bins, fitted, integer_percent))
+    write_report(profile, f"{output}/report.txt", "Best answer scores by cluster")
     return model, profile

@@ -97,11 +97,16 @@ def random_centres(
     return kmeans.collect_centres(vectors, "term_index", 2).astype(np.int64)
 
 
-def profile_clusters(bins: DataFrame, model: QuestionModel) -> DataFrame:
+def profile_clusters(
+    bins: DataFrame, model: QuestionModel, integer_percent: bool = False
+) -> DataFrame:
     """Each non-empty cluster's dominant ``term``, its ``percent``, size and exact median score.
 
-    ``rank`` orders the clusters by ascending median.
+    ``rank`` orders the clusters by ascending median. With ``integer_percent`` the share is rounded
+    down before it is scaled, so that it is 100 for a cluster of one term and 0 for a mixed one.
     """
+    share = "(array_max(per_term) DIV questions)"
+    percent = f"100D * {share if integer_percent else 'array_max(per_term) / questions'}"
     assigned = checkpoint(model.assign(bins))
     per_term = (f"sum(if(term_index = {i}, weight, 0))" for i in range(len(model.terms)))
     clusters = _describe(assigned, "cluster_id", f"array({', '.join(per_term)}) AS per_term")
@@ -109,7 +114,7 @@ def profile_clusters(bins: DataFrame, model: QuestionModel) -> DataFrame:
     profile = clusters.withColumn("term_index", dominant).select(
         "cluster_id",
         term_name(model.terms),
-        F.expr("100D * array_max(per_term) / questions AS percent"),
+        F.expr(f"{percent} AS percent"),
         "questions",
         "median_score",
     )

@@ -9,7 +9,7 @@ from millrace.plans.storage import write_text
 
 # The report's format: title, column heading and rule, then one line per group with its median
 # score, term, percentage and size.
-HEADING = ("Resulting clusters:", "  Score  Dominant language (%percent)  Questions", "=" * 48)
+HEADING = (" Median  Subject           Share         Threads", "-" * 48)
 LINE_FORMAT = "%7d  %-17s (%-5.1f%%)      %7d"
 
 
@@ -19,7 +19,8 @@ def with_report_line(profile: DataFrame) -> DataFrame:
     return profile.withColumn("line", line)
 
 
-def write_report(profile: DataFrame, path: str) -> None:
+def write_report(profile: DataFrame, path: str, title: str) -> None:
     """Write one text file in ``rank`` order. ``profile`` has a row per cluster or per term."""
     lines = sorted(with_report_line(profile).select("rank", "line").collect())
-    write_text(profile.sparkSession, path, "\n".join([*HEADING, *(row.line for row in lines), ""]))
+    report = [title, *HEADING, *(row.line for row in lines), ""]
+    write_text(profile.sparkSession, path, "\n".join(report))

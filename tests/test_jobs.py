@@ -174,7 +174,7 @@ def test_audit_counts_its_findings(awkward, output):
 def test_subject_report_is_one_file_in_rank_order(awkward, output):
     lines = postings.subject_report(awkward.read("postings"), output).orderBy("rank").collect()
     report = Path(output, "report.txt").read_text()
-    assert report.splitlines() == [*HEADING, *(row.line for row in lines)]
+    assert report.splitlines()[1:] == [*HEADING, *(row.line for row in lines)]
 
 
 def test_export_is_json_lines_and_a_rerun_replaces_it(spark, output):
