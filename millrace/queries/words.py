@@ -11,9 +11,15 @@ from millrace.operators import anagrams
 from millrace.plans.storage import scratch_path
 from millrace.queries.articles import dump_lines, parsed_articles
 from millrace.sources.articles import distinct_titles
+from millrace.sources.files import read_dictionary
 from millrace.sources.tables import read_table
 
 
+def read_word_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dictionary's lines as written, numbered in order."""
+    return read_dictionary(spark, f"{data_dir}/word_list.parquet")
+
+
 def char_signature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each article's title as a key that ignores case and order, and as character counts."""
     signature = phrase_signature("title").alias("signature")
@@ -53,7 +59,8 @@ def phrase_anagrams_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def phrase_anagrams(spark: SparkSession, data_dir: str) -> DataFrame:
     """The anagrams of up to three words of every word that is used in a title."""
     used = parsed_articles(spark, data_dir).select(F.explode(tokens("title")).alias("phrase"))
-    return anagrams.phrase_anagrams(used.distinct(), "phrase", _dictionary(spark, data_dir), 3)
+    used = used.where("phrase != ''").distinct()
+    return anagrams.phrase_anagrams(used, "phrase", _dictionary(spark, data_dir), 3)
 
 
 def _dictionary(spark: SparkSession, data_dir: str) -> DataFrame:

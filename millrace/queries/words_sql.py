@@ -65,3 +65,5 @@ SELECT title, '' AS first_word, '' AS second_word FROM titles WHERE offer = ''
 UNION ALL SELECT title, word, '' FROM contained WHERE remainder = ''
 UNION ALL SELECT title, c.word, w.word FROM contained c JOIN words w ON remainder = signature
 """
+
+NUMBERED_WORDS = "SELECT row_number() OVER (ORDER BY line_no) AS position, word FROM word_list"

@@ -44,6 +44,7 @@ STATED_RESULTS = {
     articles.term_overlap: articles_sql.TERM_OVERLAP,
     articles.term_popularity_compare: articles_sql.TERM_POPULARITY,
     words.phrase_anagrams_job: words_sql.TWO_WORD_ANAGRAMS,
+    words.read_word_list: words_sql.NUMBERED_WORDS,
     words.char_signature: words_sql.TITLE_SIGNATURES,
     words.anagram_groups: words_sql.ANAGRAM_GROUPS,
     words.anagram_lookup: words_sql.ANAGRAMS_OF_TITLE_WORDS,
