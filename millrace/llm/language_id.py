@@ -122,10 +122,11 @@ def _sample(labelled: DataFrame, docs_per_language: int, max_docs: int, seed: in
     drawn = usable.select("lang", "text", F.xxhash64("text", F.lit(seed)).alias("draw"))
     room = F.greatest(F.length("text") - _EXCERPT_CHARACTERS + 1, F.lit(1))
     excerpt = F.substr("text", F.pmod("draw", room).cast("int") + 1, F.lit(_EXCERPT_CHARACTERS))
-    # Spark applies a limit on the row number in every task, before the shuffle.
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = drawn.select("lang", "draw", excerpt.alias("excerpt")).withColumn("turn", turn)
-    return ranked.where(F.col("turn") <= docs_per_language).orderBy("turn", "lang").limit(max_docs)
+    # Each language has a fixed number of slots, and the smallest draw wins its slot. So a common
+    # language is reduced in every task and then shared by many.
+    slots = drawn.groupBy(F.pmod(F.xxhash64("draw"), docs_per_language).alias("slot"), "lang")
+    winners = slots.agg(F.min(F.struct("draw", excerpt.alias("text")))["text"].alias("excerpt"))
+    return winners.orderBy("slot", "lang").limit(max_docs)
 
 
 def _predicted(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -56,10 +56,9 @@ class _Totals:
 
     def __init__(self, model: PitmanYorModel) -> None:
         self.shards = model.shards
-        self.strength = model.sampler.context.strength
+        self.context, self.parents = model.sampler.context, model.parents
         self.unigram_total = model.tokens + model.words + 1
-        in_parent = [parent.probability(0.0) for parent in model.parents]
-        self.unseen_word = np.array([(0, 1.0, in_parent)], model.sampler.word_entry)
+        self.unseen_word = np.zeros(1, model.sampler.word_entry)
         self.unseen_pair = np.zeros(1, "<f4")
 
 
@@ -112,10 +111,12 @@ def _score(totals: _Totals, row: pa.Table, mail: pa.Table) -> pa.Table:
 
     # Every token but a document's end is followed by one, and every document starts after an end.
     # So a word's count is also the number of customers in its restaurant.
-    probabilities = weights[pair] / (totals.strength + counts)[contexts]
-    samples = entries["backoff"].shape[1]
-    for backoff, in_parent in zip(entries["backoff"].T, entries["parent"].T):
-        probabilities += (backoff / np.float64(samples))[contexts] * in_parent.copy()[tokens]
+    probabilities = weights[pair] / (totals.context.strength + counts)[contexts]
+    for parent, seated in zip(totals.parents, entries["seated"].T):
+        backoff = totals.context.backoff(counts, counts - seated["guests_joined"])
+        customers = counts - seated["tokens_joined"]
+        in_parent = parent.probability(customers - parent.prior.discount * seated["parent_tables"])
+        probabilities += (backoff / len(totals.parents))[contexts] * in_parent[tokens]
 
     def per_document(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, offsets_of(block.lengths)[:-1])

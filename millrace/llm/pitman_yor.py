@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -37,7 +37,9 @@ _DISH = np.dtype([("context", "<u8"), ("word", "<u8"), ("count", "<i8")])
 # For a word: its tokens, the tables in its restaurant, and the tables anywhere that serve it.
 _TALLY = np.dtype([("word", "<u8"), ("count", "<i8"), ("inside", "<i8"), ("serving", "<i8")])
 _DRAWN = np.dtype([("appetite", "<f4"), ("parent_weight", "<f4")])
-_SEATED = np.dtype([("backoff", "<f4"), ("parent_weight", "<f4")])
+# For a word in one sample: the customers of its restaurant and its own tokens that joined a table
+# instead of opening one, and its tables in the parent. These small numbers compress well.
+_SEATED = np.dtype([("guests_joined", "<i8"), ("tokens_joined", "<i8"), ("parent_tables", "<i8")])
 _WITH_SUMS = f"{PARCELS}, customers long, tables long"
 
 _MIN_SHARDS = 8
@@ -59,9 +61,8 @@ class Sampler:
 
     @property
     def word_entry(self) -> np.dtype:
-        """A word's count and, per sample, its restaurant's backoff and its parent probability."""
-        per_sample = "<f4", (self.samples,)
-        return np.dtype([("count", "<i8"), ("backoff", *per_sample), ("parent", *per_sample)])
+        """A word's count, and its part in the seating of each sample."""
+        return np.dtype([("count", "<i8"), ("seated", _SEATED, (self.samples,))])
 
 
 @dataclass(frozen=True)
@@ -126,7 +127,7 @@ def fit_pitman_yor(
                 samples.append(of_kind(state, "dish_tables", "seated"))
 
         parents = tuple(parents[-sampler.samples :])
-        average = functools.partial(_average, sampler, parents)
+        average = functools.partial(_average, sampler)
         tables = deliver(average, shards, of_kind(menu, "single", "dish"), vocabulary, *samples)
         return PitmanYorModel(sampler, keep(tables, "pitman-yor"), shards, tokens, words, parents)
 
@@ -180,7 +181,7 @@ class _Sweep:
         tables = prior.draw_tables(serving, np.full(len(known), pull), random)
         weights = serving - prior.discount * tables
         drawn = _records(_DRAWN, self.sampler.context.draw_appetite(inside, random), weights)
-        seated = _records(_SEATED, self.sampler.context.backoff(known["count"], inside), weights)
+        seated = _records(_SEATED, known["count"] - inside, known["count"] - serving, tables)
 
         yield _with_sums(inbox.answer("extra", _TALLY, lambda _: drawn[place]))
         yield _with_sums(self._sample("dish_tables", inbox.read("dish_tables", "<i8"), inbox))
@@ -226,11 +227,11 @@ def _merge_words(inbox: Inbox) -> Iterator[pa.RecordBatch]:
     yield _with_sums(inbox.keep("vocabulary", known), known["count"].sum(), len(known))
 
 
-def _average(sampler: Sampler, parents: Sequence[Parent], inbox: Inbox) -> Iterator[pa.RecordBatch]:
+def _average(sampler: Sampler, inbox: Inbox) -> Iterator[pa.RecordBatch]:
     """Turn a shard's samples into its part of the model."""
     discount = sampler.context.discount
     singles, dishes = inbox.read("single", PAIR_KEY), inbox.read("dish", _DISH)
-    tables = inbox.read("dish_tables", "<i8").reshape(len(parents), len(dishes)).mean(0)
+    tables = inbox.read("dish_tables", "<i8").reshape(sampler.samples, len(dishes)).mean(0)
     keys = np.concatenate([singles, pair_keys(pair_hashes(dishes["context"], dishes["word"]))])
     weights = np.append(np.full(len(singles), 1 - discount), dishes["count"] - discount * tables)
     order = np.argsort(key_values(keys), kind="stable")
@@ -238,11 +239,9 @@ def _average(sampler: Sampler, parents: Sequence[Parent], inbox: Inbox) -> Itera
     yield inbox.keep("pair_weight", weights[order].astype("<f4"))
 
     known = inbox.read("vocabulary", _TALLY)
-    seated = inbox.read("seated", _SEATED).reshape(len(parents), len(known))
-    in_parent = [parent.probability(s["parent_weight"]) for parent, s in zip(parents, seated)]
-    columns = known["count"], seated["backoff"].T, np.transpose(in_parent)
+    seated = inbox.read("seated", _SEATED).reshape(sampler.samples, len(known))
     yield inbox.keep("word", known["word"].copy())
-    yield inbox.keep("word_entry", _records(sampler.word_entry, *columns))
+    yield inbox.keep("word_entry", _records(sampler.word_entry, known["count"], seated.T))
 
 
 def _save_with_sums(
