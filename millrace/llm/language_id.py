@@ -12,11 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm import gru
-from millrace.llm.arrays import flat_bytes, offsets_of, slices, spread_ranges, starts_run
+from millrace.llm.arrays import flat_bytes, slices, spread_ranges, starts_run
 from millrace.llm.learning import descend
 from millrace.plans.lineage import evaluate_once
 
