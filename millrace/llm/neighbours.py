@@ -11,6 +11,7 @@ zeros. Repeated rows count once.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,6 +29,8 @@ _FOUND = "query_id long, vec_id long, score double, partition int"
 _RANKED = "query_id long, rank int, vec_id long, score double"
 
 _SCORES_AT_ONCE = 1 << 20
+_FEWEST_PARTITIONS = 64
+_SAMPLED_PER_PARTITION = 32
 
 
 @dataclass(frozen=True)
@@ -40,13 +43,20 @@ class VectorIndex:
 
 
 def build_index(
-    vectors: DataFrame, partitions: int = 64, sample_size: int = 8_192, seed: int = 0
+    vectors: DataFrame, partitions: int | None = None, sample_size: int = 8_192, seed: int = 0
 ) -> VectorIndex:
-    """Index every vector, with a router fitted to at most ``sample_size`` of them."""
+    """Index every vector, with a router fitted to at most ``sample_size`` of them.
+
+    By default the number of ``partitions`` grows from 64 with the square root of the number of
+    vectors, for as long as the sample has 32 vectors for each.
+    """
     usable = _usable(vectors).dropDuplicates(["vec_id"])
-    dimensions = _usable(vectors).agg(F.max(F.array_size("embedding"))).first()[0]
-    if dimensions is None:
+    count, dimensions = _usable(vectors).agg(F.count("*"), F.max(F.array_size("embedding"))).first()
+    if not count:
         return VectorIndex(usable.withColumn("partition", F.lit(0)), np.zeros(0, np.int64), None)
+    if partitions is None:
+        learnable = min(math.isqrt(count), sample_size // _SAMPLED_PER_PARTITION)
+        partitions = max(_FEWEST_PARTITIONS, learnable)
 
     sample = _matrix(_sample(vectors, sample_size, seed)["embedding"], dimensions)
     # Copies of a vector would only be each other's neighbours, and teach nothing.
