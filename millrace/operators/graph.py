@@ -7,7 +7,7 @@ path whose first differing move comes earliest.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
 from itertools import count
 
@@ -18,8 +18,8 @@ from millrace.functions.text import characters, term_array, term_index
 from millrace.operators.sets import difference
 from millrace.plans import limits
 from millrace.plans.lineage import checkpoint, fingerprint
-from millrace.plans.partitions import partitions_for
-from millrace.plans.skew import broadcast_if_small, find_hot_keys
+from millrace.plans.partitions import SHUFFLE_PARTITIONS, partitions_for
+from millrace.plans.skew import find_hot_keys
 from millrace.plans.storage import commit, committed
 
 # Moves in the order in which they win ties.
@@ -28,8 +28,11 @@ MOVES = ("Left", "Right", "Up", "Down")
 _LEVEL = "node bigint, path string"
 _FIRST_STEP = ord("0")
 
-# A frontier is narrow once this many times more nodes have been visited.
-_NARROW_FRONTIER = 50
+# A node in a broadcast hash table takes about this many bytes.
+_BYTES_PER_NODE = 64
+
+# Beyond this many cached runs of visited nodes, they are merged into one.
+_MAX_RUNS = 16
 
 log = logging.getLogger(__name__)
 
@@ -97,7 +100,6 @@ def _route(moves: Sequence[str]) -> list[Column]:
 def _search(steps: DataFrame, start: int | None, folder: str) -> Iterator[tuple[DataFrame, int]]:
     """After each depth, yield all nodes visited so far and how many of them are new."""
     spark = steps.sparkSession
-    folder = f"{folder}/search-{fingerprint(steps, start)}"
 
     def levels(depths: range) -> DataFrame:
         return spark.read.schema(_LEVEL).parquet(*(f"{folder}/depth-{d:06d}" for d in depths))
@@ -108,27 +110,63 @@ def _search(steps: DataFrame, start: int | None, folder: str) -> Iterator[tuple[
         log.info("depth %d: %d new nodes", depth, size.get["nodes"])
         return size.get["nodes"]
 
-    finished = len(committed(spark, folder))
-    if finished:
-        found = levels(range(finished)).count()
-    else:
-        origin = spark.sql("SELECT bigint(?) AS node, '' AS path", [start])
-        finished, found = 1, save(origin.where("node IS NOT NULL"), 0)
+    with closing(_Adjacency(steps)) as adjacency, closing(_Visited(levels)) as visited:
+        folder = f"{folder}/search-{fingerprint(adjacency.edges, start)}"
+        finished = len(committed(spark, folder))
+        if finished:
+            found = levels(range(finished)).count()
+        else:
+            origin = spark.sql("SELECT bigint(?) AS node, '' AS path", [start])
+            finished, found = 1, save(origin.where("node IS NOT NULL"), 0)
 
-    total = 0
-    with closing(_Adjacency(steps)) as adjacency:
         for depth in count(finished):
-            visited, total = levels(range(depth)), total + found
-            yield visited, found
+            yield levels(range(depth)), found
             if not found:
                 return
+            visited.extend(depth, found)
             reached = adjacency.follow(levels(range(depth - 1, depth)))
             best = reached.groupBy("node").agg(F.min("path").alias("path"))
-            if total > max(_NARROW_FRONTIER * found, limits.HOT_KEY_ROWS.of(steps)):
-                # Look the few candidates up among the visited nodes instead of shuffling those.
-                best = broadcast_if_small(best)
-                visited = visited.join(best, "node", "semi")
-            found = save(best.join(visited, "node", "anti"), depth)
+            found = save(visited.remove_from(best), depth)
+
+
+class _Visited:
+    """The nodes of the saved depths, held so that later depths need not shuffle them again.
+
+    The latest depths are broadcast for as long as they are few enough. Then they become a cached
+    run, partitioned and sorted by node, which a lost executor rebuilds from the saved depths.
+    """
+
+    def __init__(self, levels: Callable[[range], DataFrame]) -> None:
+        self._levels = levels
+        self._runs: list[DataFrame] = []
+        self._recent: list[DataFrame] = []
+        self._first_recent = self._recent_nodes = 0
+
+    def extend(self, depth: int, nodes: int) -> None:
+        """Take in the depths before ``depth``, which bring that many new nodes."""
+        self._recent_nodes += nodes
+        recent = self._levels(range(self._first_recent, depth)).select("node")
+        if self._recent_nodes * _BYTES_PER_NODE <= limits.BROADCAST_BYTES.of(recent):
+            self._recent = [F.broadcast(recent)]
+            return
+        if len(self._runs) == _MAX_RUNS:
+            self.close()
+            recent = self._levels(range(depth)).select("node")
+        run = recent.repartition(int(recent.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "node")
+        self._runs.append(run.sortWithinPartitions("node").persist())
+        # Spark knows how a cached table is partitioned only once it has been computed.
+        self._runs[-1].count()
+        self._recent, self._first_recent, self._recent_nodes = [], depth, 0
+
+    def remove_from(self, candidates: DataFrame) -> DataFrame:
+        """The candidates whose ``node`` has not been visited."""
+        for nodes in *self._recent, *self._runs:
+            candidates = candidates.join(nodes, "node", "anti")
+        return candidates
+
+    def close(self) -> None:
+        while self._runs:
+            self._runs.pop().unpersist()
 
 
 class _Adjacency:
@@ -146,6 +184,11 @@ class _Adjacency:
         self._ordinary = by_source.sortWithinPartitions("node").persist()
         self._of_hubs = of_hubs.persist() if self._hubs else None
 
+    @property
+    def edges(self) -> DataFrame:
+        """All edges, read from the cache."""
+        return self._ordinary.unionByName(self._of_hubs) if self._hubs else self._ordinary
+
     def follow(self, frontier: DataFrame) -> DataFrame:
         """``node, path`` at the far end of every edge that leaves the frontier."""
         moved = self._ordinary.join(frontier, "node")

@@ -7,7 +7,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans.partitions import partitions_for
 from millrace.plans.storage import scratch_path
 from millrace.sources.tables import read_table
 from millrace.sources.wide_csv import read_header

@@ -10,7 +10,7 @@ from millrace.operators import graph
 from millrace.operators.routes import terrain_routes
 from millrace.queries import routes
 from tests import brute_force
-from tests.support import assert_same_rows, table
+from tests.support import PLANS, assert_same_rows, lose_executor_data, settings, table
 
 
 def chain(spark, length, move="Up"):
@@ -71,3 +71,32 @@ def test_depths_of_another_graph_are_not_resumed(spark, output):
     for move in "Up", "Down":
         found = graph.reachable_nodes(chain(spark, 1, move), 0, output)
         assert sorted(found.collect()) == [(0, 0, []), (1, 1, [move])]
+
+
+def shuffles(plan):
+    """The shuffles of a physical plan, without those that filled its caches."""
+    children = plan.children()
+    below = sum(shuffles(children.apply(i)) for i in range(children.size()))
+    return below + (plan.nodeName() == "Exchange")
+
+
+def test_visited_nodes_are_not_shuffled_again_and_survive_a_loss(spark, output, monkeypatch):
+    commit, counted = graph.commit, []
+
+    def count_and_commit(rows, folder, name):
+        if name != "depth-000000":
+            counted.append(shuffles(rows._jdf.queryExecution().executedPlan().executedPlan()))
+        if name == "depth-000006":
+            lose_executor_data(spark)
+        commit(rows, folder, name)
+
+    monkeypatch.setattr(graph, "commit", count_and_commit)
+    monkeypatch.setattr(graph, "_MAX_RUNS", 3)
+    # Every node also leads back to all those before it.
+    back = [(n, m, "Down", True) for n in range(6) for m in range(n)]
+    edges = chain(spark, 5).union(table(spark, "edges", back))
+    no_broadcasts = {name: value for name, value in PLANS["huge"].items() if "roadcast" in name}
+    with settings(spark, no_broadcasts):
+        found = graph.reachable_nodes(edges, 0, output).collect()
+    assert sorted(found) == [(n, n, ["Up"] * n) for n in range(6)]
+    assert len(counted) == 6 and len(set(counted)) == 1 and counted[0] <= 3
