@@ -156,6 +156,7 @@ def test_cluster_job_writes_its_report_and_every_iteration(spark, output):
     thread_clusters.cluster_threads(threads(spark, ["Go"] * 3), output, **options)
 
     assert Path(output, "report.txt").read_text().splitlines() == [
+        "Best answer scores by cluster",
         *HEADING,
         "      0  Go                (100.0%)            1",
         "     30  Go                (100.0%)            1",

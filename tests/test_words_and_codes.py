@@ -17,7 +17,7 @@ from tests.support import assert_same_rows, table
 def test_title_words_have_all_their_anagrams_of_three_words(tables):
     dictionary = {word for _, word in tables.sql("FROM word_list")}
     used = {w for _, title, _ in tables.sql(articles_sql.PARSED_ARTICLES) for w in title.split(" ")}
-    expected = [(w, found) for w in used for found in brute_force.anagrams(w, dictionary, 3)]
+    expected = [(w, found) for w in used - {""} for found in brute_force.anagrams(w, dictionary, 3)]
     assert_same_rows(tables.run(words.phrase_anagrams).collect(), expected)
 
 
