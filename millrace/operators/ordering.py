@@ -6,20 +6,25 @@ what a block needs to know of its predecessors comes from a table with one row p
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from millrace.functions.columns import ColumnOrName
+from millrace.functions.columns import ColumnOrName, constant
 from millrace.plans.lineage import checkpoint_and_measure
 from millrace.plans.skew import find_hot_keys, join_lookup, ranges_with_copies, without_hot_copies
 
 # What a scan does about repeated rows: nothing, keep them however many they are, or drop them.
 Copies = Literal["rare", "keep", "drop"]
 
+# Spark's increasing ids count the rows of a partition in their lower 33 bits.
+_IDS_PER_BLOCK = 1 << 33
+
 
 @dataclass(frozen=True)
 class Running:
@@ -125,6 +130,45 @@ def scan_in_blocks(
     return scanned.drop("_piece", "_block", "_row")
 
 
+def prefix_max(
+    rows: DataFrame,
+    order: Sequence[ColumnOrName],
+    position: str,
+    name: str,
+    value: Column,
+    *,
+    copies: Copies = "rare",
+) -> DataFrame:
+    """Number a whole table from 0 in ``order``, and add the largest ``value`` so far as a double.
+
+    ``value`` may refer to the position, and counts as minus infinity where it is null. The sort is
+    the only shuffle of the rows. A window would need a second one, so each block is walked where it
+    lies instead, starting from the size and the peak of the blocks before it.
+    """
+    blocks, block_count = _sorted_blocks(rows, order, copies)
+
+    def per_block(table: DataFrame, aggregate: Column, empty: float) -> list[float]:
+        found = dict(table.groupBy("_block").agg(aggregate).collect())
+        return [found.get(block, empty) for block in range(block_count)]
+
+    offsets = np.cumsum([0, *per_block(blocks, F.count("*"), 0)])
+    offset = F.get(constant(offsets.tolist(), "array<long>"), "_block")
+    numbered = blocks.withColumn(position, offset + F.col("_row") % _IDS_PER_BLOCK).drop("_row")
+    valued = numbered.withColumn(name, F.coalesce(value.cast("double"), F.lit(-np.inf)))
+    peaks = np.maximum.accumulate([-np.inf, *per_block(valued, F.max(name), -np.inf)])
+    place = valued.columns.index(name)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        peak = -np.inf
+        for batch in batches:
+            earlier = np.maximum(peak, peaks[batch["_block"].to_numpy()])
+            so_far = np.maximum.accumulate(np.maximum(earlier, batch[name].to_numpy()))
+            peak = so_far[-1]
+            yield batch.set_column(place, batch.field(place), pa.array(so_far))
+
+    return valued.mapInArrow(walk, valued.schema).drop("_block")
+
+
 def rank_rows(
     rows: DataFrame, order: Sequence[ColumnOrName], name: str = "rank", *, copies: Copies = "rare"
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName
 from millrace.functions.text import bracket_depths
-from millrace.operators.ordering import running_max, running_min, running_sum, scan
+from millrace.operators.ordering import prefix_max, running_max, running_min, running_sum, scan
 from millrace.plans.lineage import checkpoint
 
 
@@ -18,6 +18,8 @@ def line_of_sight(
 ) -> DataFrame:
     """Add ``pos`` and ``max_ratio``, the steepest ``value / pos`` so far and 0 at the start."""
     slope = F.when(F.expr("pos > 0"), F.col(value) / F.col("pos")).otherwise(0.0)
+    if not by:
+        return prefix_max(points, order, "pos", "max_ratio", slope, copies="keep")
     return scan(points, order, by, "pos", {"max_ratio": running_max(slope)}, copies="keep")
 
 

@@ -1,6 +1,8 @@
 """Scans, skewed joins, set operations, keyed tables and the shared folder."""
 
+import math
 import random
+from itertools import accumulate
 from statistics import median
 from types import SimpleNamespace
 
@@ -13,6 +15,7 @@ from millrace.functions.numbers import distance
 from millrace.functions.text import has_token, mentioned_terms
 from millrace.operators import sets, threads
 from millrace.operators.ordering import (
+    prefix_max,
     running_max,
     running_min,
     running_sum,
@@ -51,6 +54,24 @@ def test_scans_equal_plain_windows(spark, any_plan, by):
     assert_same_rows(scanned.collect(), plain.collect())
 
 
+def test_a_prefix_maximum_is_carried_across_batches_and_blocks(spark):
+    dice = random.Random(5)
+    data = [(i, dice.choice([None, dice.randint(-60, 0) + i]) if i else None) for i in range(200)]
+    small_pieces = {
+        "spark.sql.adaptive.coalescePartitions.enabled": False,
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+    }
+    with settings(spark, small_pieces):
+        rows = table(spark, "seq int, value int", data)
+        walked = prefix_max(rows, ["seq"], "place", "peak", F.col("value"))
+        found, late = walked.collect(), walked.where("place % 10 = 9").collect()
+
+    peaks = accumulate((-math.inf if value is None else value for _, value in data), max)
+    expected = [(seq, value, seq, float(peak)) for (seq, value), peak in zip(data, peaks)]
+    assert found == expected
+    assert late == expected[9::10]
+
+
 def test_a_distinct_scan_by_an_expression_fails_instead_of_misnumbering(spark):
     apart = {"spark.sql.adaptive.coalescePartitions.enabled": False}
     with settings(spark, apart), pytest.raises(PySparkException, match="plain columns"):

@@ -54,6 +54,11 @@ def test_queries_stay_in_the_jvm_and_shuffle_no_more_than_they_must(sample, quer
     assert not re.search("EvalPython|InArrow|InPandas", plan)
 
 
+def test_the_prefix_maximum_reads_its_sorted_blocks_without_another_shuffle(sample):
+    plan = plan_of(sample.run(series_queries.global_prefix_max))
+    assert "Exchange" not in plan and plan.count("Scan ") == 1
+
+
 def test_blur_shuffles_once(sample):
     assert plan_of(sample.run(images.box_blur)).count("Exchange ") == 1
 
