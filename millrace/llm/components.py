@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import whole_groups
+from millrace.llm.salting import Salts
 from millrace.plans.workspace import Workspace
 
 LINKS = "node long, parent long"
@@ -22,25 +23,36 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
 
     ``links`` has the same two columns, in any direction. The smallest nodes get no row. Each round
     contracts the links that meet in a task and then lets every node skip to its grandparent, so
-    that even long chains take a logarithmic number of rounds. Links are grouped by their larger
-    end, which keeps the many links of a component's root apart.
+    that even long chains take a logarithmic number of rounds. The many links of a component's root
+    never meet: they are contracted by their larger end, and salted to look up the grandparent.
     """
     ends = "node", "parent"
     links = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
     while True:
         grouped = links.repartition("node").sortWithinPartitions("node")
         forest = work.save(grouped.mapInArrow(_contract, LINKS).distinct())
-        above = forest.groupBy(F.col("node").alias("parent")).agg(
-            F.min("parent").alias("grandparent"), F.count("*").alias("parents")
+        junctions, figures = work.save_and_measure(
+            _junctions(forest), links="sum(children)", unsettled="count(grandparent)"
         )
-        with_two_parents = above.where("parents > 1").select("parent")
-        with_children = above.join(forest.select("parent").distinct(), "parent").select("parent")
-        if with_two_parents.union(with_children).count() == 0:
+        if not figures["unsettled"]:
             return forest
-        skipped = forest.join(above, "parent", "left")
+        salts = Salts(junctions, ["parent"], "children", figures["links"])
+        skipped = salts.join(forest, junctions, "node")
         links = skipped.select("node", F.coalesce("grandparent", "parent").alias("parent"))
 
 
+def _junctions(forest: DataFrame) -> DataFrame:
+    """As ``parent``, each node with ``children`` or several parents, and its smallest parent."""
+    upward = forest.select("node", "parent").toDF("parent", "above")
+    ends = upward.unionByName(forest.select("parent"), allowMissingColumns=True)
+    nodes = ends.groupBy("parent").agg(
+        F.min("above").alias("grandparent"),
+        F.count("above").alias("parents"),
+        F.count_if(F.isnull("above")).alias("children"),
+    )
+    return nodes.where("children > 0 OR parents > 1").drop("parents")
+
+
 def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in whole_groups(batches, "node", _CONTRACTED_BYTES):
         nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from millrace.llm.columns import keyed_rows
 from millrace.llm.components import LINKS, connected_components
 from millrace.llm.minhash import CANDIDATES, SIGNATURES, MinHash
-from millrace.plans.skew import broadcast_if_small, join_skewed
+from millrace.llm.salting import Salts
+from millrace.plans.skew import broadcast_if_small, join_lookup, join_skewed
 from millrace.plans.workspace import Workspace, keep
 
 # A document fills one place in a tile for every so many shingles.
@@ -79,7 +80,7 @@ def _components(
     work: Workspace, texts: DataFrame, sets: DataFrame, minhash: MinHash, tile_size: int
 ) -> DataFrame:
     ranked, figures = work.save_and_measure(
-        _ranked_lists(sets, minhash, tile_size), tiles="max(array_max(prefix.tiles))"
+        _ranked_lists(work, sets, minhash, tile_size), tiles="max(array_max(prefix.tiles))"
     )
 
     def confirmed_links(tiled: DataFrame) -> DataFrame:
@@ -100,15 +101,17 @@ def _components(
     return connected_components(components.union(more), work) if figures["links"] else components
 
 
-def _ranked_lists(sets: DataFrame, minhash: MinHash, tile_size: int) -> DataFrame:
+def _ranked_lists(work: Workspace, sets: DataFrame, minhash: MinHash, tile_size: int) -> DataFrame:
     """For each document that can have enough collisions, its shared lists from rare to common."""
     postings = sets.select("doc_id", "size", F.posexplode("signature").alias("coordinate", "value"))
     lists = postings.groupBy(*_LIST).agg(
         F.count("*").alias("length"), F.ceil(F.sum(_places()) / tile_size).alias("tiles")
     )
+    shared, figures = work.save_and_measure(lists.where("length > 1"), postings="sum(length)")
+    salts = Salts(shared, _LIST, "length", figures["postings"])
     # A task holds about one posting per document, so there is nothing to gather before the shuffle.
     ranked = (
-        postings.join(lists.where("length > 1"), _LIST)
+        salts.join(postings, shared, "doc_id")
         .repartition("doc_id")
         .groupBy("doc_id", "size")
         .agg(F.sort_array(F.collect_list(F.struct("length", *_LIST, "tiles"))).alias("lists"))
@@ -154,7 +157,7 @@ def _outsider_tiles(
         F.max(F.struct("places", "component"))["component"].alias("largest"),
         F.ceil((F.sum("places") - F.max("places")) / tile_size).alias("outer_tiles"),
     )
-    members = members.join(broadcast_if_small(mixed.where("outer_tiles > 0")), _LIST)
+    members = join_lookup(members, mixed.where("outer_tiles > 0"), _LIST)
 
     def every(tiles: str) -> Column:
         return F.explode(F.sequence(F.lit(0), F.col(tiles) - 1))
