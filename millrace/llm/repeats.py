@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from millrace.llm import arrays
 from millrace.llm.columns import document_key
 from millrace.llm.minimizers import find_segments
+from millrace.llm.salting import Salts
 from millrace.llm.suffix_sort import repeated_ranges
 from millrace.plans.workspace import Workspace, keep
 
@@ -76,7 +77,7 @@ def _repeated_ranges(
         segments = work.save(segments)
         yield segments.where("run > length").selectExpr("key", "start", "start + run AS end")
 
-        wanted = pieces.join(_shared_segments(segments, max_bucket), ["key", "origin"])
+        wanted = pieces.join(_shared_segments(work, segments, max_bucket), ["key", "origin"])
         buckets = wanted.mapInArrow(_cut_segments, _BUCKETED).repartition("bucket")
         search = functools.partial(_search_buckets, window)
         findings = buckets.sortWithinPartitions("bucket").mapInArrow(search, _FINDINGS)
@@ -87,13 +88,15 @@ def _repeated_ranges(
         gram, remaining = window - (window - gram) // 8, figures["remaining"]
 
 
-def _shared_segments(segments: DataFrame, max_bucket: int) -> DataFrame:
+def _shared_segments(work: Workspace, segments: DataFrame, max_bucket: int) -> DataFrame:
     """For each piece, the segments whose gram occurs again, each with the bucket it goes to."""
     shared = segments.groupBy("gram").count().where("count > 1")
+    shared, figures = work.save_and_measure(shared, segments="sum(count)")
+    salts = Salts(shared, ["gram"], "count", figures["segments"])
     parts = F.ceil(F.col("count") / max_bucket)
     bucket = F.xxhash64("gram", F.pmod(F.xxhash64("key", "start"), parts)).alias("bucket")
     segment = F.struct("start", "length", "anchor", bucket, (parts > 1).alias("split"))
-    chosen = segments.join(shared, "gram").groupBy("key", "origin")
+    chosen = salts.join(segments, shared, "key", "start").groupBy("key", "origin")
     return chosen.agg(F.collect_set(segment).alias("segments"))
 
 
