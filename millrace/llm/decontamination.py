@@ -4,6 +4,7 @@ Both sides are hashed under *spaced seeds*: fixed masks that ignore some positio
 words. The masks are chosen so that wherever the tolerated substitutions fall, one mask skips them
 all. An equi-join of the hashes therefore misses no overlap, and each hit is then verified on the
 words around it. The corpus is read once, and only seeds that pass a Bloom filter are shuffled.
+Those of a passage that many documents hold are salted, so that many tasks verify them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.columns import document_key, keyed_rows
+from millrace.llm.salting import Salts
 from millrace.plans.skew import broadcast_if_small
+from millrace.plans.workspace import Workspace, keep
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -123,10 +126,18 @@ def _overlaps(
     test = _seeded(benchmark.select(item, "text").distinct(), seeds)
     test = test.toDF("item", "item_place", "item_words", "seed", "item_context")
     train = _seeded(docs.select(document_key(), "text"), seeds, _bloom_filter(test, filter_cells))
+    with Workspace(docs.sparkSession, "decontamination") as work:
+        train, figures = work.save_and_measure(train.drop("n_words"), hits="count(*)")
+        salts = Salts(train.groupBy("seed").count(), ["seed"], "count", figures["hits"])
+        overlaps = _verify(salts.deal(train, "key", "place"), salts.copy(test), seeds)
+        return keep(overlaps, "overlaps")
 
+
+def _verify(train: DataFrame, test: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+    """Join the salted seeds of both sides, and sum up the overlaps around them for each pair."""
     # Items that share a template are verified once for all, and told apart afterwards.
-    contexts = test.select("seed", "item_context", _needed(seeds)).distinct()
-    verified = train.join(contexts, "seed").select(
+    contexts = test.select("seed", "salt", "item_context", _needed(seeds)).distinct()
+    verified = train.join(contexts, ["seed", "salt"]).select(
         "key", "place", *contexts.columns, F.explode(_verified_starts(seeds)).alias("shift")
     )
     windows = verified.join(test.select("*", _needed(seeds)), contexts.columns)

@@ -3,6 +3,7 @@
 import pytest
 
 from millrace.llm.tables import SCHEMAS, read_corpus_table
+from millrace.plans import workspace
 from tests.llm.plain import prose
 from tests.support import table
 
@@ -35,6 +36,19 @@ def documents(spark):
     return build
 
 
+@pytest.fixture
+def saved_steps(monkeypatch):
+    """The DataFrames that operators write to the shared folder during the test, in order."""
+    steps, write = [], workspace._write
+
+    def note_and_write(rows, *where):
+        steps.append(rows)
+        return write(rows, *where)
+
+    monkeypatch.setattr(workspace, "_write", note_and_write)
+    return steps
+
+
 @pytest.fixture(scope="session")
 def odd_rows():
     """Null, empty, blank and very long texts, repeated rows, and rows without an id."""

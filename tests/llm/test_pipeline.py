@@ -62,9 +62,11 @@ def test_groups_survive_a_loss_of_executor_data_before_every_step(sample, texts,
     assert_same_rows(found, plain.near_duplicate_groups(texts, 2))
 
 
-def test_scans_run_in_the_jvm_without_pairing_all_rows(sample, corpus):
+def test_scans_run_in_the_jvm_without_pairing_all_rows(sample, corpus, saved_steps):
     native = queries.benchmark_contamination, queries.texts_without_boilerplate
     results = [sample.run(query) for query in (*native, queries.personal_data_spans)]
-    for result in *results, scan_licences(corpus.withColumnRenamed("source", "path")):
+    results.append(scan_licences(corpus.withColumnRenamed("source", "path")))
+    assert saved_steps
+    for result in *results, *saved_steps:
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert not re.search("Python|Arrow|Pandas|Cartesian|NestedLoop", plan)
