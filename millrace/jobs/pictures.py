@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from millrace.functions.colours import RGBA, unpack
 from millrace.operators.lloyd import StopRule
-from millrace.operators.palettes import COLOURS, PaletteSpec, learn_palettes, repaint_picture
+from millrace.operators.palettes import COLOURS, PaletteSpec, learn_strip_palettes, repaint_picture
 from millrace.operators.raster import BLUR_RADIUS, blur_picture
 from millrace.plans.storage import store
 from millrace.plans.workspace import Workspace
@@ -54,10 +54,7 @@ def quantize_files(
     spec = PaletteSpec(colours, seeding, StopRule(shift_below, snr_at_least, max_iterations))
 
     def quantize(strips: DataFrame, work: Workspace) -> DataFrame:
-        pixels = strips.selectExpr("*", "posexplode(band) AS (place, argb)").selectExpr(
-            "image_id", "place % width AS x", "int(top + place DIV width) AS y", "argb"
-        )
-        palettes = work.save(learn_palettes(pixels, spec))
+        palettes = work.save(learn_strip_palettes(strips, spec))
         with_centres = strips.join(palettes.select("image_id", "centres"), "image_id")
         encoded = encode_strips(with_centres, lambda _, *given: repaint_picture(*given))
         return encoded.join(palettes, "image_id").select("image_id", "png", "rounds")

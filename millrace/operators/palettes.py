@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import islice
+from itertools import groupby, islice
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,9 +24,10 @@ from millrace.operators.seeding import SEEDINGS, lattice, seeds_of_image, seeds_
 from millrace.plans import limits
 from millrace.plans.batches import map_groups, map_rows, small_table
 from millrace.plans.lineage import checkpoint, stage
+from millrace.plans.partitions import spread
 from millrace.plans.skew import find_hot_keys, join_lookup
 from millrace.plans.storage import scratch_path
-from millrace.sources.images import to_argb, to_rgba
+from millrace.sources.images import to_argb, to_rgba, with_pixels
 
 COLOURS = 32
 
@@ -71,6 +72,24 @@ def learn_palettes(pixels: DataFrame, spec: PaletteSpec = PaletteSpec()) -> Data
     return palettes if large is None else palettes.unionByName(_spread_palettes(large, spec))
 
 
+def learn_strip_palettes(strips: DataFrame, spec: PaletteSpec = PaletteSpec()) -> DataFrame:
+    """:func:`learn_palettes` for the strips of decoded files, which are shuffled still packed."""
+
+    def of_small(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for (image_id, width), own in groupby(rows, lambda strip: strip[:2]):
+            argb = np.concatenate([band for *_, band in own]).reshape(-1, width)
+            yield _palette_row(image_id, _fit(argb.T.ravel(), spec))
+
+    is_large = F.col("width").cast("long") * F.col("height") > limits.MAX_KEY_ROWS.of(strips)
+    small = spread(strips.where(~is_large), "image_id").sortWithinPartitions("image_id", "top")
+    palettes = map_rows(small.select("image_id", "width", "band"), of_small, _PALETTES)
+    large = strips.where(is_large)
+    if not large.count():
+        return palettes
+    pixels = with_pixels(checkpoint(spread(large, "image_id", "top")))
+    return palettes.unionByName(_spread_palettes(pixels.select("image_id", "x", "y", "argb"), spec))
+
+
 def palette_colours(palettes: DataFrame) -> DataFrame:
     """Palettes as one row per colour, with ``cluster_id, red, green, blue`` for ``centres``."""
     cluster_id = "explode(sequence(0, int(size(centres) / 3) - 1)) AS cluster_id"

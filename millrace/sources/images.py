@@ -55,12 +55,15 @@ def parse_images(
                 yield *item.key, width, item.height, item.top, to_argb(item.rgba), None, None
 
     key = files.select("file_id", *keep).schema
-    return (
-        map_rows(files.select(*key.names, "file_bytes"), bands, f"{key.toDDL()}, {_BAND}")
-        .selectExpr("*", "posexplode_outer(band) AS (place, argb)")
-        .selectExpr("*", "place % width AS x", "int(top + place DIV width) AS y")
-        .select(*key.names, "x", "y", "width", "height", "argb", "problem", "raw")
-    )
+    packed = map_rows(files.select(*key.names, "file_bytes"), bands, f"{key.toDDL()}, {_BAND}")
+    pixels = with_pixels(packed)
+    return pixels.select(*key.names, "x", "y", "width", "height", "argb", "problem", "raw")
+
+
+def with_pixels(bands: DataFrame) -> DataFrame:
+    """Repeat each row with the ``x``, ``y`` and ``argb`` of every pixel in its ``band``, if any."""
+    placed = bands.selectExpr("*", "posexplode_outer(band) AS (place, argb)")
+    return placed.selectExpr("*", "place % width AS x", "int(top + place DIV width) AS y")
 
 
 def parse_strips(files: DataFrame, halo: int = 0) -> DataFrame:
