@@ -77,6 +77,13 @@ def group_forall(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("question_id", "n_answers", name)
 
 
+def upvoted_threads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a question has an answer with a positive score, and so counts as helped."""
+    name, condition = "has_upvoted_answer", F.expr("answer_score > 0")
+    judged = threads.any_answer(stored_postings(spark, data_dir), condition, name)
+    return judged.select("question_id", "n_answers", name)
+
+
 def group_exists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether some answer of a question outscores the accepted one."""
     return threads.outscored_acceptances(stored_postings(spark, data_dir))

@@ -74,6 +74,13 @@ SELECT q.id AS question_id, count(a.id) AS n_answers,
 FROM q LEFT JOIN a ON a.parent_id = q.id GROUP BY 1
 """
 
+SOME_ANSWER_UPVOTED = f"""
+WITH {_THREADS}
+SELECT q.id AS question_id, count(a.id) AS n_answers,
+       coalesce(max(a.score), 0) > 0 AS has_upvoted_answer
+FROM q LEFT JOIN a ON a.parent_id = q.id GROUP BY 1
+"""
+
 OUTSCORED_ACCEPTANCES = f"""
 WITH {_THREADS}
 SELECT q.id AS question_id, chosen.score AS accepted_score,

@@ -70,6 +70,7 @@ STATED_RESULTS = {
     threads.group_threads: threads_sql.THREAD_PAGES,
     threads.best_child_score: threads_sql.BEST_ANSWER_SCORES,
     threads.group_forall: threads_sql.ALL_ANSWERS_NONNEGATIVE,
+    threads.upvoted_threads: threads_sql.SOME_ANSWER_UPVOTED,
     threads.group_exists: threads_sql.OUTSCORED_ACCEPTANCES,
     threads.merge_postings: threads_sql.MERGED_POSTINGS,
     threads.thread_link_audit: threads_sql.LINK_PROBLEMS,
