@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from millrace.operators.spatial import GRID_SIDE, EscapeRule, check_bodies, flag_outliers
-from millrace.plans.storage import store
+from millrace.plans.storage import store, store_apart
 from millrace.sources.quarantine import accepted, rejected
 
 
@@ -21,4 +21,4 @@ def remove_outliers(
     checked = check_bodies(bodies)
     store(rejected(checked), f"{output}/quarantine")
     flagged = flag_outliers(accepted(checked), grid_side, EscapeRule(distance, speed))
-    return store(flagged, f"{output}/bodies", "outlier")
+    return store_apart(flagged, f"{output}/bodies", "outlier")

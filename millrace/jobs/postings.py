@@ -12,7 +12,7 @@ from millrace.jobs.ingest import load_postings
 from millrace.operators import threads
 from millrace.operators.ordering import first_per_key, rank_rows
 from millrace.operators.question_clusters import profile_terms, score_histogram
-from millrace.plans.storage import store
+from millrace.plans.storage import store, store_apart
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sinks.report import with_report_line, write_report
 from millrace.sources.tables import SCHEMAS
@@ -22,7 +22,7 @@ _VALUES = ("posting_type", "accepted_answer", "parent_id", "score", "tag")
 
 def split_by_kind(postings: DataFrame, output: str) -> DataFrame:
     """Store questions, answers and rejects in a folder each, in one pass; return the first two."""
-    stored = store(threads.with_kind(postings), f"{output}/postings", "kind")
+    stored = store_apart(threads.with_kind(postings), f"{output}/postings", "kind")
     return stored.where("kind != 'reject'").drop("posting_type")
 
 

@@ -11,6 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
 
+# A task that has this many files open sorts the rest of its rows before it writes them.
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 8
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
@@ -43,6 +47,21 @@ def store(rows: DataFrame, path: str, *partition_by: str, mode: str = "overwrite
     return stored.select(*rows.columns) if partition_by else stored
 
 
+def store_apart(rows: DataFrame, path: str, label: str) -> DataFrame:
+    """:func:`store` with a folder for each of the few values of ``label``.
+
+    Spark would first sort all rows of a task by their folder. With a file open for each value,
+    rows are written as they come, however many a task makes of its input.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_OPEN_FILES)
+    settings.set(_OPEN_FILES, _MAX_OPEN_FILES)
+    try:
+        return store(rows, path, label)
+    finally:
+        settings.set(_OPEN_FILES, before)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write one small UTF-8 file."""
     file_system, file = locate(spark, path)

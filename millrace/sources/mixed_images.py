@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.colours import RGB
 from millrace.plans.lineage import stage
+from millrace.plans.partitions import spread
 from millrace.plans.storage import scratch_path
 from millrace.plans.task_files import write_files
 
@@ -33,9 +34,13 @@ def parse_any_images(files: DataFrame) -> DataFrame:
         at = f"x * nChannels + least({place}, nChannels - 1) + 1"
         return f"int(conv(hex(substring(line, {at}, 1)), 16, 10))"
 
+    # Only numbers and keys are held in the joins. Pictures stream past, unsorted and not broadcast.
+    keys = numbered.select("number", "file").hint("shuffle_hash")
+    readable = decoded.select("number").hint("shuffle_hash")
     line = "substring(data, y * width * nChannels + 1, width * nChannels)"
     pixels = (
-        decoded.join(numbered.select("number", "file"), "number")
+        spread(decoded, "number")
+        .join(keys, "number")
         .selectExpr("*", "explode(sequence(0, height - 1)) AS y")
         .selectExpr("file", "y", "width", "height", "nChannels", f"{line} AS line")
         .selectExpr("*", "explode(sequence(0, width - 1)) AS x")
@@ -49,7 +54,7 @@ def parse_any_images(files: DataFrame) -> DataFrame:
             f"if(nChannels = 4, {sample(3)}, 255) AS alpha",
         )
     )
-    unreadable = numbered.join(decoded, "number", "anti").selectExpr(
+    unreadable = numbered.join(readable, "number", "anti").selectExpr(
         "file.*", "'unreadable picture' AS problem", "file_bytes AS raw"
     )
     return pixels.unionByName(unreadable, allowMissingColumns=True)

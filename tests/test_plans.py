@@ -1,8 +1,11 @@
 """The shape of the plans: what is read, what is shuffled, and how a hot key is spread."""
 
 import re
+import time
 from collections import Counter
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,7 +16,9 @@ from millrace.plans.skew import join_lookup
 from millrace.queries import articles, clusters, cohorts, images, posts, routes, samples, words
 from millrace.queries import series as series_queries
 from millrace.queries import threads as thread_queries
-from tests.support import settings
+from millrace.sources.mixed_images import parse_any_images
+from millrace.sources.quarantine import problem_columns, screen
+from tests.support import settings, table
 
 ROWS, TASKS = 60_000, 16
 
@@ -88,6 +93,31 @@ def test_a_lookup_is_broadcast_by_its_bytes_and_not_its_rows(spark, limit, broad
         assert ("Broadcast" in plan_of(join_lookup(spark.range(99), lookup, ["id"]))) == broadcast
 
 
+def test_screened_rows_are_written_before_their_task_has_made_them_all(spark, output):
+    def then_count_open_files(batches):
+        for batch in batches:
+            yield batch
+        deadline, opened = time.monotonic() + 20, 0
+        while opened < 2 and time.monotonic() < deadline:
+            time.sleep(0.05)
+            opened = len(list(Path(output).rglob("verdict=*/part-*")))
+        yield pa.record_batch([[-opened]], schema=batch.schema)
+
+    rows = spark.range(1, ROWS + 1, 1, 1).mapInArrow(then_count_open_files, "id long")
+    problem = F.when(F.col("id") % 2 == 1, "odd")
+    good = screen(rows.select("id", *problem_columns(problem, "id")), output)
+    assert sorted(row.id for row in good.collect()) == [-2, *range(2, ROWS + 1, 2)]
+    assert spark.read.parquet(f"{output}/verdict=quarantined").count() == ROWS // 2
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_pictures_are_neither_sorted_nor_broadcast_to_meet_their_keys(spark):
+    # The broken file is made up for the test.
+    parsed = parse_any_images(table(spark, "image_files", [(1, b"no picture")]))
+    assert not re.search("Sort|Broadcast", plan_of(parsed))
+    assert parsed.select("file_id", "problem").collect() == [(1, "unreadable picture")]
+
+
 def pairs_of_a_hot_thread(spark):
     asked = generated(spark, "id AS question_id", "0 AS question_score", "'' AS tag")
     replies = generated(spark, f"{HOT_KEY} AS question_id", "id AS answer_id", "0 AS answer_score")
