@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.columns import ColumnOrName, constant
 from millrace.plans.lineage import checkpoint_and_measure
+from millrace.plans.partitions import in_ranges
 from millrace.plans.skew import find_hot_keys, join_lookup, ranges_with_copies, without_hot_copies
 
 # What a scan does about repeated rows: nothing, keep them however many they are, or drop them.
@@ -223,11 +224,11 @@ def _sorted_blocks(
     every retried task sees the same blocks.
     """
     if copies == "drop":
-        ranges = without_hot_copies(rows).repartitionByRange(*order)
+        ranges = in_ranges(without_hot_copies(rows), order)
     elif copies == "keep":
         ranges = ranges_with_copies(rows, order)
     else:
-        ranges = rows.repartitionByRange(*order)
+        ranges = in_ranges(rows, order)
     ranges = ranges.withColumn("_block", F.spark_partition_id())
     ordered = (ranges.distinct() if copies == "drop" else ranges).sortWithinPartitions(*order)
     # Copies share a range, so Spark has no need to shuffle again; it would undo the order.

@@ -28,6 +28,9 @@ MAX_KEY_ROWS = Limit("spark.millrace.maxKeyRows", 2_000_000)
 # Up to this many hot keys are listed in the plan; more are kept in a table.
 LISTED_HOT_KEYS = Limit("spark.millrace.listedHotKeys", 10_000)
 
+# A table is sorted in ranges of about this many rows at most, each in a task of its own.
+RANGE_ROWS = Limit("spark.millrace.rangeRows", 500_000)
+
 # A join side is broadcast only if its measured size is at most this.
 BROADCAST_BYTES = Limit("spark.millrace.broadcastBytes", 32 << 20)
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+
+from millrace.plans import limits
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -10,6 +15,9 @@ SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_CORE = 256 << 10
 _BYTES_PER_TASK = 4 << 20
 
+# Spark pads the numbers of its files to five digits, so more would not be in order by name.
+_MAX_RANGES = 100_000
+
 
 def partitions_for(rows: DataFrame, all_cores: bool = False) -> int:
     """The session's number of shuffle partitions, or fewer if the table is small."""
@@ -26,3 +34,20 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     Adaptive execution merges partitions by their bytes, and would leave such work to few cores.
     """
     return rows.repartition(partitions_for(rows, all_cores=True), *keys)
+
+
+def ranges_for(rows: DataFrame) -> int:
+    """How many tasks have to share a sort so that the rows of each fit its memory.
+
+    Rows are counted, since their compressed bytes say little about the memory that they take.
+    """
+    return min(math.ceil(rows.count() / limits.RANGE_ROWS.of(rows)), _MAX_RANGES)
+
+
+def in_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """``repartitionByRange`` in which a larger table gets more ranges and not larger ones."""
+    needed = ranges_for(rows)
+    if needed <= 1:
+        return rows.repartitionByRange(*order)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(needed, cores), *order)

@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 
 from millrace.plans import limits
 from millrace.plans.lineage import checkpoint_and_measure, stage
-from millrace.plans.partitions import SHUFFLE_PARTITIONS
+from millrace.plans.partitions import SHUFFLE_PARTITIONS, in_ranges, ranges_for
 
 # Sampled rows that a key of exactly the hot size is expected to have. The chance of missing a
 # key of twice that size is below 1e-9.
@@ -81,13 +81,13 @@ def without_hot_copies(rows: DataFrame) -> DataFrame:
 
 
 def ranges_with_copies(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    """``repartitionByRange`` in which the copies of such a row fill as many ranges as they need."""
+    """:func:`in_ranges` in which the copies of such a row fill as many ranges as they need."""
     hot = find_hot_keys(rows, rows.columns)
     if hot is None:
-        return rows.repartitionByRange(*order)
+        return in_ranges(rows, order)
     # Copies are dealt out and then told apart by their task. They compress so well that Spark
     # would merge their ranges again if it were free to choose the number.
-    tasks = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+    tasks = max(ranges_for(rows), int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)))
     ordinary, copies = hot.split(rows)
     dealt = ordinary.unionByName(copies.repartition(tasks))
     marked = dealt.withColumn("_task", F.spark_partition_id())

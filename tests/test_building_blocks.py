@@ -3,9 +3,11 @@
 import math
 import random
 from itertools import accumulate
+from pathlib import Path
 from statistics import median
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import Window
@@ -16,6 +18,7 @@ from millrace.functions.text import has_token, mentioned_terms
 from millrace.operators import sets, threads
 from millrace.operators.ordering import (
     prefix_max,
+    rank_rows,
     running_max,
     running_min,
     running_sum,
@@ -72,6 +75,20 @@ def test_a_prefix_maximum_is_carried_across_batches_and_blocks(spark):
     assert late == expected[9::10]
 
 
+@pytest.mark.parametrize("copies", ["rare", "keep", "drop"])
+@pytest.mark.parametrize("size", [4_000, 20_000])
+def test_a_larger_table_is_sorted_in_more_ranges_and_not_larger_ones(spark, output, size, copies):
+    ids = spark.range(size)
+    with settings(spark, {"spark.millrace.rangeRows": 1_000}):
+        rows = ids if copies == "rare" else ids.union(ids)
+        rank_rows(rows, [F.desc("id")], copies=copies).write.parquet(output)
+
+    parts = [pq.read_table(file).to_pylist() for file in sorted(Path(output).glob("part-*"))]
+    expected = sorted([*range(size)] * (2 if copies == "keep" else 1), reverse=True)
+    assert [(row["rank"], row["id"]) for part in parts for row in part] == [*enumerate(expected, 1)]
+    assert max(map(len, parts)) < 2_000
+
+
 def test_a_distinct_scan_by_an_expression_fails_instead_of_misnumbering(spark):
     apart = {"spark.sql.adaptive.coalescePartitions.enabled": False}
     with settings(spark, apart), pytest.raises(PySparkException, match="plain columns"):
