@@ -87,6 +87,8 @@ def shortest_paths(
     missing = goals.count()
     with closing(_search(usable_edges(edges, moves), start, folder)) as search:
         for visited, newly_visited in search:
+            # Going by their compressed size, Spark would broadcast all depths for every check.
+            visited = visited.hint("merge")
             missing -= newly_visited
             if missing <= 0 and (missing := goals.join(visited, "node", "anti").count()) == 0:
                 break
@@ -110,7 +112,8 @@ def _search(steps: DataFrame, start: int | None, folder: str) -> Iterator[tuple[
         log.info("depth %d: %d new nodes", depth, size.get["nodes"])
         return size.get["nodes"]
 
-    with closing(_Adjacency(steps)) as adjacency, closing(_Visited(levels)) as visited:
+    allowance = _Allowance(limits.BROADCAST_BYTES.of(steps))
+    with closing(_Adjacency(steps)) as adjacency, closing(_Visited(levels, allowance)) as visited:
         folder = f"{folder}/search-{fingerprint(adjacency.edges, start)}"
         finished = len(committed(spark, folder))
         if finished:
@@ -124,20 +127,36 @@ def _search(steps: DataFrame, start: int | None, folder: str) -> Iterator[tuple[
             if not found:
                 return
             visited.extend(depth, found)
-            reached = adjacency.follow(levels(range(depth - 1, depth)))
+            frontier = levels(range(depth - 1, depth))
+            reached = adjacency.follow(allowance.mark(frontier, found * (_BYTES_PER_NODE + depth)))
             best = reached.groupBy("node").agg(F.min("path").alias("path"))
             found = save(visited.remove_from(best), depth)
 
 
+class _Allowance:
+    """The bytes that a search may broadcast, and so send through the driver, over all depths."""
+
+    def __init__(self, size: int) -> None:
+        self._left = size
+
+    def mark(self, nodes: DataFrame, size: int) -> DataFrame:
+        """Mark a join side for broadcast if ``size`` bytes are left, and else for a merge."""
+        if size > self._left:
+            return nodes.hint("merge")
+        self._left -= size
+        return F.broadcast(nodes)
+
+
 class _Visited:
     """The nodes of the saved depths, held so that later depths need not shuffle them again.
 
-    The latest depths are broadcast for as long as they are few enough. Then they become a cached
+    The latest depths are read anew for as long as they are few enough. Then they become a cached
     run, partitioned and sorted by node, which a lost executor rebuilds from the saved depths.
     """
 
-    def __init__(self, levels: Callable[[range], DataFrame]) -> None:
+    def __init__(self, levels: Callable[[range], DataFrame], allowance: _Allowance) -> None:
         self._levels = levels
+        self._allowance = allowance
         self._runs: list[DataFrame] = []
         self._recent: list[DataFrame] = []
         self._first_recent = self._recent_nodes = 0
@@ -146,8 +165,9 @@ class _Visited:
         """Take in the depths before ``depth``, which bring that many new nodes."""
         self._recent_nodes += nodes
         recent = self._levels(range(self._first_recent, depth)).select("node")
-        if self._recent_nodes * _BYTES_PER_NODE <= limits.BROADCAST_BYTES.of(recent):
-            self._recent = [F.broadcast(recent)]
+        size = self._recent_nodes * _BYTES_PER_NODE
+        if size <= limits.BROADCAST_BYTES.of(recent):
+            self._recent = [self._allowance.mark(recent, size)]
             return
         if len(self._runs) == _MAX_RUNS:
             self.close()
@@ -160,7 +180,7 @@ class _Visited:
 
     def remove_from(self, candidates: DataFrame) -> DataFrame:
         """The candidates whose ``node`` has not been visited."""
-        for nodes in *self._recent, *self._runs:
+        for nodes in *self._recent, *(run.hint("merge") for run in self._runs):
             candidates = candidates.join(nodes, "node", "anti")
         return candidates
 

@@ -8,6 +8,7 @@ from millrace.errors import InputError
 from millrace.jobs.routes import solve_terrains
 from millrace.operators import graph
 from millrace.operators.routes import terrain_routes
+from millrace.plans import limits
 from millrace.queries import routes
 from tests import brute_force
 from tests.support import PLANS, assert_same_rows, lose_executor_data, settings, table
@@ -100,3 +101,22 @@ def test_visited_nodes_are_not_shuffled_again_and_survive_a_loss(spark, output,
         found = graph.reachable_nodes(edges, 0, output).collect()
     assert sorted(found) == [(n, n, ["Up"] * n) for n in range(6)]
     assert len(counted) == 6 and len(set(counted)) == 1 and counted[0] <= 3
+
+
+def broadcasts(rows):
+    return rows._jdf.queryExecution().executedPlan().toString().count("BroadcastExchange")
+
+
+def test_goals_are_searched_and_checked_without_unmeasured_broadcasts(spark, output, monkeypatch):
+    goals = table(spark, "goal bigint", [(2,), (99,), (None,)])
+    commit, count, counted = graph.commit, type(goals).count, []
+
+    def noting(action):
+        return lambda rows, *place: counted.append(broadcasts(rows)) or action(rows, *place)
+
+    monkeypatch.setattr(graph, "commit", noting(commit))
+    monkeypatch.setattr(type(goals), "count", noting(count))
+    with settings(spark, {limits.BROADCAST_BYTES.setting: 0}):
+        found = graph.shortest_paths(chain(spark, 3), 0, goals, output)
+        assert counted and not any(counted) and not broadcasts(found)
+    assert_same_rows(found.collect(), [(2, 2, ["Up", "Up"]), (99, None, []), (None, None, [])])
