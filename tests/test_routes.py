@@ -120,3 +120,19 @@ def test_goals_are_searched_and_checked_without_unmeasured_broadcasts(spark, out
         found = graph.shortest_paths(chain(spark, 3), 0, goals, output)
         assert counted and not any(counted) and not broadcasts(found)
     assert_same_rows(found.collect(), [(2, 2, ["Up", "Up"]), (99, None, []), (None, None, [])])
+
+
+def test_a_deeper_search_broadcasts_no_more_than_a_shallow_one(spark, output, monkeypatch):
+    commit, counted = graph.commit, []
+
+    def count_and_commit(rows, folder, name):
+        counted[-1] += broadcasts(rows)
+        commit(rows, folder, name)
+
+    monkeypatch.setattr(graph, "commit", count_and_commit)
+    for length in 2, 5:
+        counted.append(0)
+        with settings(spark, {limits.BROADCAST_BYTES.setting: 200}):
+            found = graph.reachable_nodes(chain(spark, length), 0, output).collect()
+        assert sorted(found) == [(n, n, ["Up"] * n) for n in range(length + 1)]
+    assert counted[0] == counted[1] > 0
