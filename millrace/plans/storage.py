@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from contextlib import closing
 
@@ -15,6 +16,10 @@ _COMMIT_MARKER = "_COMMITTED"
 _OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 _MAX_OPEN_FILES = 8
 
+# A session's own value of that setting, once for each write that is under way in some thread.
+_overridden: dict[SparkSession, list[str]] = {}
+_overriding = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which outlives any executor.
@@ -53,13 +58,19 @@ def store_apart(rows: DataFrame, path: str, label: str) -> DataFrame:
     Spark would first sort all rows of a task by their folder. With a file open for each value,
     rows are written as they come, however many a task makes of its input.
     """
-    settings = rows.sparkSession.conf
-    before = settings.get(_OPEN_FILES)
-    settings.set(_OPEN_FILES, _MAX_OPEN_FILES)
+    spark = rows.sparkSession
+    with _overriding:
+        before = _overridden.setdefault(spark, [])
+        before.append(before[0] if before else spark.conf.get(_OPEN_FILES))
+        spark.conf.set(_OPEN_FILES, _MAX_OPEN_FILES)
     try:
         return store(rows, path, label)
     finally:
-        settings.set(_OPEN_FILES, before)
+        with _overriding:
+            own_value = before.pop()
+            if not before:
+                del _overridden[spark]
+                spark.conf.set(_OPEN_FILES, own_value)
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

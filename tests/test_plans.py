@@ -1,8 +1,10 @@
 """The shape of the plans: what is read, what is shuffled, and how a hot key is spread."""
 
 import re
+import threading
 import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millrace.operators import raster, series, sets, spatial, threads
 from millrace.operators.ordering import rank_rows
-from millrace.plans import limits
+from millrace.plans import limits, storage
 from millrace.plans.skew import join_lookup
 from millrace.queries import articles, clusters, cohorts, images, posts, routes, samples, words
 from millrace.queries import series as series_queries
@@ -111,6 +113,23 @@ def test_screened_rows_are_written_before_their_task_has_made_them_all(spark, ou
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+def test_the_last_of_overlapping_writes_restores_the_session(spark, monkeypatch):
+    setting, rows = "spark.sql.maxConcurrentOutputFileWriters", spark.range(1)
+    begun = {"first": threading.Event(), "second": threading.Event()}
+
+    def outlast_the_first(rows, path, label):
+        begun[path].set()
+        assert begun["second"].wait(20) if path == "first" else first.result(20)
+        return spark.conf.get(setting)
+
+    monkeypatch.setattr(storage, "store", outlast_the_first)
+    with ThreadPoolExecutor() as pool:
+        first = pool.submit(storage.store_apart, rows, "first", "id")
+        assert begun["first"].wait(20)
+        assert storage.store_apart(rows, "second", "id") == first.result() == "8"
+    assert spark.conf.get(setting) == "0"
+
+
 def test_pictures_are_neither_sorted_nor_broadcast_to_meet_their_keys(spark):
     # The broken file is made up for the test.
     parsed = parse_any_images(table(spark, "image_files", [(1, b"no picture")]))
