@@ -18,7 +18,7 @@ from millrace.functions.text import characters, term_array, term_index
 from millrace.operators.sets import difference
 from millrace.plans import limits
 from millrace.plans.lineage import checkpoint, fingerprint
-from millrace.plans.partitions import SHUFFLE_PARTITIONS, partitions_for
+from millrace.plans.partitions import partitions_for
 from millrace.plans.skew import find_hot_keys
 from millrace.plans.storage import commit, committed
 
@@ -34,6 +34,9 @@ _BYTES_PER_NODE = 64
 # Beyond this many cached runs of visited nodes, they are merged into one.
 _MAX_RUNS = 16
 
+# Spark would shuffle a cached table of a single partition again for every merge join.
+_MIN_PARTITIONS = 2
+
 log = logging.getLogger(__name__)
 
 
@@ -113,7 +116,12 @@ def _search(steps: DataFrame, start: int | None, folder: str) -> Iterator[tuple[
         return size.get["nodes"]
 
     allowance = _Allowance(limits.BROADCAST_BYTES.of(steps))
-    with closing(_Adjacency(steps)) as adjacency, closing(_Visited(levels, allowance)) as visited:
+    # Each partition costs tasks and their reports at every depth, so the graph sets their number.
+    partitions = max(partitions_for(steps), _MIN_PARTITIONS)
+    with (
+        closing(_Adjacency(steps, partitions)) as adjacency,
+        closing(_Visited(levels, allowance, partitions)) as visited,
+    ):
         folder = f"{folder}/search-{fingerprint(adjacency.edges, start)}"
         finished = len(committed(spark, folder))
         if finished:
@@ -154,9 +162,12 @@ class _Visited:
     run, partitioned and sorted by node, which a lost executor rebuilds from the saved depths.
     """
 
-    def __init__(self, levels: Callable[[range], DataFrame], allowance: _Allowance) -> None:
+    def __init__(
+        self, levels: Callable[[range], DataFrame], allowance: _Allowance, partitions: int
+    ) -> None:
         self._levels = levels
         self._allowance = allowance
+        self._partitions = partitions
         self._runs: list[DataFrame] = []
         self._recent: list[DataFrame] = []
         self._first_recent = self._recent_nodes = 0
@@ -172,7 +183,7 @@ class _Visited:
         if len(self._runs) == _MAX_RUNS:
             self.close()
             recent = self._levels(range(depth)).select("node")
-        run = recent.repartition(int(recent.sparkSession.conf.get(SHUFFLE_PARTITIONS)), "node")
+        run = recent.repartition(self._partitions, "node")
         self._runs.append(run.sortWithinPartitions("node").persist())
         # Spark knows how a cached table is partitioned only once it has been computed.
         self._runs[-1].count()
@@ -180,8 +191,14 @@ class _Visited:
 
     def remove_from(self, candidates: DataFrame) -> DataFrame:
         """The candidates whose ``node`` has not been visited."""
-        for nodes in *self._recent, *(run.hint("merge") for run in self._runs):
+        for nodes in self._recent:
             candidates = candidates.join(nodes, "node", "anti")
+        if self._runs:
+            candidates = candidates.repartition(self._partitions, "node")
+        for run in self._runs:
+            # Spark would push an anti join below that repartitioning, and shuffle the run again.
+            seen = run.withColumn("seen", F.lit(True)).hint("merge")
+            candidates = candidates.join(seen, "node", "left").where("seen IS NULL").drop("seen")
         return candidates
 
     def close(self) -> None:
@@ -196,11 +213,11 @@ class _Adjacency:
     instead, and the hubs in a frontier are sent to them.
     """
 
-    def __init__(self, steps: DataFrame) -> None:
+    def __init__(self, steps: DataFrame, partitions: int) -> None:
         steps = steps.withColumnRenamed("src", "node")
         self._hubs = find_hot_keys(steps, ["node"])
         ordinary, of_hubs = self._hubs.split(steps) if self._hubs else (steps, None)
-        by_source = ordinary.repartition(partitions_for(ordinary), "node")
+        by_source = ordinary.repartition(partitions, "node")
         self._ordinary = by_source.sortWithinPartitions("node").persist()
         self._of_hubs = of_hubs.persist() if self._hubs else None
 

@@ -9,6 +9,7 @@ from millrace.jobs.routes import solve_terrains
 from millrace.operators import graph
 from millrace.operators.routes import terrain_routes
 from millrace.plans import limits
+from millrace.plans.partitions import SHUFFLE_PARTITIONS
 from millrace.queries import routes
 from tests import brute_force
 from tests.support import PLANS, assert_same_rows, lose_executor_data, settings, table
@@ -136,3 +137,26 @@ def test_a_deeper_search_broadcasts_no_more_than_a_shallow_one(spark, output, mo
             found = graph.reachable_nodes(chain(spark, length), 0, output).collect()
         assert sorted(found) == [(n, n, ["Up"] * n) for n in range(length + 1)]
     assert counted[0] == counted[1] > 0
+
+
+def finished_tasks(spark, tag):
+    context = spark.sparkContext
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs, tracker = context._jsc.sc().statusTracker().getJobIdsForTag(tag), context.statusTracker()
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage)
+
+
+def test_a_session_with_more_partitions_searches_with_no_more_tasks(spark, output):
+    tasks, no_broadcasts = [], {limits.BROADCAST_BYTES.setting: 0}
+    for partitions in 20, 100:
+        tag = f"search-{partitions}"
+        spark.sparkContext.addJobTag(tag)
+        try:
+            with settings(spark, {**no_broadcasts, SHUFFLE_PARTITIONS: partitions}):
+                found = graph.reachable_nodes(chain(spark, 2), 0, f"{output}/{tag}")
+        finally:
+            spark.sparkContext.removeJobTag(tag)
+        tasks.append(finished_tasks(spark, tag))
+        assert sorted(found.collect()) == [(n, n, ["Up"] * n) for n in range(3)]
+    assert tasks[0] == tasks[1] > 0
