@@ -55,13 +55,17 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, and a hash of the rest."""
-    return remove_repeats(read_corpus_table(spark, data_dir, "documents")).select(
+    """How much of each document lies in repeats of 400 bytes or more, and a hash of the rest.
+
+    Repeated passages of over 50 words may have fewer bytes, so their words are counted as well.
+    """
+    return remove_repeats(read_corpus_table(spark, data_dir, "documents"), report_words=51).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.array_size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "n_repeated_words",
     )
 
 

@@ -71,6 +71,15 @@ def without_repeats(texts, length):
     return results
 
 
+def repeated_words(texts, length):
+    """For each text: how many words lie in a sequence of ``length`` words that occurs again."""
+    split = map(words_of, texts)
+    windows = [[tuple(w[i : i + length]) for i in range(len(w) - length + 1)] for w in split]
+    counts = collections.Counter(itertools.chain.from_iterable(windows))
+    starts = ([i for i, window in enumerate(own) if counts[window] > 1] for own in windows)
+    return [len({start + step for start in own for step in range(length)}) for own in starts]
+
+
 def shingles(text, size):
     words = words_of(text)
     starts = range(max(len(words) - size + 1, bool(words)))

@@ -29,6 +29,13 @@ def assert_as_plain(documents, rows, length, **options):
     assert_same_rows(found.collect(), [(i, *result) for (i, _), result in zip(rows, expected)])
 
 
+def assert_words_as_plain(documents, rows, length, **options):
+    expected = plain.repeated_words([text for _, text in rows], length)
+    found = remove_repeats(documents(rows), report_words=length, **options)
+    found = found.select("doc_id", "n_repeated_words")
+    assert_same_rows(found.collect(), [(i, count) for (i, _), count in zip(rows, expected)])
+
+
 @settings(deadline=None)
 @given(st.text("ab\0", min_size=1, max_size=60).map(str.encode))
 def test_suffixes_are_sorted_with_their_common_lengths(data):
@@ -70,7 +77,39 @@ def test_odd_rows_and_lengths_at_the_limit(documents, odd_rows):
 
 def test_the_query_describes_what_is_left(sample, texts):
     expected, results = [], plain.without_repeats(dict(texts).values(), 400)
-    for (doc_id, text), (spans, kept) in zip(texts, results):
+    counts = plain.repeated_words(dict(texts).values(), 51)
+    for (doc_id, text), (spans, kept), count in zip(texts, results, counts):
         size, digest = len(text.encode()), hashlib.sha256(kept).hexdigest()
-        expected.append((doc_id, size, size - len(kept), len(spans), digest))
+        expected.append((doc_id, size, size - len(kept), len(spans), digest, count))
     assert_same_rows(sample.run(queries.repeated_passages).collect(), expected)
+
+
+def test_the_query_reports_passages_too_short_to_remove(spark, documents, tmp_path):
+    long, short = plain.prose("long", 51), plain.prose("short", 50)
+    texts = [f"before {' '.join(long)} after", "\n".join(long).upper()]
+    texts += [f"left {' '.join(short)} right", " ".join(short), " ".join(plain.prose("own", 300))]
+    documents(texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.repeated_passages(spark, str(tmp_path)).orderBy("doc_id").collect()
+    assert [row.n_removed for row in found] == [0, 0, 0, 0, 0]
+    assert [row.n_repeated_words for row in found] == [51, 51, 0, 0, 0]
+
+
+@pytest.mark.parametrize("length, max_bucket", [(9, 4096), (5, 6), (1, 4096)])
+def test_the_repeated_words_of_patchworks_are_counted(documents, length, max_bucket):
+    draw = random.Random(length)
+    stock = plain.prose("stock", 1500, "abcé") + ["-"] * 40 + ["a", "b"] * 20
+
+    def patch():
+        start = draw.randrange(len(stock))
+        return " ".join(stock[start : start + draw.randint(1, 20)])
+
+    rows = [(i, "\n".join(patch() for _ in range(draw.randint(0, 6)))) for i in range(150)]
+    assert_words_as_plain(documents, rows, length, max_bucket=max_bucket)
+
+
+def test_repeated_words_are_counted_in_odd_rows(documents, odd_rows):
+    texts = ["x " * 51, "y " * 52, " ".join(odd_rows[3][1].split()[40_000:45_000])]
+    assert_words_as_plain(documents, [*enumerate(texts), *odd_rows, (None, "z " * 60)], 51)
+    assert remove_repeats(documents([]), report_words=51).collect() == []
+    with pytest.raises(ValueError):
+        remove_repeats(documents([]), report_words=0)
